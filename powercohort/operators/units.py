@@ -73,7 +73,8 @@ def unit_values(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
 
     Two levels: a hash aggregation by (device, platform, type) with fixed-width
     buffers, then a merge by (device, platform) over that much smaller table,
-    which also picks the unit's type when rows disagree (the non-NULL maximum).
+    which also picks the unit's type when rows disagree (the non-NULL maximum
+over the metric's own input rows).
     Both run on the ``device_id`` partitioning, so neither adds an exchange.
     """
     ms = resolve(metrics)
@@ -88,8 +89,9 @@ def unit_values(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
             _merged(m, i, "r").alias(f"r{i}"),
             _merged(m, i, "c").alias(f"c{i}"),
             F.sum(f"n{i}").alias(f"n{i}"),
+            F.max(F.when(F.col(f"n{i}") > 0, F.col("platform_type"))).alias(f"t{i}"),
         ]
-    wide = first.groupBy("device_id", "platform").agg(F.max("platform_type").alias("platform_type"), *merged)
+    wide = first.groupBy("device_id", "platform").agg(*merged)
     stacked = F.array(
         *[
             F.struct(
@@ -97,12 +99,13 @@ def unit_values(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
                 F.col(f"r{i}").alias("metric_result"),
                 F.col(f"c{i}").alias("metric_covariate"),
                 F.col(f"n{i}").alias("_rows"),
+                F.col(f"t{i}").alias("platform_type"),
             )
             for i, m in enumerate(ms)
         ]
     )
     return (
-        wide.select("device_id", "platform", "platform_type", F.inline(stacked))
+        wide.select("device_id", "platform", F.inline(stacked))
         .where(F.col("_rows") > 0)
         .select(*UNIT_COLUMNS)
     )
