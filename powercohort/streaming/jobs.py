@@ -1,0 +1,72 @@
+"""Streaming jobs over the ingested event table.
+
+The ingested table is itself read as a file stream (only committed files of
+its sink), so each job processes every event exactly once, in micro-batches,
+and resumes from its own checkpoint after a stop.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from powercohort.functions.predicates import EventSpec, as_condition
+from powercohort.operators.funnels import QUALIFYING_EVENTS
+from powercohort.operators.sessions import DEFAULT_GAP_SECONDS
+from powercohort.operators.windows import events_window, with_event_fields
+from powercohort.sources.tables import APP_EVENTS
+from powercohort.streaming.sessions import current_cohort, current_sessions, maintain
+
+
+def _write(df: DataFrame, log_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = (
+        df.writeStream.format("parquet")
+        .option("path", log_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
+def event_table_stream(spark: SparkSession, events_table: str) -> DataFrame:
+    return spark.readStream.schema(APP_EVENTS).parquet(events_table)
+
+
+def start_sessions(spark: SparkSession, events_table: str, log_path: str, checkpoint: str,
+                   gap_seconds: float = DEFAULT_GAP_SECONDS, available_now: bool = True) -> StreamingQuery:
+    """Maintain every device's sessions over all ingested events (a change log at ``log_path``)."""
+    ev = event_table_stream(spark, events_table).where(F.col("ts").isNotNull()).select(
+        "device_id", "ts", F.lit(False).alias("s1"), F.lit(False).alias("s2"), F.lit(False).alias("q")
+    )
+    return _write(maintain(ev, gap_seconds, "sessions"), log_path, checkpoint, available_now)
+
+
+def start_funnel_cohort(spark: SparkSession, events_table: str, log_path: str, checkpoint: str, step1, step2,
+                        as_of=None, gap_seconds: float = DEFAULT_GAP_SECONDS, limit_seconds=None, condition=None,
+                        qualifying=QUALIFYING_EVENTS, available_now: bool = True) -> StreamingQuery:
+    """Maintain the funnel cohort of the window before ``as_of`` (a membership change log)."""
+    s1, s2 = EventSpec.of(step1), EventSpec.of(step2)
+    if s2 is None:
+        raise ValueError("a funnel needs a step-2 (primary) event")
+    ev = with_event_fields(events_window(event_table_stream(spark, events_table), as_of))
+    cond = as_condition(condition)
+    if cond is not None:
+        ev = cond.apply(ev)
+    cols = ev.columns
+    flags = ev.select(
+        "device_id", "ts",
+        (F.lit(True) if s1 is None else F.coalesce(s1.column(cols), F.lit(False))).alias("s1"),
+        F.coalesce(s2.column(cols), F.lit(False)).alias("s2"),
+        F.coalesce(F.col("event_name").isin(*qualifying), F.lit(False)).alias("q"),
+    )
+    return _write(maintain(flags, gap_seconds, "cohort", limit_seconds), log_path, checkpoint, available_now)
+
+
+def read_sessions(spark: SparkSession, log_path: str) -> DataFrame:
+    return current_sessions(spark.read.parquet(log_path))
+
+
+def read_cohort(spark: SparkSession, log_path: str) -> DataFrame:
+    return current_cohort(spark.read.parquet(log_path))
