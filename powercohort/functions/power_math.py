@@ -26,7 +26,7 @@ from statistics import NormalDist
 import numpy as np
 
 _STD = NormalDist()
-_GRID = 801
+_GRID = 401
 
 
 def _upper_normal(x: np.ndarray) -> np.ndarray:

@@ -159,6 +159,18 @@ def _with_scenario_alpha(df: DataFrame) -> DataFrame:
     return df.withColumn("_alpha", F.col("alpha") / F.col("treatments").cast("double"))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Hash-distribute a small, CPU-heavy table over all cores before the solver runs.
+
+    Baseline and design tables hold few rows, so Spark would keep them in one
+    task; each exact solve costs milliseconds, so spreading them by key keeps
+    the solver's wall time flat as segments and scenarios grow.
+    """
+    keys = [c for c in ("metric_name", "level", "platform", "scenario_id") if c in df.columns]
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
 def sample_size_exact(baseline: DataFrame, design: Design | None = Design(), alternative: str = "two-sided") -> DataFrame:
     """Add ``d``, ``sample_required_raw`` and ``sample_required`` (exact t-test, rounded half to even).
 
@@ -168,7 +180,7 @@ def sample_size_exact(baseline: DataFrame, design: Design | None = Design(), alt
     alt = design.alternative if design is not None else alternative
     df = _with_scenario_alpha(_design_columns(baseline, design))
     d = effect_size(F.col("avg_cuped_result"), F.col("std_cuped_result"), F.col("effect_relative"))
-    df = df.withColumn("d", d)
+    df = _spread(df.withColumn("d", d))
     raw = _exact_udf(alt)(F.col("d"), F.col("_alpha"), F.col("power"), F.col("ratio"))
     raw = F.when(F.col("d").isNotNull(), F.nanvl(raw, F.lit(None).cast("double")))
     return df.withColumn("sample_required_raw", raw).withColumn(
