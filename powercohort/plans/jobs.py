@@ -21,7 +21,8 @@ from powercohort.operators import cohorts, cuped, funnels, power, rollup, sketch
 from powercohort.operators.metrics import REPORT_METRICS
 from powercohort.operators.units import units as build_units
 from powercohort.plans import exploration, history, reports, sampled
-from powercohort.session import scratch_path
+from powercohort.plans.output import publish_for_as_of
+from powercohort.session import scratch_path, table_path
 from powercohort.sources.loads import load_table
 from powercohort.sources.tables import Tables
 
@@ -238,46 +239,57 @@ def unit_result_quantiles_approx(spark, root):
 
 # ---- reports --------------------------------------------------------------
 
+def _publish(spark, name: str, report: DataFrame, partition_by=()) -> DataFrame:
+    """Write a report for the default day (replacing an earlier copy) and return the written rows."""
+    return publish_for_as_of(report, table_path(spark, name), AS_OF, partition_by)
+
+
 def sample_size_report(spark, root):
     t = _t(spark, root)
-    return reports.sample_size_report(t.daily, ["tvt"], AS_OF, revenue=t.revenue)
+    return _publish(spark, "sample_size_report", reports.sample_size_report(t.daily, ["tvt"], AS_OF, revenue=t.revenue))
 
 
 def all_metrics_report(spark, root):
     t = _t(spark, root)
-    return reports.all_metrics_report(t.daily, t.revenue, AS_OF)
+    return _publish(spark, "all_metrics_report", reports.all_metrics_report(t.daily, t.revenue, AS_OF),
+                    ["metric_name"])
 
 
 def attribute_cohort_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(hourly=t.hourly, as_of=AS_OF, attribute=ATTRIBUTE)
-    return reports.sample_size_report(t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue)
+    return _publish(spark, "attribute_cohort_report",
+                    reports.sample_size_report(t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue))
 
 
 def metric_threshold_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(hourly=t.hourly, daily=t.daily, as_of=AS_OF, threshold=THRESHOLD)
-    return reports.sample_size_report(t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue)
+    return _publish(spark, "metric_threshold_report",
+                    reports.sample_size_report(t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue))
 
 
 def funnel_cohort_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(events=t.events, as_of=AS_OF, funnel=reports.FunnelSpec(STEP2, STEP1))
-    return reports.sample_size_report(t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue,
-                                      multiplier=reports.EVENT_SAMPLE_MULTIPLIER)
+    return _publish(spark, "funnel_cohort_report", reports.sample_size_report(
+        t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue, multiplier=reports.EVENT_SAMPLE_MULTIPLIER))
 
 
 def funnel_metric_cohort_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(daily=t.daily, events=t.events, as_of=AS_OF, threshold=THRESHOLD,
                                 funnel=reports.FunnelSpec(STEP2, STEP1))
-    return reports.sample_size_report(t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue,
-                                      multiplier=reports.EVENT_SAMPLE_MULTIPLIER)
+    return _publish(spark, "funnel_metric_cohort_report", reports.sample_size_report(
+        t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue, multiplier=reports.EVENT_SAMPLE_MULTIPLIER))
 
 
 def design_grid_report(spark, root):
     t = _t(spark, root)
-    return reports.design_grid_report(t.daily, t.scenarios, ["tvt"], AS_OF, revenue=t.revenue)
+    publish_for_as_of(power.scenario_checks(t.scenarios).where("NOT valid"), table_path(spark, "rejected_scenarios"),
+                      AS_OF)
+    return _publish(spark, "design_grid_report",
+                    reports.design_grid_report(t.daily, t.scenarios, ["tvt"], AS_OF, revenue=t.revenue))
 
 
 def report_history_upsert(spark, root):

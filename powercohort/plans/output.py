@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -34,3 +35,18 @@ def write_for_as_of(df: DataFrame, path: str, as_of: dt.date, partition_by: Sequ
 def read_for_as_of(spark, path: str, as_of: dt.date) -> DataFrame:
     """Read back one day's copy (a partition filter, so other days are not scanned)."""
     return spark.read.parquet(path).where(F.col("as_of") == F.lit(as_of)).drop("as_of")
+
+
+def publish_for_as_of(df: DataFrame, path: str, as_of: dt.date, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the ``as_of`` copy at ``path`` (replacing an earlier one) and return what was written.
+
+    The read-back uses the written schema, so partition values keep their types.
+    """
+    write_for_as_of(df, path, as_of, partition_by)
+    schema = T.StructType(list(df.schema.fields) + [T.StructField("as_of", T.DateType(), True)])
+    spark = df.sparkSession
+    return (
+        spark.read.schema(schema).parquet(path)
+        .where(F.col("as_of") == F.lit(as_of))
+        .select(*df.columns)
+    )

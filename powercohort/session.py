@@ -60,3 +60,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared checkpoint folder for one run of a job."""
     return os.path.join(checkpoint_root(spark), "powercohort", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def table_path(spark: SparkSession, name: str) -> str:
+    """A stable folder for a named output table under the shared checkpoint folder.
+
+    Unlike :func:`scratch_path` it is the same on every run of a session's
+    cluster, so reruns of a job replace their own partitions there.
+    """
+    return os.path.join(checkpoint_root(spark), "powercohort", "tables", name)
