@@ -89,7 +89,8 @@ over the metric's own input rows).
             _merged(m, i, "r").alias(f"r{i}"),
             _merged(m, i, "c").alias(f"c{i}"),
             F.sum(f"n{i}").alias(f"n{i}"),
-            F.max(F.when(F.col(f"n{i}") > 0, F.col("platform_type"))).alias(f"t{i}"),
+            # A set of at most a few types per unit; an object-hash aggregate, so no sort is needed.
+            F.array_max(F.collect_set(F.when(F.col(f"n{i}") > 0, F.col("platform_type")))).alias(f"t{i}"),
         ]
     wide = first.groupBy("device_id", "platform").agg(*merged)
     stacked = F.array(

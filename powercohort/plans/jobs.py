@@ -239,57 +239,55 @@ def unit_result_quantiles_approx(spark, root):
 
 # ---- reports --------------------------------------------------------------
 
-def _publish(spark, name: str, report: DataFrame, partition_by=()) -> DataFrame:
-    """Write a report for the default day (replacing an earlier copy) and return the written rows."""
-    return publish_for_as_of(report, table_path(spark, name), AS_OF, partition_by)
+def _publish(spark, name: str, units: DataFrame, multiplier: float = 1.0, partition_by=()) -> DataFrame:
+    """Size the units with the default design, write the report for the default day, return it."""
+    return reports.publish_report(units, table_path(spark, name), AS_OF, power.Design(), multiplier, partition_by)
+
+
+def _cohort_units(t: Tables, cohort, metrics=("tvt",)) -> DataFrame:
+    return build_units(t.daily, list(metrics), AS_OF, cohort=cohort, revenue=t.revenue)
 
 
 def sample_size_report(spark, root):
-    t = _t(spark, root)
-    return _publish(spark, "sample_size_report", reports.sample_size_report(t.daily, ["tvt"], AS_OF, revenue=t.revenue))
+    return _publish(spark, "sample_size_report", _cohort_units(_t(spark, root), None))
 
 
 def all_metrics_report(spark, root):
-    t = _t(spark, root)
-    return _publish(spark, "all_metrics_report", reports.all_metrics_report(t.daily, t.revenue, AS_OF),
-                    ["metric_name"])
+    return _publish(spark, "all_metrics_report", _cohort_units(_t(spark, root), None, REPORT_METRICS),
+                    partition_by=["metric_name"])
 
 
 def attribute_cohort_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(hourly=t.hourly, as_of=AS_OF, attribute=ATTRIBUTE)
-    return _publish(spark, "attribute_cohort_report",
-                    reports.sample_size_report(t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue))
+    return _publish(spark, "attribute_cohort_report", _cohort_units(t, cohort))
 
 
 def metric_threshold_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(hourly=t.hourly, daily=t.daily, as_of=AS_OF, threshold=THRESHOLD)
-    return _publish(spark, "metric_threshold_report",
-                    reports.sample_size_report(t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue))
+    return _publish(spark, "metric_threshold_report", _cohort_units(t, cohort))
 
 
 def funnel_cohort_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(events=t.events, as_of=AS_OF, funnel=reports.FunnelSpec(STEP2, STEP1))
-    return _publish(spark, "funnel_cohort_report", reports.sample_size_report(
-        t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue, multiplier=reports.EVENT_SAMPLE_MULTIPLIER))
+    return _publish(spark, "funnel_cohort_report", _cohort_units(t, cohort), reports.EVENT_SAMPLE_MULTIPLIER)
 
 
 def funnel_metric_cohort_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(daily=t.daily, events=t.events, as_of=AS_OF, threshold=THRESHOLD,
                                 funnel=reports.FunnelSpec(STEP2, STEP1))
-    return _publish(spark, "funnel_metric_cohort_report", reports.sample_size_report(
-        t.daily, ["tvt"], AS_OF, cohort=cohort, revenue=t.revenue, multiplier=reports.EVENT_SAMPLE_MULTIPLIER))
+    return _publish(spark, "funnel_metric_cohort_report", _cohort_units(t, cohort), reports.EVENT_SAMPLE_MULTIPLIER)
 
 
 def design_grid_report(spark, root):
     t = _t(spark, root)
     publish_for_as_of(power.scenario_checks(t.scenarios).where("NOT valid"), table_path(spark, "rejected_scenarios"),
                       AS_OF)
-    return _publish(spark, "design_grid_report",
-                    reports.design_grid_report(t.daily, t.scenarios, ["tvt"], AS_OF, revenue=t.revenue))
+    grid = reports.design_grid_report(t.daily, t.scenarios, ["tvt"], AS_OF, revenue=t.revenue)
+    return publish_for_as_of(grid, table_path(spark, "design_grid_report"), AS_OF)
 
 
 def report_history_upsert(spark, root):

@@ -25,7 +25,7 @@ from powercohort.operators.metrics import REPORT_METRICS, resolve
 from powercohort.operators.power import Design, design_grid, sample_size_exact, weeks_required
 from powercohort.operators.sessions import DEFAULT_GAP_SECONDS
 from powercohort.operators.units import units as build_units
-from powercohort.plans.output import write_for_as_of
+from powercohort.plans.output import publish_for_as_of, write_for_as_of
 
 REPORT_COLUMNS = (
     "metric_name", "level", "platform", "observations", "avg_cuped_result", "std_cuped_result",
@@ -134,6 +134,23 @@ def design_grid_report(daily: DataFrame, scenarios: DataFrame, metrics=("tvt",),
     )
 
 
+def publish_report(units: DataFrame, path: str, as_of, design: Design = Design(), multiplier: float = 1.0,
+                   partition_by=()) -> DataFrame:
+    """Size a unit table, write the report for ``as_of`` (replacing an earlier copy) and return it.
+
+    The units feed two passes (CUPED fit, then adjusted statistics), so they are
+    persisted for the write and released afterwards; the returned table reads
+    the written files.
+    """
+    design.validate()
+    kept = units.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return publish_for_as_of(report_from_units(kept, design, multiplier), path, Period.of(as_of).as_of,
+                                 partition_by)
+    finally:
+        kept.unpersist()
+
+
 def write_report(report: DataFrame, path: str, as_of, partition_by=("metric_name",)) -> None:
     """Write a report for ``as_of``, replacing any earlier copy of that day (and metric)."""
     write_for_as_of(report, path, Period.of(as_of).as_of, partition_by)
