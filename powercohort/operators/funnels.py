@@ -118,6 +118,18 @@ def event_cohort(events: DataFrame, step, as_of=None, gap_seconds: float = DEFAU
     return funnel_cohort(events, None, step, as_of, gap_seconds, limit_seconds, condition, qualifying, chunk_seconds)
 
 
+def event_metric_cohort(events: DataFrame, daily: DataFrame, step1, step2, op: str, value, as_of=None,
+                        measure: str = "tvt_sec", gap_seconds: float = DEFAULT_GAP_SECONDS, limit_seconds=None,
+                        condition=None, qualifying=QUALIFYING_EVENTS,
+                        chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Devices of the funnel (or, without step 1, event) cohort that also pass a usage threshold."""
+    from powercohort.operators.cohorts import metric_cohort
+
+    cohort = funnel_cohort(events, step1, step2, as_of, gap_seconds, limit_seconds, condition, qualifying,
+                           chunk_seconds)
+    return metric_cohort(daily, op, value, measure, cohort)
+
+
 def funnel_event_states(sessions: DataFrame, step1, step2) -> DataFrame:
     """Per event: whether step 1, step 2 and step 2 after step 1 have happened so far in its session.
 

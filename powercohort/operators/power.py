@@ -110,6 +110,11 @@ def valid_scenarios(scenarios: DataFrame) -> DataFrame:
     return scenario_checks(scenarios).where("valid").drop("valid", "reason")
 
 
+def corrected_alpha(alpha: Column, treatments: Column) -> Column:
+    """Bonferroni: the significance level shared among the treatment arms."""
+    return alpha / treatments.cast("double")
+
+
 def effect_size(mean: Column, std: Column, effect_relative: Column) -> Column:
     """``|mean * effect| / std``; NULL for a NULL, zero or non-finite result."""
     d = F.try_divide(F.abs(mean * effect_relative), std)
@@ -156,7 +161,7 @@ def _design_columns(df: DataFrame, design: Design | None) -> DataFrame:
 def _with_scenario_alpha(df: DataFrame) -> DataFrame:
     if "_alpha" in df.columns:
         return df
-    return df.withColumn("_alpha", F.col("alpha") / F.col("treatments").cast("double"))
+    return df.withColumn("_alpha", corrected_alpha(F.col("alpha"), F.col("treatments")))
 
 
 def _spread(df: DataFrame) -> DataFrame:

@@ -97,3 +97,30 @@ def event_gaps(events: DataFrame, key: str = "device_id", ts: str = "ts",
         "gap_us IS NOT NULL"
     )
     return inner, border
+
+
+def session_gaps(events: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, key: str = "device_id",
+                 ts: str = "ts", chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Add ``next_ts`` (the device's next event time) and ``session_counter`` (1 when it is more than
+    ``gap`` later, else 0).
+
+    The next event inside a chunk comes from ``lead`` per (device, chunk); for a
+    chunk's last events it is the first event of the device's next active
+    chunk, from the per-chunk table.
+    """
+    gap_us = F.lit(int(round(gap_seconds * MICROS_PER_SECOND)))
+    ev = with_chunks(events, ts, chunk_seconds)
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us")
+    ev = ev.withColumn("_next_us", F.lead("_us").over(in_chunk)).withColumn("_next_ts", F.lead(ts).over(in_chunk))
+    chunks = ev.groupBy(key, "_chunk").agg(F.min("_us").alias("_first_us"), F.min(ts).alias("_first_ts"))
+    by_device = Window.partitionBy(key).orderBy("_chunk")
+    chunks = chunks.select(
+        key, "_chunk",
+        F.lead("_first_us").over(by_device).alias("_after_us"),
+        F.lead("_first_ts").over(by_device).alias("_after_ts"),
+    )
+    out = ev.join(chunks, on=[key, "_chunk"], how="inner")
+    nxt_us = F.coalesce("_next_us", "_after_us")
+    return out.withColumn("next_ts", F.coalesce("_next_ts", "_after_ts")).withColumn(
+        "session_counter", F.when((nxt_us - F.col("_us")) > gap_us, F.lit(1)).otherwise(F.lit(0))
+    ).drop("_us", "_chunk", "_next_us", "_next_ts", "_after_us", "_after_ts")

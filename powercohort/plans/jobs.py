@@ -341,8 +341,8 @@ def event_cohort(spark, root):
 
 def event_metric_cohort(spark, root):
     t = _t(spark, root)
-    return cohorts.metric_cohort(t.daily, THRESHOLD.op, THRESHOLD.value, THRESHOLD.measure,
-                                 funnels.funnel_cohort(t.events, STEP1, STEP2, AS_OF))
+    return funnels.event_metric_cohort(t.events, t.daily, STEP1, STEP2, THRESHOLD.op, THRESHOLD.value, AS_OF,
+                                       THRESHOLD.measure)
 
 
 def funnel_devices_by_limit(spark, root):

@@ -149,3 +149,24 @@ def test_stream_merge_matches_batch_sessions_with_late_events():
 def test_stream_conversion_flags():
     s = {"first1": np.array([10_000_000, _MAX]), "first2": np.array([0, 5]), "last2": np.array([900_000_000, _MIN])}
     assert session_converts(s, 60).tolist() == [True, False]
+
+
+@pytest.mark.parametrize("chunk", [11, 900])
+def test_session_gaps_match_brute_force(spark, chunk):
+    from powercohort.operators.sessions import session_gaps
+
+    rnd = random.Random(chunk + 1)
+    rows, i = [], 0
+    for dev in range(4):
+        t = 0
+        for _ in range(30):
+            t += rnd.choice([1, 4, 30, 31, 100])  # distinct times, so the next event is unique
+            i += 1
+            rows.append(ev(i, dev, t))
+    got = {r["event_id"]: (r["next_ts"], r["session_counter"])
+           for r in session_gaps(events(spark, rows), 30, chunk_seconds=chunk).collect()}
+    for r in rows:
+        later = sorted(q["ts"] for q in rows if q["device_id"] == r["device_id"] and q["ts"] > r["ts"])
+        nxt = later[0] if later else None
+        flag = 1 if nxt is not None and (nxt - r["ts"]).total_seconds() > 30 else 0
+        assert got[r["event_id"]] == (nxt, flag)
