@@ -81,6 +81,7 @@ def merge_sessions(old: dict[str, np.ndarray], t: np.ndarray, s1: np.ndarray, s2
         "last2": np.concatenate([old["last2"], np.where(s2, t, _MIN)]),
         "qual": np.concatenate([old["qual"], q]),
     }
+    # Both inputs are nearly sorted runs, which the stable sort merges in about linear time.
     order = np.argsort(items["starts"], kind="stable")
     items = {k: v[order] for k, v in items.items()}
     reach = np.maximum.accumulate(items["ends"])
@@ -146,12 +147,17 @@ def session_updater(gap_seconds: float, limit_seconds: int | None = None, emit:
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         device = int(key[0])
-        pdf = pd.concat(list(batches), ignore_index=True)
         old, member, seq = _load(state)
-        new = merge_sessions(
-            old, _micros(pdf["ts"]), pdf["s1"].to_numpy(bool), pdf["s2"].to_numpy(bool), pdf["q"].to_numpy(bool),
-            gap_us,
-        )
+        new = old
+        # Fold Arrow batches in one at a time: memory stays bounded by the device's
+        # sessions plus one batch, however many events a busy device sends.
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            new = merge_sessions(
+                new, _micros(pdf["ts"]), pdf["s1"].to_numpy(bool), pdf["s2"].to_numpy(bool),
+                pdf["q"].to_numpy(bool), gap_us,
+            )
         seq += 1
         if emit == "sessions":
             before = pd.DataFrame({"s": old["starts"], "e": old["ends"], "c": old["counts"]})
