@@ -34,7 +34,6 @@ cloudpickle.register_pickle_by_value(power_math)
 
 ALTERNATIVES = ("two-sided", "larger", "smaller")
 WEEKLY_SHARE = 0.5  # fixed factor of the duration formula; it does not vary with the treatments
-MAX_BROADCAST_SCENARIOS = 100_000
 
 
 @dataclass(frozen=True)
@@ -237,14 +236,14 @@ def design_grid(baseline: DataFrame, scenarios: DataFrame, exact: bool = True) -
     """Every baseline row against every valid scenario.
 
     The output is by definition the product of the two tables.  Baselines hold a
-    few rows per segment; the validated scenario table is counted first and
-    broadcast only when within ``MAX_BROADCAST_SCENARIOS`` rows, otherwise the
-    product is distributed as a regular cartesian join.
+    few rows per segment; no broadcast is forced: the planner broadcasts the
+    scenario side only when its measured size is under the broadcast threshold
+    (a nested-loop join over a broadcast table), and distributes the product as
+    a cartesian join otherwise.
     """
     valid = valid_scenarios(scenarios).select(
         "scenario_id", "effect_relative", "treatments", "allocation", "power", "alpha", "ratio"
     )
-    side = F.broadcast(valid) if valid.count() <= MAX_BROADCAST_SCENARIOS else valid
-    grid = baseline.crossJoin(side)
+    grid = baseline.crossJoin(valid)
     sized = sample_size_exact(grid, design=None) if exact else sample_size_fast(grid, design=None)
     return weeks_required(sized)
