@@ -38,3 +38,20 @@ def test_session_merge_is_independent_of_arrival_order(times, parts, seed):
     for k in ("starts", "ends", "counts"):
         assert state[k].tolist() == whole[k].tolist()
     assert int(whole["counts"].sum()) == len(t)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from powercohort.plans import jobs
+
+    names = ["event_sessions", "new_visitor_days", "funnel_cohort", "units_retention_new_viewers",
+             "session_summary", "hourly_window", "funnel_conversion_daily"]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = {}
+        for tz in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results[tz] = {n: sorted(map(repr, getattr(jobs, n)(spark, sf001).collect())) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    for n in names:
+        assert results["UTC"][n] == results["America/Los_Angeles"][n], n
