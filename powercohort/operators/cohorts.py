@@ -41,14 +41,15 @@ def cumulative_measure(daily: DataFrame, measure: str = "tvt_sec", candidates: D
     """Per device, type, platform and day over all history: the day's total and its running total.
 
     Output: device_id, platform_type, platform, ds, daily_filter_metric,
-    cumul_filter_metric.  No date bound applies.  The running sum is a window
-    per (device, type, platform) ordered by day; such a partition holds one row
-    per day, so it stays small whatever the data volume.
+    cumul_filter_metric.  No date bound applies.  Daily totals are aggregated
+    first (map-side partial aggregation, so a device with very many rows is
+    combined before the shuffle); the running sum is then a window per
+    (device, type, platform) ordered by day over one row per day.
     """
     if measure not in daily.columns:
         raise ValueError(f"unknown measure {measure!r}")
     keys = ["device_id", "platform_type", "platform", "ds"]
-    rows = restrict_to_cohort(daily, candidates).repartition("device_id")
+    rows = restrict_to_cohort(daily, candidates)
     day = rows.groupBy(*keys).agg(F.sum(measure).alias("daily_filter_metric"))
     w = Window.partitionBy("device_id", "platform_type", "platform").orderBy("ds").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

@@ -10,7 +10,8 @@ Each unit is expanded once into its segments (at most three rows), so all
 levels are fitted by a single grouped aggregation, instead of one plan per
 level.  The fit needs two passes over the units: one aggregate per segment,
 then the adjustment, which joins the (tiny) per-segment table back to the
-units.  AQE measures that table at run time and broadcasts it; the number of
+units.  That table is counted and broadcast (the ``ALL`` segment alone holds
+every unit, so a shuffle join would put all units in one task); the number of
 segments per metric is at most 1 + types + reported platforms.
 
 Theta is not the least-squares slope: it divides the centred co-moment by the
@@ -30,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powercohort.functions.platforms import REPORTED_PLATFORMS
+from powercohort.operators.joins import join_small
 
 SEGMENT_KEYS = ("metric_name", "level", "platform")
 
@@ -116,7 +118,7 @@ def cuped_adjusted_units(units: DataFrame, fit: DataFrame | None = None, reporte
     fit = segment_fit(units, reported) if fit is None else fit
     coef = fit.select(*SEGMENT_KEYS, "theta", "covariate_mean")
     adj = F.col("metric_result") - (F.col("metric_covariate") - F.col("covariate_mean")) * F.col("theta")
-    return segment_units(units, reported).join(coef, on=list(SEGMENT_KEYS), how="inner").select(
+    return join_small(segment_units(units, reported), coef, on=list(SEGMENT_KEYS), how="inner").select(
         *SEGMENT_KEYS, "device_id", "unit_platform", "metric_result", "metric_covariate",
         F.coalesce(adj, F.col("metric_result")).alias("cuped_result"),
     )

@@ -148,8 +148,8 @@ def prepare(device_days: DataFrame, metrics, revenue: DataFrame | None = None, a
     * ``_viewing_day``: marks one row per (device, day, type, platform, first
       seen) with more than 10 watch seconds.
 
-    The windows partition by keys that start with ``device_id``; the input is
-    already clustered on it, so they add no exchange.
+    The windows partition by keys that contain ``device_id`` and ``ds``; the
+    input is already clustered on both, so they add no exchange.
     """
     ms = resolve(metrics)
     needs = set().union(*[m.needs for m in ms])

@@ -2,11 +2,12 @@
 
 ``device_days`` is the grain every metric starts from: one row per device,
 first-seen stamp, first-view stamp, day, platform type and platform.  The raw
-daily rows are hash-partitioned by ``device_id`` once; the roll-up, the per-day
-windows of the metrics and the per-unit aggregation all group by keys that
-contain ``device_id``, so Spark plans them on that single exchange instead of
-one shuffle per step.  Rows per device are bounded by days x platforms x
-corrections, so this partitioning cannot concentrate an unbounded group.
+daily rows are hash-partitioned once by (``device_id``, ``ds``); the roll-up and
+the per-day windows of the metrics (daily cap, retention marker) group by keys
+that contain both, so Spark plans them on that single exchange.  Partitioning by
+day as well as device spreads even a device holding a large share of all rows
+over as many tasks as it has days; the per-unit aggregation that follows
+combines rows on the map side before it shuffles.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def device_days(daily: DataFrame, as_of=None, cohort: DataFrame | None = None) -
     negative corrections subtract.  Platform strings are kept as given.
     """
     p = Period.of(as_of)
-    rows = restrict_to_cohort(daily_window(daily, p.as_of), cohort).repartition("device_id")
+    rows = restrict_to_cohort(daily_window(daily, p.as_of), cohort).repartition("device_id", "ds")
     summed = rows.groupBy(*DEVICE_DAY_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
     return summed.select(*DEVICE_DAY_KEYS, F.lit(p.exposure).alias("first_exposure_ds"), *MEASURES)
 

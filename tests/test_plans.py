@@ -10,7 +10,7 @@ def plan(df) -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def test_unit_plan_pushes_window_prunes_columns_and_shuffles_once(spark, sf001):
+def test_unit_plan_pushes_window_prunes_columns_and_shuffles_raw_rows_once(spark, sf001):
     t = Tables(spark, sf001)
     p = plan(units(t.daily, "tvt", "2024-04-03"))
     assert "GreaterThanOrEqual(ds,2024-03-04)" in p and "LessThan(ds,2024-04-01)" in p
@@ -18,7 +18,10 @@ def test_unit_plan_pushes_window_prunes_columns_and_shuffles_once(spark, sf001):
     assert read and all("movie_tvt_sec" not in line and "visit_total_count" not in line for line in read)
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
     exchanges = [line for line in p.splitlines() if line.startswith("Arguments: hashpartitioning")]
-    assert len(exchanges) == 1 and "device_id" in exchanges[0]
+    # Raw rows are shuffled once, by device and day; later exchanges follow map-side partial aggregation.
+    assert "device_id" in exchanges[0] and "ds" in exchanges[0]
+    assert sum(1 for line in exchanges if "ds" in line) == 1
+    assert p.count("partial_sum") >= 1
 
 
 def test_hourly_and_event_scans_push_time_bounds(spark, sf001):
