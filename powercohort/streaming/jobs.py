@@ -30,14 +30,19 @@ def _write(df: DataFrame, log_path: str, checkpoint: str, available_now: bool) -
     return w.start()
 
 
-def event_table_stream(spark: SparkSession, events_table: str) -> DataFrame:
-    return spark.readStream.schema(APP_EVENTS).parquet(events_table)
+def event_table_stream(spark: SparkSession, events_table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ingested event table as a stream; ``max_files_per_trigger`` bounds each micro-batch."""
+    reader = spark.readStream.schema(APP_EVENTS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(events_table)
 
 
 def start_sessions(spark: SparkSession, events_table: str, log_path: str, checkpoint: str,
-                   gap_seconds: float = DEFAULT_GAP_SECONDS, available_now: bool = True) -> StreamingQuery:
+                   gap_seconds: float = DEFAULT_GAP_SECONDS, available_now: bool = True,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain every device's sessions over all ingested events (a change log at ``log_path``)."""
-    ev = event_table_stream(spark, events_table).where(F.col("ts").isNotNull()).select(
+    ev = event_table_stream(spark, events_table, max_files_per_trigger).where(F.col("ts").isNotNull()).select(
         "device_id", "ts", F.lit(False).alias("s1"), F.lit(False).alias("s2"), F.lit(False).alias("q")
     )
     return _write(maintain(ev, gap_seconds, "sessions"), log_path, checkpoint, available_now)
@@ -45,12 +50,13 @@ def start_sessions(spark: SparkSession, events_table: str, log_path: str, checkp
 
 def start_funnel_cohort(spark: SparkSession, events_table: str, log_path: str, checkpoint: str, step1, step2,
                         as_of=None, gap_seconds: float = DEFAULT_GAP_SECONDS, limit_seconds=None, condition=None,
-                        qualifying=QUALIFYING_EVENTS, available_now: bool = True) -> StreamingQuery:
+                        qualifying=QUALIFYING_EVENTS, available_now: bool = True,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain the funnel cohort of the window before ``as_of`` (a membership change log)."""
     s1, s2 = EventSpec.of(step1), EventSpec.of(step2)
     if s2 is None:
         raise ValueError("a funnel needs a step-2 (primary) event")
-    ev = with_event_fields(events_window(event_table_stream(spark, events_table), as_of))
+    ev = with_event_fields(events_window(event_table_stream(spark, events_table, max_files_per_trigger), as_of))
     cond = as_condition(condition)
     if cond is not None:
         ev = cond.apply(ev)
