@@ -36,3 +36,15 @@ def test_event_windows_never_partition_by_device_alone(spark, sf001):
     p = plan(session_events(t.events, "2024-04-03"))
     event_level = [line for line in p.splitlines() if line.startswith("Arguments: [") and "lag(" in line]
     assert event_level and all("_chunk" in line for line in event_level)
+
+
+def test_no_job_plans_a_single_partition_window(spark, sf001):
+    from powercohort.plans import jobs
+
+    for name in ("units_tvt_capped", "units_retention", "cumulative_measure", "event_sessions",
+                 "funnel_event_states", "session_summary", "funnel_cohort", "sessions_by_gap"):
+        p = plan(getattr(jobs, name)(spark, sf001))
+        windows = [line for line in p.splitlines() if line.startswith("Arguments: [") and "windowspecdefinition" in line]
+        assert windows, name
+        for line in windows:
+            assert "], [], [" not in line, f"{name}: window without partition keys: {line}"
