@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from powercohort.functions.platforms import REPORTED_PLATFORMS
 from powercohort.operators.joins import join_small
+from powercohort.session import materialize
 
 SEGMENT_KEYS = ("metric_name", "level", "platform")
 
@@ -116,7 +117,8 @@ def cuped_adjusted_units(units: DataFrame, fit: DataFrame | None = None, reporte
     NULL (NULL covariate, result or theta).
     """
     fit = segment_fit(units, reported) if fit is None else fit
-    coef = fit.select(*SEGMENT_KEYS, "theta", "covariate_mean")
+    # Computed once and stored: the size check and the join then read the stored rows.
+    coef = materialize(fit.select(*SEGMENT_KEYS, "theta", "covariate_mean"))
     adj = F.col("metric_result") - (F.col("metric_covariate") - F.col("covariate_mean")) * F.col("theta")
     return join_small(segment_units(units, reported), coef, on=list(SEGMENT_KEYS), how="inner").select(
         *SEGMENT_KEYS, "device_id", "unit_platform", "metric_result", "metric_covariate",

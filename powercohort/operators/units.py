@@ -84,14 +84,20 @@ over the metric's own input rows).
         *[c for i, m in enumerate(ms) for c in _partials(m, i, old)]
     )
     merged = []
+    # Metrics sharing a row filter share the unit's type pick: one small set per filter.
+    type_of: dict = {}
     for i, m in enumerate(ms):
         merged += [
             _merged(m, i, "r").alias(f"r{i}"),
             _merged(m, i, "c").alias(f"c{i}"),
             F.sum(f"n{i}").alias(f"n{i}"),
-            # A set of at most a few types per unit; an object-hash aggregate, so no sort is needed.
-            F.array_max(F.collect_set(F.when(F.col(f"n{i}") > 0, F.col("platform_type")))).alias(f"t{i}"),
         ]
+        if m.rows not in type_of:
+            type_of[m.rows] = i
+            # A set of at most a few types per unit; an object-hash aggregate, so no sort is needed.
+            merged.append(
+                F.array_max(F.collect_set(F.when(F.col(f"n{i}") > 0, F.col("platform_type")))).alias(f"t{i}")
+            )
     wide = first.groupBy("device_id", "platform").agg(*merged)
     stacked = F.array(
         *[
@@ -100,7 +106,7 @@ over the metric's own input rows).
                 F.col(f"r{i}").alias("metric_result"),
                 F.col(f"c{i}").alias("metric_covariate"),
                 F.col(f"n{i}").alias("_rows"),
-                F.col(f"t{i}").alias("platform_type"),
+                F.col(f"t{type_of[m.rows]}").alias("platform_type"),
             )
             for i, m in enumerate(ms)
         ]

@@ -69,3 +69,13 @@ def table_path(spark: SparkSession, name: str) -> str:
     cluster, so reruns of a job replace their own partitions there.
     """
     return os.path.join(checkpoint_root(spark), "powercohort", "tables", name)
+
+
+def materialize(df):
+    """Store a (small) DataFrame in the shared checkpoint folder and return it with its lineage cut.
+
+    Later actions read the stored rows instead of recomputing the plan, and the
+    stored copy survives the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
