@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from powercohort.operators.sampling import DEFAULT_RATE, sample_devices
 from powercohort.plans.output import write_partitions
 from powercohort.plans.reports import FunnelSpec, cohort_for, sample_size_report
+from powercohort.sources.tables import APP_EVENTS
 
 
 def write_event_sample(events: DataFrame, path: str, rate: float = DEFAULT_RATE, seed: int = 42) -> None:
@@ -29,9 +30,10 @@ def read_event_sample(spark: SparkSession, path: str) -> tuple[DataFrame, float]
     """The sampled events (source column order) and the sample rate."""
     rate = spark.read.parquet(f"{path}/meta").first()["rate"]
     data = spark.read.parquet(f"{path}/data")
-    cols = [c for c in data.columns if c != "date"]
-    cols.insert(4, "date")
-    return data.select(*cols).withColumn("date", F.col("date").cast("date")), float(rate)
+    declared = [f.name for f in APP_EVENTS.fields]
+    extra = [c for c in data.columns if c not in declared]
+    cols = [F.col(c).cast(APP_EVENTS[c].dataType).alias(c) for c in declared if c in data.columns]
+    return data.select(*cols, *extra), float(rate)
 
 
 def sampled_funnel_report(spark: SparkSession, sample_path: str, daily: DataFrame, step1, step2, as_of=None,
