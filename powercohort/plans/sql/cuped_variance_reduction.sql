@@ -1,0 +1,250 @@
+-- Variance reduction of CUPED per metric and segment, all fifteen metrics.
+WITH u AS (SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CAST(watch AS DOUBLE) / 3600.0 AS v FROM dr)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'tvt' AS metric_name,
+       CAST(sum(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(sum(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_tvt
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts,
+              CASE WHEN h > 4 THEN 4.0 ELSE h END AS v
+         FROM (SELECT *, CAST(sum(watch) OVER (PARTITION BY device_id, ds, platform) AS DOUBLE) / 3600.0 AS h
+                 FROM dr) c)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'tvt-capped' AS metric_name,
+       CAST(sum(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(sum(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_tvt_capped
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts,
+              CASE WHEN h > 4 THEN 4.0 ELSE h END AS v
+         FROM (SELECT *, CAST(sum(watch) OVER (PARTITION BY device_id, ds, platform) AS DOUBLE) / 3600.0 AS h
+                 FROM dr WHERE ds >= CAST(device_first_seen_ts AS DATE) AND CAST(ds AS TIMESTAMP) < device_first_seen_ts + INTERVAL 7 DAY) c)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'tvt-capped-new_visitors' AS metric_name,
+       CAST(sum(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(sum(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_tvt_capped_new_visitors
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CASE WHEN user_signup_count > 0 THEN 1.0 ELSE 0.0 END AS v FROM dr)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'registration-did_signup' AS metric_name,
+       CAST(max(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(max(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_did_signup
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CASE WHEN device_registration_count > 0 THEN 1.0 ELSE 0.0 END AS v FROM dr)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'registration-did_activate' AS metric_name,
+       CAST(max(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(max(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_did_activate
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CAST(visit_total_count AS DOUBLE) AS v FROM dr)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'visit' AS metric_name,
+       CAST(sum(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(sum(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_visits
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CASE WHEN watch > 10 THEN 1.0 ELSE 0.0 END AS v FROM dr)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'conversion' AS metric_name,
+       CAST(max(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(max(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_conversion
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CASE WHEN watch > 300 THEN 1.0 ELSE 0.0 END AS v FROM dr)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'conversion-5min' AS metric_name,
+       CAST(max(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(max(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_conversion_5min
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CASE WHEN watch > 10 THEN 1.0 ELSE 0.0 END AS v FROM dr WHERE ds >= CAST(device_first_seen_ts AS DATE) AND CAST(ds AS TIMESTAMP) < device_first_seen_ts + INTERVAL 7 DAY)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'conversion--new_visitors' AS metric_name,
+       CAST(max(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(max(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_conversion_new_visitors
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CASE WHEN watch > 300 THEN 1.0 ELSE 0.0 END AS v FROM dr WHERE ds >= CAST(device_first_seen_ts AS DATE) AND CAST(ds AS TIMESTAMP) < device_first_seen_ts + INTERVAL 7 DAY)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'conversion-5min-new_visitors' AS metric_name,
+       CAST(max(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(max(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_conversion_5min_new_visitors
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CASE WHEN CAST(ds AS TIMESTAMP) > device_first_view_ts + INTERVAL 1 DAY AND watch > 10 THEN 1.0 ELSE 0.0 END AS v FROM dr WHERE ds >= CAST(device_first_view_ts AS DATE) AND CAST(ds AS TIMESTAMP) < device_first_view_ts + INTERVAL 7 DAY)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'retention--new_viewers' AS metric_name,
+       CAST(max(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(max(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_retention_new_viewers
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT DISTINCT device_id, ds, platform_type, platform, device_first_seen_ts, 1.0 AS v FROM dr WHERE watch > 10)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'retention' AS metric_name,
+       CAST(CASE WHEN sum(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) > 1 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS metric_result, CAST(CASE WHEN sum(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) > 1 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_retention
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, ad_impression_total_count AS v FROM (SELECT g.device_id, g.ds, g.platform, g.platform_type, g.device_first_seen_ts,
+       coalesce(g.k * rev.s, 0.0) AS ad_impression_total_count, g.k * rev.r AS gross_revenue
+  FROM (SELECT device_id, ds, platform, platform_type, device_first_seen_ts, count(*) AS k
+          FROM dd GROUP BY device_id, ds, platform, platform_type, device_first_seen_ts) g
+  LEFT JOIN rev ON g.device_id = rev.device_id AND g.ds = rev.ds) x)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'ad_impressions' AS metric_name,
+       CAST(sum(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(sum(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_ad_impressions
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CAST(series_tvt_sec AS DOUBLE) / 3600.0 AS v FROM dr)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'tvt-vod_series' AS metric_name,
+       CAST(sum(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(sum(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_tvt_vod_series
+UNION ALL
+SELECT * FROM (WITH dd AS (SELECT device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform, DATE '2024-03-18' AS first_exposure_ds,
+       CAST(sum(tvt_sec) AS BIGINT) AS tvt_sec, CAST(sum(linear_tvt_sec) AS BIGINT) AS linear_tvt_sec, CAST(sum(series_tvt_sec) AS BIGINT) AS series_tvt_sec, CAST(sum(movie_tvt_sec) AS BIGINT) AS movie_tvt_sec, CAST(sum(user_signup_count) AS BIGINT) AS user_signup_count, CAST(sum(device_registration_count) AS BIGINT) AS device_registration_count, CAST(sum(signup_or_registration_activity_count) AS BIGINT) AS signup_or_registration_activity_count, CAST(sum(visit_total_count) AS BIGINT) AS visit_total_count
+  FROM device_daily
+ WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01'
+ GROUP BY device_id, device_first_seen_ts, device_first_view_ts, ds, platform_type, platform),
+rev AS (SELECT device_id, ds, sum(coalesce(CAST(ad_impression_total_count AS DOUBLE), 0.0)) AS s,
+              sum(coalesce(gross_revenue, 0.0)) AS r
+         FROM ad_revenue_daily WHERE ds >= DATE '2024-03-04' AND ds < DATE '2024-04-01' GROUP BY device_id, ds),
+dr AS (SELECT *, tvt_sec + linear_tvt_sec AS watch FROM dd),
+mv AS (SELECT device_id, platform, platform_type, ds, device_first_seen_ts, CAST(movie_tvt_sec AS DOUBLE) / 3600.0 AS v FROM dr)
+SELECT device_id, platform, max(platform_type) AS platform_type, 'tvt-vod_movie' AS metric_name,
+       CAST(sum(CASE WHEN ds >= DATE '2024-03-18' THEN v ELSE 0.0 END) AS DOUBLE) AS metric_result, CAST(sum(CASE WHEN ds < DATE '2024-03-18' THEN v WHEN device_first_seen_ts < TIMESTAMP '2024-03-04 00:00:00' THEN 0.0 ELSE NULL END) AS DOUBLE) AS metric_covariate
+  FROM mv GROUP BY device_id, platform) units_tvt_vod_movie),
+seg AS (
+  SELECT metric_name, 'ALL' AS level, 'ALL' AS platform, device_id, platform AS unit_platform,
+         metric_result AS y, metric_covariate AS x FROM u
+  UNION ALL
+  SELECT metric_name, 'TYPE', platform_type, device_id, platform, metric_result, metric_covariate
+    FROM u WHERE platform_type IS NOT NULL
+  UNION ALL
+  SELECT metric_name, 'PLATFORM', platform, device_id, platform, metric_result, metric_covariate
+    FROM u WHERE platform IN ('ROKU', 'AMAZON', 'IPHONE', 'IPAD', 'ANDROID', 'SONY', 'PS4', 'COMCAST', 'VIZIO', 'XBOXONE', 'SAMSUNG', 'COX')
+),
+m AS (SELECT metric_name, level, platform, count(*) AS n, avg(y) AS my, avg(x) AS mx,
+             stddev_samp(x) AS sx, var_samp(x) AS s2
+        FROM seg GROUP BY metric_name, level, platform),
+c AS (SELECT s.metric_name, s.level, s.platform,
+             sum(CASE WHEN s.x IS NOT NULL AND s.y IS NOT NULL THEN (s.x - m.mx) * (s.y - m.my) END) AS co
+        FROM seg s JOIN m USING (metric_name, level, platform)
+       GROUP BY s.metric_name, s.level, s.platform),
+th AS (SELECT m.*, CASE WHEN m.s2 IS NOT NULL AND m.s2 <> 0 THEN c.co / (m.s2 * m.n) END AS theta
+         FROM m JOIN c USING (metric_name, level, platform)),
+adj AS (SELECT s.metric_name, s.level, s.platform, s.device_id, s.unit_platform, s.y AS metric_result,
+               s.x AS metric_covariate, coalesce(s.y - (s.x - th.mx) * th.theta, s.y) AS cuped_result
+          FROM seg s JOIN th USING (metric_name, level, platform)),
+segs AS (SELECT metric_name, level, platform, count(DISTINCT device_id) AS observations,
+                avg(metric_result) AS result_avg, stddev_samp(metric_result) AS result_std,
+                avg(cuped_result) AS avg_cuped_result, stddev_samp(cuped_result) AS std_cuped_result
+           FROM adj GROUP BY metric_name, level, platform)
+SELECT metric_name, level, platform, result_std, std_cuped_result,
+       CASE WHEN result_std IS NOT NULL AND result_std <> 0 THEN pow(std_cuped_result / result_std, 2) END AS variance_ratio,
+       1 - CASE WHEN result_std IS NOT NULL AND result_std <> 0 THEN pow(std_cuped_result / result_std, 2) END AS variance_reduction
+  FROM segs
