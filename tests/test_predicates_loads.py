@@ -78,3 +78,26 @@ def test_event_load_removes_redelivered_copies(spark, tmp_path):
     out = load_table(spark, raw, "app_events", str(tmp_path / "t"), str(tmp_path / "q"))
     assert sorted(r["event_id"] for r in out.collect()) == [9, 10]
     assert {r["date"] for r in out.collect()} == {dt.date(2024, 3, 21), dt.date(2024, 3, 24)}
+
+
+def test_funnel_settings_that_would_be_ignored_are_rejected(spark):
+    from powercohort.operators.funnels import funnel_cohort
+    from powercohort.plans.reports import FunnelSpec, cohort_for
+
+    ev = events(spark, [dict(event_id=1, device_id=1, ts=T(2024, 3, 20), date=D(2024, 3, 20),
+                             event_name="PageLoadEvent")])
+    with pytest.raises(ValueError):
+        cohort_for(events=ev, as_of=AS_OF, funnel=FunnelSpec(None, "PageLoadEvent"))
+    with pytest.raises(ValueError):
+        funnel_cohort(ev, "PageLoadEvent", None, AS_OF)
+    with pytest.raises(ValueError):
+        EventSpec.of({"names": [], "where": ("query", "=", "x")})
+
+
+def test_metric_cohort_rejects_non_threshold_operators(spark):
+    from powercohort.operators.cohorts import metric_cohort
+
+    d = daily(spark, [dict(device_id=1, ds=D(2024, 3, 20), tvt_sec=10)])
+    for op in ("IN", "IS NULL", "LIKE"):
+        with pytest.raises(ValueError):
+            metric_cohort(d, op, [1])
