@@ -1,10 +1,10 @@
 """Sample-size reports: cohort -> units -> CUPED -> baseline -> t-test size and duration.
 
-Every report is one lazy plan.  The unit table feeds two aggregations (the CUPED
-fit, then the adjusted segment statistics); the fit is a tiny per-segment
-table that AQE broadcasts back to the units at run time.  Jobs that write a
-report persist the units (memory and disk) for the two passes and release them
-after the write.
+Every report is one plan over the unit table, which feeds two aggregations (the
+CUPED fit, then the adjusted segment statistics).  The fit is a tiny
+per-segment table; it is stored once, counted and broadcast back to the units.
+Jobs that write a report persist the units (memory and disk) for the two passes
+and release them after the write.
 """
 
 from __future__ import annotations
