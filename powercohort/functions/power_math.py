@@ -36,15 +36,25 @@ def _upper_normal(x: np.ndarray) -> np.ndarray:
 
 
 def _chi_grid(df: float) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes ``S = sqrt(V/df)`` and normalised trapezoid weights for ``V ~ chi2(df)``."""
-    sd = math.sqrt(2.0 / df)
-    lo = -max(80.0 / df, 14.0 * sd)
-    hi = max(14.0 * sd, min(6.0, 80.0 / df))
-    y = np.linspace(lo, hi, _GRID)
+    """Nodes ``S = sqrt(V/df)`` and normalised trapezoid weights for ``V ~ chi2(df)``.
+
+    The range in ``y = log(V/df)`` covers all but about 1e-15 of the mass in each
+    tail: a normal range for large ``df`` and the chi-square tail bounds
+    ``P(V < v) ~ (v/2)^(df/2) / Gamma(df/2 + 1)`` and ``V < df + 14 sqrt(2 df) + 80``
+    otherwise.  The grid spacing stays fine however wide that range is.
+    """
     half = df / 2.0
-    v = df * np.exp(y)
-    logw = half * np.log(v) - v / 2.0 - half * math.log(2.0) - math.lgamma(half)
-    w = np.exp(logw)
+    v_hi = df + 14.0 * math.sqrt(2.0 * df) + 80.0
+    log_lo = (2.0 / df) * (math.log(1e-15) + math.lgamma(half + 1.0)) + math.log(2.0)
+    v_lo_normal = df - 14.0 * math.sqrt(2.0 * df)
+    lo = max(math.log(v_lo_normal / df) if v_lo_normal > 0 else -math.inf, log_lo - math.log(df))
+    lo = max(lo, -700.0)
+    hi = min(math.log(v_hi / df), 700.0)
+    points = int(min(max(_GRID, (hi - lo) / 0.02), 40_001))
+    y = np.linspace(lo, hi, points)
+    logv = math.log(df) + y
+    logw = half * logv - np.exp(logv) / 2.0 - half * math.log(2.0) - math.lgamma(half)
+    w = np.exp(logw - logw.max())
     w[0] *= 0.5
     w[-1] *= 0.5
     w /= w.sum()
@@ -58,16 +68,42 @@ def t_upper(c: float, df: float, nc: float = 0.0, grid=None) -> float:
 
 
 def t_isf(p: float, df: float, grid=None) -> float:
-    """Upper ``p`` point of the central t: the ``c`` with P(T > c) = p."""
-    s, w = grid if grid is not None else _chi_grid(df)
-    c = _STD.inv_cdf(1.0 - p)
-    for _ in range(60):
-        f = float(np.dot(w, _upper_normal(c * s))) - p
-        dens = float(np.dot(w, s * np.exp(-0.5 * (c * s) ** 2))) / math.sqrt(2.0 * math.pi)
-        step = f / dens
-        c += step
-        if abs(step) < 1e-13 * max(1.0, abs(c)):
-            break
+    """Upper ``p`` point (``p < 0.5``) of the central t: the ``c`` with P(T > c) = p.
+
+    Starts from the Cornish-Fisher value ``z + (z^3 + z) / (4 df)``, brackets the
+    root (the tail falls as ``c`` grows; the normal point is a lower bound) and
+    refines it by guarded Newton steps, with geometric bisection while the
+    bracket is very wide, so it also works for very small ``df``.
+    """
+    g = grid if grid is not None else _chi_grid(df)
+    s, w = g
+
+    def f(c):
+        return t_upper(c, df, 0.0, g) - p
+
+    z = _STD.inv_cdf(1.0 - p)
+    lo, c = z, z + (z ** 3 + z) / (4.0 * df)
+    if f(c) > 0:
+        lo, hi = c, c * 2.0
+        while f(hi) > 0:
+            lo, hi = hi, hi * 1e3
+            if hi > 1e300:
+                return math.inf
+    else:
+        hi = c
+    for _ in range(300):
+        fc = f(c)
+        if fc > 0:
+            lo = c
+        else:
+            hi = c
+        dens = float(np.dot(w, s * np.exp(-0.5 * np.minimum((c * s) ** 2, 1e300)))) / math.sqrt(2.0 * math.pi)
+        nxt = c + fc / dens if dens > 0 else math.nan
+        if not (lo < nxt < hi):
+            nxt = math.sqrt(lo * hi) if hi > 4.0 * lo > 0 else (lo + hi) / 2.0
+        if abs(nxt - c) <= 1e-13 * max(1.0, abs(c)):
+            return nxt
+        c = nxt
     return c
 
 
@@ -108,28 +144,56 @@ def closed_form_n(d: float, z: float, delta: float, ratio: float = 1.0) -> float
 
 
 def solve_n(d: float, alpha: float, power: float, ratio: float = 1.0, alternative: str = "two-sided") -> float:
-    """First-arm size ``n > 1`` at which the t-test has exactly ``power``; NaN if undefined."""
+    """First-arm size ``n > 1`` at which the t-test has exactly ``power``; NaN if undefined.
+
+    The closed form seeds a bracket ``[lo, hi]`` with power below and above the
+    target (power rises with ``n`` and tends to 0 as the degrees of freedom
+    vanish), which regula falsi (Illinois variant) then narrows.
+    """
     if d is None or alpha is None or power is None or ratio is None:
         return math.nan
     d = abs(float(d))
     if not math.isfinite(d) or d == 0.0 or not (0 < alpha < 1) or not (0 < power < 1) or ratio <= 0:
         return math.nan
     z, delta = normal_design_constants(alpha, power, alternative)
-    floor_n = 2.0 / (1.0 + ratio) + 1e-9  # keeps df > 0
-    floor_n = max(floor_n, 1.0 + 1e-9)
-    a = max(closed_form_n(d, z, delta, ratio), floor_n + 1e-6)
-    fa = ttest_power(d, a, alpha, ratio, alternative) - power
-    b = a * (1.0 + 1e-3) + 1e-3
-    fb = ttest_power(d, b, alpha, ratio, alternative) - power
-    for _ in range(100):
-        if fb == fa:
-            break
-        c = b - fb * (b - a) / (fb - fa)
-        if c <= floor_n:
-            c = (b + floor_n) / 2.0
-        a, fa = b, fb
-        b = c
-        fb = ttest_power(d, b, alpha, ratio, alternative) - power
-        if abs(b - a) < 1e-10 * max(1.0, b):
-            break
-    return b
+    floor_n = max(2.0 / (1.0 + ratio), 1.0)  # df = n (1 + ratio) - 2 must stay positive
+
+    def f(n):
+        return ttest_power(d, n, alpha, ratio, alternative) - power
+
+    start = closed_form_n(d, z, delta, ratio)
+    lo = hi = max(start, floor_n + 1e-3)
+    f_lo = f_hi = f(lo)
+    if f_lo >= 0:
+        while f_lo >= 0:
+            hi, f_hi = lo, f_lo
+            lo = floor_n + (lo - floor_n) / 4.0
+            if lo - floor_n < 1e-12:
+                return hi
+            f_lo = f(lo)
+    else:
+        # The closed form is within about 1/n of the answer, so a short step brackets it.
+        step = 1.0 + 1e-3 * hi
+        while f_hi < 0:
+            lo, f_lo = hi, f_hi
+            hi, step = hi + step, step * 4.0
+            f_hi = f(hi)
+    side = 0
+    for _ in range(200):
+        c = hi - f_hi * (hi - lo) / (f_hi - f_lo)
+        if not (lo < c < hi):
+            c = (lo + hi) / 2.0
+        fc = f(c)
+        if fc < 0:
+            lo, f_lo = c, fc
+            if side == -1:
+                f_hi /= 2.0
+            side = -1
+        else:
+            hi, f_hi = c, fc
+            if side == 1:
+                f_lo /= 2.0
+            side = 1
+        if hi - lo <= 1e-10 * max(1.0, hi) or fc == 0:
+            return c
+    return (lo + hi) / 2.0

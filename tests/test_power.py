@@ -88,3 +88,12 @@ def test_invalid_designs_are_rejected(spark):
     assert got[1] == (True, None)
     assert got[2][0] is False and "effect" in got[2][1]
     assert got[3][0] is False and got[3][1].count(";") == 3
+
+
+@pytest.mark.parametrize("d", [1e-5, 3.0, 10.0, 50.0, 1000.0])
+def test_extreme_effects_still_reach_the_target_power(d):
+    from powercohort.functions.power_math import ttest_power
+
+    n = solve_n(d, 0.05, 0.8)
+    assert n > 1.0
+    assert ttest_power(d, n, 0.05) == pytest.approx(0.8, abs=1e-6)
