@@ -90,9 +90,10 @@ def start_ingest(spark: SparkSession, paths: IngestPaths, watermark: str = "3 da
     return [table, quarantine]
 
 
-def ingest_available(spark: SparkSession, paths: IngestPaths, watermark: str = "3 days") -> None:
+def ingest_available(spark: SparkSession, paths: IngestPaths, watermark: str = "3 days",
+                     max_files_per_trigger: int | None = None) -> None:
     """Process every file that has arrived so far, then stop (resumable from the checkpoint)."""
-    for q in start_ingest(spark, paths, watermark, available_now=True):
+    for q in start_ingest(spark, paths, watermark, available_now=True, max_files_per_trigger=max_files_per_trigger):
         q.awaitTermination()
 
 
