@@ -16,7 +16,7 @@ from powercohort.operators.funnels import QUALIFYING_EVENTS
 from powercohort.operators.sessions import DEFAULT_GAP_SECONDS
 from powercohort.operators.windows import events_window, with_event_fields
 from powercohort.sources.tables import APP_EVENTS
-from powercohort.streaming.sessions import current_cohort, current_sessions, maintain
+from powercohort.streaming.sessions import DEFAULT_BUCKET_SECONDS, current_cohort, current_sessions, maintain
 
 
 def _write(df: DataFrame, log_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -40,19 +40,24 @@ def event_table_stream(spark: SparkSession, events_table: str, max_files_per_tri
 
 def start_sessions(spark: SparkSession, events_table: str, log_path: str, checkpoint: str,
                    gap_seconds: float = DEFAULT_GAP_SECONDS, available_now: bool = True,
-                   max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain every device's sessions over all ingested events (a change log at ``log_path``)."""
+                   max_files_per_trigger: int | None = None,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> StreamingQuery:
+    """Maintain every device's session pieces over all ingested events (a change log at ``log_path``)."""
     ev = event_table_stream(spark, events_table, max_files_per_trigger).where(F.col("ts").isNotNull()).select(
         "device_id", "ts", F.lit(False).alias("s1"), F.lit(False).alias("s2"), F.lit(False).alias("q")
     )
-    return _write(maintain(ev, gap_seconds, "sessions"), log_path, checkpoint, available_now)
+    return _write(maintain(ev, gap_seconds, bucket_seconds), log_path, checkpoint, available_now)
 
 
 def start_funnel_cohort(spark: SparkSession, events_table: str, log_path: str, checkpoint: str, step1, step2,
-                        as_of=None, gap_seconds: float = DEFAULT_GAP_SECONDS, limit_seconds=None, condition=None,
+                        as_of=None, gap_seconds: float = DEFAULT_GAP_SECONDS, condition=None,
                         qualifying=QUALIFYING_EVENTS, available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Maintain the funnel cohort of the window before ``as_of`` (a membership change log)."""
+                        max_files_per_trigger: int | None = None,
+                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> StreamingQuery:
+    """Maintain the session pieces of the funnel over the window before ``as_of`` (a change log).
+
+    The time limit applies when the log is read (:func:`read_cohort`).
+    """
     s1, s2 = EventSpec.of(step1), EventSpec.of(step2)
     if s2 is None:
         raise ValueError("a funnel needs a step-2 (primary) event")
@@ -67,12 +72,15 @@ def start_funnel_cohort(spark: SparkSession, events_table: str, log_path: str, c
         F.coalesce(s2.column(cols), F.lit(False)).alias("s2"),
         F.coalesce(F.col("event_name").isin(*qualifying), F.lit(False)).alias("q"),
     )
-    return _write(maintain(flags, gap_seconds, "cohort", limit_seconds), log_path, checkpoint, available_now)
+    return _write(maintain(flags, gap_seconds, bucket_seconds), log_path, checkpoint, available_now)
 
 
-def read_sessions(spark: SparkSession, log_path: str) -> DataFrame:
-    return current_sessions(spark.read.parquet(log_path))
+def read_sessions(spark: SparkSession, log_path: str, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Current sessions from a session piece log."""
+    return current_sessions(spark.read.parquet(log_path), gap_seconds)
 
 
-def read_cohort(spark: SparkSession, log_path: str) -> DataFrame:
-    return current_cohort(spark.read.parquet(log_path))
+def read_cohort(spark: SparkSession, log_path: str, gap_seconds: float = DEFAULT_GAP_SECONDS,
+                limit_seconds=None) -> DataFrame:
+    """Current funnel cohort from a funnel piece log."""
+    return current_cohort(spark.read.parquet(log_path), gap_seconds, limit_seconds)

@@ -1,24 +1,22 @@
 """Sessions and funnel cohorts maintained incrementally from the event stream.
 
-Per device, the streaming state holds the device's sessions as sorted arrays
+The streaming state is keyed by (device, time bucket; one hour by default), so
+the events of a very busy device spread over as many tasks as it has active
+buckets.  Each state holds the session *pieces* of its bucket as sorted arrays
 (start, end, event count, first step-1, first step-2 and last step-2 times,
-qualifying flag) - one entry per session, never the events themselves.  Each
-micro-batch merges the device's new events into its sessions with a
-vectorised sweep: items sorted by start merge while the next start is within
-``gap`` of the running end.  A late event can extend a session, open a new one
-or bridge two; the merge handles all three.
-
-Outputs are append-only change logs, so they go to exactly-once file sinks:
-
-* sessions: ``upsert`` rows for new or changed sessions and ``delete`` rows for
-  session starts that a bridge absorbed, each tagged with the device's change
-  sequence number;
-* cohort: a row whenever a device enters or leaves the funnel cohort.
-
-:func:`current_sessions` and :func:`current_cohort` fold a log into the latest
-state per key with one aggregation (no per-device ordering of the whole log).
-The input stream should be de-duplicated (see ``ingest``), since event counts
-count rows.
+qualifying flag) - one entry per piece, never the events.  Every micro-batch
+folds the bucket's new events into its pieces, one Arrow batch at a time, with
+a vectorised sweep: items sorted by start merge while the next start is within
+``gap`` of the running end.  A late event can extend a piece, open one or
+bridge two.
+
+The output is an append-only change log of pieces (``upsert`` / ``delete`` with
+the bucket's change sequence number), written by an exactly-once file sink.
+Reading it folds the log into current pieces, then stitches pieces across
+bucket borders exactly like the batch sessionizer stitches time chunks: a
+per-bucket table of first and last times, ordered per device, says whether a
+bucket's first piece continues the previous session and how many sessions
+earlier buckets opened.
 """
 
 from __future__ import annotations
@@ -29,15 +27,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from powercohort.functions.timecols import MICROS_PER_SECOND
+from powercohort.functions.timecols import MICROS_PER_SECOND, epoch_micros, epoch_seconds
+from powercohort.operators.funnels import converts
 
 _MAX = np.iinfo(np.int64).max
 _MIN = np.iinfo(np.int64).min
+DEFAULT_BUCKET_SECONDS = 3600
 
 STATE_SCHEMA = T.StructType([
     T.StructField("starts", T.ArrayType(T.LongType())),
@@ -47,31 +47,29 @@ STATE_SCHEMA = T.StructType([
     T.StructField("first2", T.ArrayType(T.LongType())),
     T.StructField("last2", T.ArrayType(T.LongType())),
     T.StructField("qual", T.ArrayType(T.BooleanType())),
-    T.StructField("member", T.BooleanType()),
     T.StructField("seq", T.LongType()),
 ])
 
-SESSION_LOG_SCHEMA = T.StructType([
+PIECE_LOG_SCHEMA = T.StructType([
     T.StructField("device_id", T.LongType()),
-    T.StructField("session_start", T.TimestampNTZType()),
-    T.StructField("session_end", T.TimestampNTZType()),
+    T.StructField("bucket", T.LongType()),
+    T.StructField("piece_start", T.TimestampNTZType()),
+    T.StructField("piece_end", T.TimestampNTZType()),
     T.StructField("event_count", T.LongType()),
+    T.StructField("first1", T.TimestampNTZType()),
+    T.StructField("first2", T.TimestampNTZType()),
+    T.StructField("last2", T.TimestampNTZType()),
+    T.StructField("qualifying", T.BooleanType()),
     T.StructField("op", T.StringType()),
     T.StructField("seq", T.LongType()),
 ])
 
-COHORT_LOG_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()),
-    T.StructField("member", T.BooleanType()),
-    T.StructField("seq", T.LongType()),
-])
-
 _FIELDS = ("starts", "ends", "counts", "first1", "first2", "last2", "qual")
 
 
 def merge_sessions(old: dict[str, np.ndarray], t: np.ndarray, s1: np.ndarray, s2: np.ndarray, q: np.ndarray,
                    gap_us: int) -> dict[str, np.ndarray]:
-    """Merge new events (epoch microseconds and flags) into a device's sorted sessions."""
+    """Merge new events (epoch microseconds and flags) into sorted session pieces."""
     items = {
         "starts": np.concatenate([old["starts"], t]),
         "ends": np.concatenate([old["ends"], t]),
@@ -118,39 +116,63 @@ def _micros(ts: pd.Series) -> np.ndarray:
     return ts.to_numpy().astype("datetime64[us]").astype(np.int64)
 
 
-def _stamp(us: np.ndarray) -> pd.Series:
-    return pd.Series(us.astype("datetime64[us]"))
+def _stamps(us: np.ndarray, missing: int | None = None) -> pd.Series:
+    out = pd.Series(np.asarray(us, dtype=np.int64).astype("datetime64[us]"))
+    if missing is not None:
+        out[np.asarray(us) == missing] = pd.NaT
+    return out
 
 
-def _load(state) -> tuple[dict[str, np.ndarray], bool, int]:
+def _load(state) -> tuple[dict[str, np.ndarray], int]:
     if not state.exists:
-        return _empty(), False, 0
+        return _empty(), 0
     row = state.get
     s = {k: np.asarray(row[i] if row[i] is not None else [], dtype=bool if k == "qual" else np.int64)
          for i, k in enumerate(_FIELDS)}
-    return s, bool(row[7]), int(row[8])
-
-
-def _save(state, s, member: bool, seq: int) -> None:
-    state.update(tuple([s[k].tolist() for k in _FIELDS] + [member, seq]))
-
-
-def session_updater(gap_seconds: float, limit_seconds: int | None = None, emit: str = "sessions"):
-    """The per-device state function for ``applyInPandasWithState``.
-
-    ``emit='sessions'`` logs session changes; ``emit='cohort'`` logs funnel
-    cohort membership changes (a converting session and a qualifying session).
-    Input columns: device_id, ts, and booleans s1, s2, q.
+    return s, int(row[7])
+
+
+def _changes(device: int, bucket: int, old, new, seq: int) -> pd.DataFrame:
+    """Upsert rows for new or changed pieces, delete rows for starts that were absorbed."""
+    cols = ("starts", "ends", "counts", "first1", "first2", "last2", "qual")
+    before = pd.DataFrame({k: old[k] for k in cols})
+    after = pd.DataFrame({k: new[k] for k in cols})
+    joined = after.merge(before, on="starts", how="left", suffixes=("", "_old"), indicator=True)
+    same = (joined["_merge"] == "both")
+    for k in cols[1:]:
+        same &= joined[k] == joined[f"{k}_old"]
+    changed = joined[~same]
+    gone = before[~before["starts"].isin(after["starts"])]
+    n_up, n_del = len(changed), len(gone)
+    pick = {k: np.concatenate([changed[k].to_numpy(), gone[k].to_numpy()]) for k in cols}
+    return pd.DataFrame({
+        "device_id": np.full(n_up + n_del, device, dtype=np.int64),
+        "bucket": np.full(n_up + n_del, bucket, dtype=np.int64),
+        "piece_start": _stamps(pick["starts"]),
+        "piece_end": _stamps(pick["ends"]),
+        "event_count": pick["counts"].astype(np.int64),
+        "first1": _stamps(pick["first1"], _MAX),
+        "first2": _stamps(pick["first2"], _MAX),
+        "last2": _stamps(pick["last2"], _MIN),
+        "qualifying": pick["qual"].astype(bool),
+        "op": ["upsert"] * n_up + ["delete"] * n_del,
+        "seq": np.full(n_up + n_del, seq, dtype=np.int64),
+    })
+
+
+def piece_updater(gap_seconds: float):
+    """The per-(device, bucket) state function for ``applyInPandasWithState``.
+
+    Input columns: device_id, bucket, ts, and booleans s1, s2, q.
     """
     gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
-    limit = 999_999 if limit_seconds is None else int(limit_seconds)
 
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        device = int(key[0])
-        old, member, seq = _load(state)
+        device, bucket = int(key[0]), int(key[1])
+        old, seq = _load(state)
         new = old
-        # Fold Arrow batches in one at a time: memory stays bounded by the device's
-        # sessions plus one batch, however many events a busy device sends.
+        # Fold Arrow batches in one at a time: memory stays bounded by the bucket's
+        # pieces plus one batch.
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -159,31 +181,8 @@ def session_updater(gap_seconds: float, limit_seconds: int | None = None, emit:
                 pdf["q"].to_numpy(bool), gap_us,
             )
         seq += 1
-        if emit == "sessions":
-            before = pd.DataFrame({"s": old["starts"], "e": old["ends"], "c": old["counts"]})
-            after = pd.DataFrame({"s": new["starts"], "e": new["ends"], "c": new["counts"]})
-            joined = after.merge(before, on="s", how="left", suffixes=("", "_old"))
-            changed = joined[(joined["e"] != joined["e_old"]) | (joined["c"] != joined["c_old"])]
-            gone = before[~before["s"].isin(after["s"])]
-            out = pd.DataFrame({
-                "device_id": np.full(len(changed) + len(gone), device, dtype=np.int64),
-                "session_start": pd.concat([_stamp(changed["s"].to_numpy(np.int64)),
-                                            _stamp(gone["s"].to_numpy(np.int64))], ignore_index=True),
-                "session_end": pd.concat([_stamp(changed["e"].to_numpy(np.int64)),
-                                          _stamp(gone["e"].to_numpy(np.int64))], ignore_index=True),
-                "event_count": np.concatenate([changed["c"].to_numpy(np.int64), gone["c"].to_numpy(np.int64)]),
-                "op": ["upsert"] * len(changed) + ["delete"] * len(gone),
-                "seq": np.full(len(changed) + len(gone), seq, dtype=np.int64),
-            })
-            now_member = member
-        else:
-            now_member = bool(session_converts(new, limit).any() and new["qual"].any())
-            rows = [] if now_member == member else [(device, now_member, seq)]
-            out = pd.DataFrame(rows, columns=["device_id", "member", "seq"]).astype(
-                {"device_id": "int64", "member": "bool", "seq": "int64"}
-            )
-        _save(state, new, now_member, seq)
-        yield out
+        state.update(tuple([new[k].tolist() for k in _FIELDS] + [seq]))
+        yield _changes(device, bucket, old, new, seq)
 
     return update
 
@@ -192,27 +191,78 @@ def session_updater(gap_seconds: float, limit_seconds: int | None = None, emit:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def maintain(events: DataFrame, gap_seconds: float, emit: str, limit_seconds: int | None = None) -> DataFrame:
-    """Apply the per-device session state to a stream with columns device_id, ts, s1, s2, q."""
-    schema = SESSION_LOG_SCHEMA if emit == "sessions" else COHORT_LOG_SCHEMA
-    return events.select("device_id", "ts", "s1", "s2", "q").groupBy("device_id").applyInPandasWithState(
-        session_updater(gap_seconds, limit_seconds, emit), schema, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout,
+def maintain(events: DataFrame, gap_seconds: float, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Apply the per-(device, bucket) piece state to a stream with columns device_id, ts, s1, s2, q."""
+    keyed = events.select(
+        "device_id",
+        F.floor(epoch_seconds("ts") / F.lit(int(bucket_seconds))).cast("long").alias("bucket"),
+        "ts", "s1", "s2", "q",
+    )
+    return keyed.groupBy("device_id", "bucket").applyInPandasWithState(
+        piece_updater(gap_seconds), PIECE_LOG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout,
     )
 
 
-def current_sessions(log: DataFrame) -> DataFrame:
-    """Fold a session change log into the current sessions (latest change per start wins)."""
-    latest = log.groupBy("device_id", "session_start").agg(
-        F.max_by(F.struct("op", "session_end", "event_count"), F.col("seq")).alias("last")
+def current_pieces(log: DataFrame) -> DataFrame:
+    """Fold a piece change log into the current pieces (latest change per piece start wins)."""
+    fields = ["op", "piece_end", "event_count", "first1", "first2", "last2", "qualifying"]
+    latest = log.groupBy("device_id", "bucket", "piece_start").agg(
+        F.max_by(F.struct(*fields), F.col("seq")).alias("last")
     )
     return latest.where(F.col("last.op") == "upsert").select(
-        "device_id", "session_start", F.col("last.session_end").alias("session_end"),
-        F.col("last.event_count").alias("event_count"),
+        "device_id", "bucket", "piece_start", *[F.col(f"last.{f}").alias(f) for f in fields[1:]]
     )
 
 
-def current_cohort(log: DataFrame) -> DataFrame:
-    """Fold a cohort change log into the devices currently in the cohort."""
-    latest = log.groupBy("device_id").agg(F.max_by("member", "seq").alias("member"))
-    return latest.where("member").select("device_id")
+def stitch(pieces: DataFrame, gap_seconds: float) -> DataFrame:
+    """Join pieces of consecutive buckets into sessions.
+
+    Pieces of one bucket are already more than ``gap`` apart, so only a bucket's
+    first piece can continue the device's previous session.
+    """
+    gap_us = F.lit(int(round(gap_seconds * MICROS_PER_SECOND)))
+    p = pieces.withColumn("_s", epoch_micros("piece_start")).withColumn("_e", epoch_micros("piece_end"))
+    buckets = p.groupBy("device_id", "bucket").agg(
+        F.min("_s").alias("_first"), F.max("_e").alias("_last"), F.count(F.lit(1)).alias("_n")
+    )
+    by_device = Window.partitionBy("device_id").orderBy("bucket")
+    prev = F.lag("_last").over(by_device)
+    buckets = buckets.withColumn(
+        "_cont", F.when(prev.isNotNull() & ((F.col("_first") - prev) <= gap_us), F.lit(1)).otherwise(F.lit(0))
+    )
+    buckets = buckets.withColumn(
+        "_before",
+        F.coalesce(F.sum(F.col("_n") - F.col("_cont")).over(by_device.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)),
+    ).select("device_id", "bucket", "_cont", "_before")
+    in_bucket = Window.partitionBy("device_id", "bucket").orderBy("_s")
+    keyed = p.join(buckets, on=["device_id", "bucket"], how="inner").withColumn(
+        "_session", F.col("_before") + F.row_number().over(in_bucket) - F.col("_cont")
+    )
+    return keyed.groupBy("device_id", "_session").agg(
+        F.min("piece_start").alias("session_start"),
+        F.max("piece_end").alias("session_end"),
+        F.sum("event_count").alias("event_count"),
+        F.min("first1").alias("first1"),
+        F.min("first2").alias("first2"),
+        F.max("last2").alias("last2"),
+        F.bool_or("qualifying").alias("qualifying"),
+    ).drop("_session")
+
+
+def current_sessions(log: DataFrame, gap_seconds: float) -> DataFrame:
+    """The current sessions of a piece change log."""
+    return stitch(current_pieces(log), gap_seconds).select("device_id", "session_start", "session_end", "event_count")
+
+
+def current_cohort(log: DataFrame, gap_seconds: float, limit_seconds=None) -> DataFrame:
+    """Devices with a converting session and a qualifying session, from a piece change log."""
+    sessions = stitch(current_pieces(log), gap_seconds).withColumn(
+        "converts", converts(F.col("first1"), F.col("first2"), F.col("last2"), limit_seconds)
+    )
+    return (
+        sessions.groupBy("device_id")
+        .agg(F.bool_or("converts").alias("c"), F.bool_or("qualifying").alias("q"))
+        .where("c AND q")
+        .select("device_id")
+    )

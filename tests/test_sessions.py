@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from powercohort.operators.funnels import (
@@ -170,3 +171,39 @@ def test_session_gaps_match_brute_force(spark, chunk):
         nxt = later[0] if later else None
         flag = 1 if nxt is not None and (nxt - r["ts"]).total_seconds() > 30 else 0
         assert got[r["event_id"]] == (nxt, flag)
+
+
+def test_stream_pieces_stitch_into_batch_sessions(spark):
+    from powercohort.streaming.sessions import PIECE_LOG_SCHEMA, _changes, current_sessions
+
+    rnd = np.random.default_rng(11)
+    gap_s, bucket_s = 30, 100
+    rows, logs = [], []
+    for dev in range(5):
+        t = np.sort(rnd.integers(0, 3000, 80))
+        rows += [(dev, int(x)) for x in t]
+        for b in np.unique(t // bucket_s):
+            state = _empty()
+            part = t[t // bucket_s == b]
+            for chunk in np.array_split(rnd.permutation(part), 3):  # several micro-batches per bucket
+                x = chunk.astype(np.int64) * 1_000_000
+                z = np.zeros(len(x), bool)
+                new = merge_sessions(state, x, z, z, z, gap_s * 1_000_000)
+                logs.append(_changes(dev, int(b), state, new, len(logs) + 1))
+                state = new
+    log = spark.createDataFrame(pd.concat(logs, ignore_index=True), PIECE_LOG_SCHEMA)
+    got = sorted((r["device_id"], r["session_start"], r["session_end"], r["event_count"])
+                 for r in current_sessions(log, gap_s).collect())
+    expected = []
+    for dev in range(5):
+        ts = sorted(x for d, x in rows if d == dev)
+        start, prev, n = ts[0], ts[0], 0
+        for x in ts:
+            if x - prev > gap_s:
+                expected.append((dev, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=start),
+                                 dt.datetime(1970, 1, 1) + dt.timedelta(seconds=prev), n))
+                start, n = x, 0
+            prev, n = x, n + 1
+        expected.append((dev, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=start),
+                         dt.datetime(1970, 1, 1) + dt.timedelta(seconds=prev), n))
+    assert got == sorted(expected)
