@@ -15,12 +15,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from powercohort.functions.predicates import Condition, as_condition
 from powercohort.operators.rollup import MEASURES, restrict_to_cohort
 from powercohort.operators.windows import hourly_window
 
 METRIC_OPERATORS = ("=", "<>", ">", "<", ">=", "<=", "BETWEEN")
+MEASURE_SUFFIXES = ("_count", "_sec")
+
+
+def measure_columns(daily: DataFrame) -> list[str]:
+    """Integer measures a usage threshold can use: columns ending in ``_count`` or ``_sec``."""
+    return [
+        f.name for f in daily.schema.fields
+        if f.name.endswith(MEASURE_SUFFIXES) and isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType))
+    ]
 
 
 def attribute_cohort(hourly: DataFrame, as_of=None, condition: Condition | tuple | None = None) -> DataFrame:
@@ -46,8 +56,8 @@ def cumulative_measure(daily: DataFrame, measure: str = "tvt_sec", candidates: D
     combined before the shuffle); the running sum is then a window per
     (device, type, platform) ordered by day over one row per day.
     """
-    if measure not in daily.columns:
-        raise ValueError(f"unknown measure {measure!r}")
+    if measure not in measure_columns(daily):
+        raise ValueError(f"unknown measure {measure!r}; expected one of {measure_columns(daily)}")
     keys = ["device_id", "platform_type", "platform", "ds"]
     rows = restrict_to_cohort(daily, candidates)
     day = rows.groupBy(*keys).agg(F.sum(measure).alias("daily_filter_metric"))
@@ -90,5 +100,6 @@ __all__ = [
     "attribute_cohort",
     "attribute_metric_cohort",
     "cumulative_measure",
+    "measure_columns",
     "metric_cohort",
 ]

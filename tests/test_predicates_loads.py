@@ -101,3 +101,13 @@ def test_metric_cohort_rejects_non_threshold_operators(spark):
     for op in ("IN", "IS NULL", "LIKE"):
         with pytest.raises(ValueError):
             metric_cohort(d, op, [1])
+
+
+def test_usage_thresholds_accept_only_integer_measures(spark):
+    from powercohort.operators.cohorts import cumulative_measure, measure_columns
+
+    d = daily(spark, [dict(device_id=1, ds=D(2024, 3, 20), tvt_sec=10)])
+    assert {"tvt_sec", "visit_total_count", "user_signup_count"} <= set(measure_columns(d))
+    assert "platform" not in measure_columns(d) and "ds" not in measure_columns(d)
+    with pytest.raises(ValueError):
+        cumulative_measure(d, "platform")
