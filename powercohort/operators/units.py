@@ -6,9 +6,9 @@ window.  ``metric_result`` collects the outcome period (``ds >= E``) and
 
 All requested metrics are reduced together, with two conditional aggregates per
 metric evaluated in the same aggregation pass; the wide result is then stacked
-into long form with ``inline``.  The input is clustered by
-``device_id`` (see ``rollup.device_days``), so the grouping needs no further
-shuffle.
+into long form with ``inline``.  Both aggregation levels combine rows on the map
+side before they shuffle, so a device with very many rows costs no single task
+more than its share.
 """
 
 from __future__ import annotations
@@ -74,8 +74,7 @@ def unit_values(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
     Two levels: a hash aggregation by (device, platform, type) with fixed-width
     buffers, then a merge by (device, platform) over that much smaller table,
     which also picks the unit's type when rows disagree (the non-NULL maximum
-over the metric's own input rows).
-    Both run on the ``device_id`` partitioning, so neither adds an exchange.
+    over the metric's own input rows).  Each level pre-aggregates on the map side.
     """
     ms = resolve(metrics)
     p = Period.of(as_of)
