@@ -151,13 +151,20 @@ def funnel_event_states(sessions: DataFrame, step1, step2) -> DataFrame:
     )
     chunk = ev.groupBy(*part).agg(F.min("_t1").alias("_k1"), F.min("_t2").alias("_k2"), F.max("_t2").alias("_km"))
     earlier = Window.partitionBy("device_id", "session_num").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a chunk's first session can have rows in earlier chunks, so at most one carry row per
+    # (device, chunk) is non-empty.  Joining on (device, chunk) reuses the events' partitioning.
     carry = chunk.select(
-        *part,
-        F.min("_k1").over(earlier).alias("_p1"),
-        F.min("_k2").over(earlier).alias("_p2"),
-        F.max("_km").over(earlier).alias("_pm"),
+        "device_id", "_chunk", F.col("session_num").alias("_carried"),
+        F.min("_k1").over(earlier).alias("_c1"),
+        F.min("_k2").over(earlier).alias("_c2"),
+        F.max("_km").over(earlier).alias("_cm"),
+    ).where(F.col("_c1").isNotNull() | F.col("_c2").isNotNull() | F.col("_cm").isNotNull())
+    ev = ev.join(carry, on=["device_id", "_chunk"], how="left")
+    same = F.col("_carried") == F.col("session_num")
+    ev = ev.select(
+        "*", F.when(same, F.col("_c1")).alias("_p1"), F.when(same, F.col("_c2")).alias("_p2"),
+        F.when(same, F.col("_cm")).alias("_pm"),
     )
-    ev = ev.join(carry, on=part, how="inner")
     t1 = F.least("_p1", "_r1")
     t2 = F.least("_p2", "_r2")
     m2 = F.greatest("_pm", "_m2")
