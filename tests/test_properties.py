@@ -55,3 +55,19 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", old)
     for n in names:
         assert results["UTC"][n] == results["America/Los_Angeles"][n], n
+
+
+def test_small_and_large_cohort_paths_agree(spark, sf001):
+    from powercohort.operators.cohorts import attribute_cohort, cumulative_measure, metric_cohort
+
+    t = Tables(spark, sf001)
+    cohort = attribute_cohort(t.hourly, "2024-04-03", ("country", "=", "US"))
+    metrics = ["tvt", "retention", "ad_impressions"]
+    early = units(t.daily, metrics, "2024-04-03", cohort=cohort, revenue=t.revenue)
+    late = units(t.daily, metrics, "2024-04-03", cohort=cohort, revenue=t.revenue, max_broadcast_rows=0)
+    assert sorted(map(repr, early.collect())) == sorted(map(repr, late.collect()))
+    a = cumulative_measure(t.daily, "tvt_sec", cohort)
+    b = cumulative_measure(t.daily, "tvt_sec", cohort, max_broadcast_rows=0)
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+    assert sorted(map(repr, metric_cohort(t.daily, ">=", 3600, candidates=cohort).collect())) == \
+        sorted(map(repr, metric_cohort(t.daily, ">=", 3600, candidates=cohort, max_broadcast_rows=0).collect()))
