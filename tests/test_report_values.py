@@ -74,3 +74,19 @@ def test_report_units_restricted_to_cohort_keep_all_platforms(spark, sf001):
     u = units(t.daily, "tvt", "2024-04-03", cohort=cohort)
     platforms = {r["platform"] for r in u.select("platform").distinct().collect()}
     assert "ROKU" in platforms and len(platforms) > 1
+
+
+def test_fast_sizes_stay_within_the_stated_error_of_exact(spark, sf001):
+    from powercohort.plans import jobs
+
+    t = Tables(spark, sf001)
+    scen = {r["scenario_id"]: r for r in t.scenarios.collect()}
+    rows = jobs.sample_size_fast(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        if r["d"] is None:
+            assert r["sample_required_raw"] is None
+            continue
+        s = scen[r["scenario_id"]]
+        exact = solve_n(r["d"], s["alpha"] / s["treatments"], s["power"], s["ratio"])
+        assert abs(r["sample_required_raw"] - exact) <= 1.2 / exact + 0.001
