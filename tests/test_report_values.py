@@ -90,3 +90,33 @@ def test_fast_sizes_stay_within_the_stated_error_of_exact(spark, sf001):
         s = scen[r["scenario_id"]]
         exact = solve_n(r["d"], s["alpha"] / s["treatments"], s["power"], s["ratio"])
         assert abs(r["sample_required_raw"] - exact) <= 1.2 / exact + 0.001
+
+
+def test_sampled_funnel_report_at_full_rate_equals_the_unsampled_report(spark, sf001, tmp_path):
+    from powercohort.plans.sampled import sampled_funnel_report, write_event_sample
+
+    t = Tables(spark, sf001)
+    path = str(tmp_path / "sample")
+    write_event_sample(t.events, path, rate=1.0, seed=3)
+    sampled = sampled_funnel_report(spark, path, t.daily, "PageLoadEvent", "PlayProgressEvent", "2024-04-03",
+                                    revenue=t.revenue)
+    cohort = reports.cohort_for(events=t.events, as_of="2024-04-03",
+                                funnel=reports.FunnelSpec("PlayProgressEvent", "PageLoadEvent"))
+    direct = reports.sample_size_report(t.daily, ["tvt"], "2024-04-03", cohort=cohort, revenue=t.revenue)
+    assert sorted(map(repr, sampled.collect())) == sorted(map(repr, direct.collect()))
+
+
+def test_event_sample_keeps_whole_devices_and_records_its_rate(spark, sf001, tmp_path):
+    from powercohort.plans.sampled import read_event_sample, write_event_sample
+
+    t = Tables(spark, sf001)
+    path = str(tmp_path / "sample")
+    write_event_sample(t.events, path, rate=0.2, seed=5)
+    sample, rate = read_event_sample(spark, path)
+    assert rate == 0.2
+    kept = {r["device_id"] for r in sample.select("device_id").distinct().collect()}
+    per_device = dict(t.events.groupBy("device_id").count().collect())
+    got = dict(sample.groupBy("device_id").count().collect())
+    assert got == {d: per_device[d] for d in kept}
+    n = len(per_device)
+    assert abs(len(kept) - 0.2 * n) <= 4 * (n * 0.2) ** 0.5 + 1
