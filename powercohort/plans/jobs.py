@@ -13,6 +13,8 @@ return the table they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from powercohort.functions.periods import DEFAULT_AS_OF
@@ -38,6 +40,12 @@ def _t(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _out(spark: SparkSession, root: str, name: str) -> str:
+    """The job's output table for one data folder: reruns replace their day, other folders stay apart."""
+    digest = hashlib.sha1(str(root).rstrip("/").encode()).hexdigest()[:12]
+    return table_path(spark, f"{name}-{digest}")
+
+
 # ---- windows and roll-ups -------------------------------------------------
 
 def daily_window(spark, root) -> DataFrame:
@@ -239,9 +247,9 @@ def unit_result_quantiles_approx(spark, root):
 
 # ---- reports --------------------------------------------------------------
 
-def _publish(spark, name: str, units: DataFrame, multiplier: float = 1.0, partition_by=()) -> DataFrame:
+def _publish(spark, root: str, name: str, units: DataFrame, multiplier: float = 1.0, partition_by=()) -> DataFrame:
     """Size the units with the default design, write the report for the default day, return it."""
-    return reports.publish_report(units, table_path(spark, name), AS_OF, power.Design(), multiplier, partition_by)
+    return reports.publish_report(units, _out(spark, root, name), AS_OF, power.Design(), multiplier, partition_by)
 
 
 def _cohort_units(t: Tables, cohort, metrics=("tvt",)) -> DataFrame:
@@ -249,45 +257,45 @@ def _cohort_units(t: Tables, cohort, metrics=("tvt",)) -> DataFrame:
 
 
 def sample_size_report(spark, root):
-    return _publish(spark, "sample_size_report", _cohort_units(_t(spark, root), None))
+    return _publish(spark, root, "sample_size_report", _cohort_units(_t(spark, root), None))
 
 
 def all_metrics_report(spark, root):
-    return _publish(spark, "all_metrics_report", _cohort_units(_t(spark, root), None, REPORT_METRICS),
+    return _publish(spark, root, "all_metrics_report", _cohort_units(_t(spark, root), None, REPORT_METRICS),
                     partition_by=["metric_name"])
 
 
 def attribute_cohort_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(hourly=t.hourly, as_of=AS_OF, attribute=ATTRIBUTE)
-    return _publish(spark, "attribute_cohort_report", _cohort_units(t, cohort))
+    return _publish(spark, root, "attribute_cohort_report", _cohort_units(t, cohort))
 
 
 def metric_threshold_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(hourly=t.hourly, daily=t.daily, as_of=AS_OF, threshold=THRESHOLD)
-    return _publish(spark, "metric_threshold_report", _cohort_units(t, cohort))
+    return _publish(spark, root, "metric_threshold_report", _cohort_units(t, cohort))
 
 
 def funnel_cohort_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(events=t.events, as_of=AS_OF, funnel=reports.FunnelSpec(STEP2, STEP1))
-    return _publish(spark, "funnel_cohort_report", _cohort_units(t, cohort), reports.EVENT_SAMPLE_MULTIPLIER)
+    return _publish(spark, root, "funnel_cohort_report", _cohort_units(t, cohort), reports.EVENT_SAMPLE_MULTIPLIER)
 
 
 def funnel_metric_cohort_report(spark, root):
     t = _t(spark, root)
     cohort = reports.cohort_for(daily=t.daily, events=t.events, as_of=AS_OF, threshold=THRESHOLD,
                                 funnel=reports.FunnelSpec(STEP2, STEP1))
-    return _publish(spark, "funnel_metric_cohort_report", _cohort_units(t, cohort), reports.EVENT_SAMPLE_MULTIPLIER)
+    return _publish(spark, root, "funnel_metric_cohort_report", _cohort_units(t, cohort), reports.EVENT_SAMPLE_MULTIPLIER)
 
 
 def design_grid_report(spark, root):
     t = _t(spark, root)
-    publish_for_as_of(power.scenario_checks(t.scenarios).where("NOT valid"), table_path(spark, "rejected_scenarios"),
+    publish_for_as_of(power.scenario_checks(t.scenarios).where("NOT valid"), _out(spark, root, "rejected_scenarios"),
                       AS_OF)
     grid = reports.design_grid_report(t.daily, t.scenarios, ["tvt"], AS_OF, revenue=t.revenue)
-    return publish_for_as_of(grid, table_path(spark, "design_grid_report"), AS_OF)
+    return publish_for_as_of(grid, _out(spark, root, "design_grid_report"), AS_OF)
 
 
 def report_history_upsert(spark, root):

@@ -5,6 +5,7 @@ import datetime as dt
 from powercohort.plans.history import report_history
 from powercohort.plans.output import publish_for_as_of
 from powercohort.sources.tables import AD_REVENUE_DAILY
+from tests.frames import assert_same_rows
 from tests.builders import D, T, daily
 
 
@@ -34,4 +35,17 @@ def test_history_with_repeated_days_equals_single_runs(spark, tmp_path):
     keys = [(r["as_of"], r["metric_name"], r["level"], r["platform"]) for r in hist.collect()]
     assert len(keys) == len(set(keys))
     once = report_history(spark, dd, rev, str(tmp_path / "h2"), [D(2024, 3, 27), D(2024, 4, 3)])
-    assert sorted(map(repr, hist.collect())) == sorted(map(repr, once.collect()))
+    assert_same_rows([tuple(r) for r in hist.collect()], [tuple(r) for r in once.collect()], rel=1e-9, abs_=1e-9)
+
+
+def test_report_jobs_keep_data_folders_apart(spark, data_root):
+    from powercohort.plans import jobs, reports
+    from powercohort.sources.tables import Tables
+
+    for folder in ("sf0.01", "odd", "sf0.01"):
+        root = str(data_root / folder)
+        t = Tables(spark, root)
+        written = jobs.all_metrics_report(spark, root)
+        direct = reports.all_metrics_report(t.daily, t.revenue, jobs.AS_OF)
+        assert_same_rows([tuple(r) for r in written.collect()], [tuple(r) for r in direct.collect()],
+                         rel=1e-9, abs_=1e-9, label=folder)

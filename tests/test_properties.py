@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from powercohort.operators.units import units
 from powercohort.sources.tables import Tables
 from powercohort.streaming.sessions import _empty, merge_sessions
+from tests.frames import assert_same_rows
 
 
 def test_units_ignore_shuffle_partitioning_and_row_order(spark, sf001):
@@ -14,13 +15,13 @@ def test_units_ignore_shuffle_partitioning_and_row_order(spark, sf001):
     old = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "1")
-        one = sorted(map(repr, units(t.daily, ["tvt", "tvt-capped", "retention"], "2024-04-03").collect()))
+        one = [tuple(r) for r in units(t.daily, ["tvt", "tvt-capped", "retention"], "2024-04-03").collect()]
         spark.conf.set("spark.sql.shuffle.partitions", "13")
         shuffled = t.daily.repartition(7).orderBy("tvt_sec")
-        many = sorted(map(repr, units(shuffled, ["tvt", "tvt-capped", "retention"], "2024-04-03").collect()))
+        many = [tuple(r) for r in units(shuffled, ["tvt", "tvt-capped", "retention"], "2024-04-03").collect()]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
-    assert one == many
+    assert_same_rows(many, one, rel=1e-9, abs_=1e-9)
 
 
 @settings(max_examples=60, deadline=None)
@@ -65,7 +66,7 @@ def test_small_and_large_cohort_paths_agree(spark, sf001):
     metrics = ["tvt", "retention", "ad_impressions"]
     early = units(t.daily, metrics, "2024-04-03", cohort=cohort, revenue=t.revenue)
     late = units(t.daily, metrics, "2024-04-03", cohort=cohort, revenue=t.revenue, max_broadcast_rows=0)
-    assert sorted(map(repr, early.collect())) == sorted(map(repr, late.collect()))
+    assert_same_rows([tuple(r) for r in late.collect()], [tuple(r) for r in early.collect()], rel=1e-9, abs_=1e-9)
     a = cumulative_measure(t.daily, "tvt_sec", cohort)
     b = cumulative_measure(t.daily, "tvt_sec", cohort, max_broadcast_rows=0)
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))

@@ -10,7 +10,7 @@ from powercohort.operators.units import units
 from powercohort.plans import reports
 from powercohort.plans.oracles import reference_sql
 from powercohort.sources.tables import Tables
-from tests.frames import duckdb_result
+from tests.frames import assert_same_rows, duckdb_result
 
 
 def expected_rows(root, design: Design):
@@ -103,7 +103,8 @@ def test_sampled_funnel_report_at_full_rate_equals_the_unsampled_report(spark, s
     cohort = reports.cohort_for(events=t.events, as_of="2024-04-03",
                                 funnel=reports.FunnelSpec("PlayProgressEvent", "PageLoadEvent"))
     direct = reports.sample_size_report(t.daily, ["tvt"], "2024-04-03", cohort=cohort, revenue=t.revenue)
-    assert sorted(map(repr, sampled.collect())) == sorted(map(repr, direct.collect()))
+    assert_same_rows([tuple(r) for r in sampled.collect()], [tuple(r) for r in direct.collect()],
+                     rel=1e-9, abs_=1e-9)
 
 
 def test_event_sample_keeps_whole_devices_and_records_its_rate(spark, sf001, tmp_path):
