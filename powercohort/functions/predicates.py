@@ -16,13 +16,16 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OPERATORS = ("=", "<>", "IN", "IS NULL", "IS NOT NULL", ">", "<", ">=", "<=", "BETWEEN")
-_ALIASES = {"==": "=", "!=": "<>", "IS": "IS NULL", "IS NOT": "IS NOT NULL", "NOT NULL": "IS NOT NULL"}
+OPERATORS = ("=", "<>", "IN", "IS", "IS NOT", "IS NULL", "IS NOT NULL", ">", "<", ">=", "<=", "BETWEEN")
+_ALIASES = {"==": "=", "!=": "<>", "NOT NULL": "IS NOT NULL"}
 
 
 @dataclass(frozen=True)
 class Condition:
-    """``field <op> value``; ``value`` is a list for IN and a pair for BETWEEN."""
+    """``field <op> value``; ``value`` is a list for IN and a pair for BETWEEN.
+
+    ``IS`` and ``IS NOT`` with a value, as in ``IS TRUE``, treat NULL as a value unlike any other.
+    """
 
     field: str
     op: str
@@ -31,7 +34,8 @@ class Condition:
     @property
     def operator(self) -> str:
         op = " ".join(str(self.op).upper().split())
-        return _ALIASES.get(op, op)
+        op = _ALIASES.get(op, op)
+        return f"{op} NULL" if op in ("IS", "IS NOT") and self.value is None else op
 
     def validate(self, columns: Sequence[str] | None = None) -> "Condition":
         op = self.operator
@@ -39,6 +43,8 @@ class Condition:
             raise ValueError(f"unknown operator {self.op!r}; expected one of {OPERATORS}")
         if columns is not None and self.field not in columns:
             raise ValueError(f"unknown field {self.field!r}")
+        if op in ("IS NULL", "IS NOT NULL") and self.value is not None:
+            raise ValueError(f"{op} takes no value")
         if op == "IN" and (isinstance(self.value, (str, bytes)) or not isinstance(self.value, Sequence) or not self.value):
             raise ValueError("IN needs a non-empty list of values")
         if op == "BETWEEN" and (not isinstance(self.value, Sequence) or len(self.value) != 2):
@@ -54,6 +60,9 @@ class Condition:
             return c.isNull()
         if op == "IS NOT NULL":
             return c.isNotNull()
+        if op in ("IS", "IS NOT"):
+            same = c.eqNullSafe(F.lit(v))
+            return same if op == "IS" else ~same
         if op == "IN":
             return c.isin(*[F.lit(x) for x in v])
         if op == "BETWEEN":

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from powercohort.functions.predicates import Condition, as_condition
-from powercohort.operators.joins import MAX_BROADCAST_ROWS, stored_cohort
 from powercohort.operators.rollup import MEASURES, restrict_to_cohort
 from powercohort.operators.windows import hourly_window
 
@@ -48,17 +47,15 @@ def attribute_cohort(hourly: DataFrame, as_of=None, condition: Condition | tuple
     return rows.select("device_id").distinct()
 
 
-def cumulative_measure(daily: DataFrame, measure: str = "tvt_sec", candidates: DataFrame | None = None,
-                       max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def cumulative_measure(daily: DataFrame, measure: str = "tvt_sec", candidates: DataFrame | None = None) -> DataFrame:
     """Per device, type, platform and day over all history: the day's total and its running total.
 
     Output: device_id, platform_type, platform, ds, daily_filter_metric,
     cumul_filter_metric.  No date bound applies.  Daily totals are aggregated
     first (map-side partial aggregation, so a device with very many rows is
     combined before the shuffle); the running sum is then a window per
-    (device, type, platform) ordered by day over one row per day.  Candidates are
-    broadcast into the scan when at most ``max_broadcast_rows``; a larger set
-    restricts the daily totals (bounded per device) instead of the raw rows.
+    (device, type, platform) ordered by day over one row per day.  Candidates
+    restrict the daily totals, of which each device has few, by a join that Spark plans by their size.
     """
     if measure not in measure_columns(daily):
         raise ValueError(f"unknown measure {measure!r}; expected one of {measure_columns(daily)}")
@@ -70,11 +67,7 @@ def cumulative_measure(daily: DataFrame, measure: str = "tvt_sec", candidates: D
     if candidates is None:
         day = totals(daily)
     else:
-        stored, small = stored_cohort(candidates, max_rows=max_broadcast_rows)
-        if small:
-            day = totals(restrict_to_cohort(daily, F.broadcast(stored)))
-        else:
-            day = totals(daily).join(stored, on="device_id", how="left_semi")
+        day = totals(daily).join(candidates.select("device_id"), on="device_id", how="left_semi")
     w = Window.partitionBy("device_id", "platform_type", "platform").orderBy("ds").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -89,7 +82,7 @@ def metric_threshold(op: str, value) -> Condition:
 
 
 def metric_cohort(daily: DataFrame, op: str, value, measure: str = "tvt_sec",
-                  candidates: DataFrame | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                  candidates: DataFrame | None = None) -> DataFrame:
     """Devices whose peak per-platform running total of ``measure`` compares true with ``value``.
 
     The peak is the largest running total over all platforms and days, not the
@@ -97,7 +90,7 @@ def metric_cohort(daily: DataFrame, op: str, value, measure: str = "tvt_sec",
     or a candidate without daily rows, never qualifies, even for ``<``.
     """
     cond = metric_threshold(op, value)
-    peaks = cumulative_measure(daily, measure, candidates, max_broadcast_rows).groupBy("device_id").agg(
+    peaks = cumulative_measure(daily, measure, candidates).groupBy("device_id").agg(
         F.max("cumul_filter_metric").alias("peak")
     )
     return cond.apply(peaks).select("device_id")

@@ -20,16 +20,3 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
     if small.count() <= max_rows:
         return large.join(F.broadcast(small), on=on, how=how)
     return large.join(small, on=on, how=how)
-
-
-def stored_cohort(cohort: DataFrame, key: str = "device_id",
-                  max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Store a cohort once and say whether it is small enough to broadcast.
-
-    The cohort is checkpointed to the shared checkpoint folder, so counting it
-    and joining it read stored rows instead of recomputing the cohort.
-    """
-    from powercohort.session import materialize
-
-    stored = materialize(cohort.select(key))
-    return stored, stored.count() <= max_rows

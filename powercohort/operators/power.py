@@ -34,7 +34,6 @@ cloudpickle.register_pickle_by_value(power_math)
 
 ALTERNATIVES = ("two-sided", "larger", "smaller")
 WEEKLY_SHARE = 0.5  # fixed factor of the duration formula; it does not vary with the treatments
-SOLVER_TASKS = 64
 
 
 @dataclass(frozen=True)
@@ -169,12 +168,10 @@ def _spread(df: DataFrame) -> DataFrame:
 
     Baseline and design tables hold few rows, so Spark would keep them in one
     task; each exact solve costs milliseconds, so spreading them by key keeps
-    the solver's wall time flat as segments and scenarios grow.  At most
-    ``SOLVER_TASKS`` tasks: these tables hold hundreds to thousands of rows, so
-    more would only start empty tasks on a large cluster.
+    the solver's wall time flat as segments and scenarios grow.
     """
     keys = [c for c in ("metric_name", "level", "platform", "scenario_id") if c in df.columns]
-    n = max(1, min(df.sparkSession.sparkContext.defaultParallelism, SOLVER_TASKS))
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 

@@ -100,9 +100,9 @@ def event_gaps(events: DataFrame, key: str = "device_id", ts: str = "ts",
 
 
 def session_gaps(events: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, key: str = "device_id",
-                 ts: str = "ts", chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                 ts: str = "ts", chunk_seconds: int = DEFAULT_CHUNK_SECONDS, ties: str = "event_id") -> DataFrame:
     """Add ``next_ts`` (the device's next event time) and ``session_counter`` (1 when it is more than
-    ``gap`` later, else 0).
+    ``gap`` later, else 0).  Events at the same time follow each other by ``ties``.
 
     The next event inside a chunk comes from ``lead`` per (device, chunk); for a
     chunk's last events it is the first event of the device's next active
@@ -110,7 +110,7 @@ def session_gaps(events: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, ke
     """
     gap_us = F.lit(int(round(gap_seconds * MICROS_PER_SECOND)))
     ev = with_chunks(events, ts, chunk_seconds)
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us")
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us", ties)
     ev = ev.withColumn("_next_us", F.lead("_us").over(in_chunk)).withColumn("_next_ts", F.lead(ts).over(in_chunk))
     chunks = ev.groupBy(key, "_chunk").agg(F.min("_us").alias("_first_us"), F.min(ts).alias("_first_ts"))
     by_device = Window.partitionBy(key).orderBy("_chunk")

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powercohort.functions.periods import Period, ntz
-from powercohort.operators.joins import MAX_BROADCAST_ROWS, stored_cohort
 from powercohort.operators.metrics import Metric, needs_revenue, prepare, resolve
 from powercohort.operators.rollup import device_days as build_device_days
 
@@ -119,24 +118,15 @@ def unit_values(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
 
 
 def units(daily: DataFrame, metrics, as_of=None, cohort: DataFrame | None = None,
-          revenue: DataFrame | None = None, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+          revenue: DataFrame | None = None) -> DataFrame:
     """Units of the requested metrics from raw daily facts (optionally restricted to a cohort).
 
     Every metric is computed per device, so restricting rows to the cohort before
-    the roll-up or restricting units after it gives the same units.  A cohort of
-    at most ``max_broadcast_rows`` devices is broadcast into the early
-    restriction (no shuffle, no work on other devices); a larger one restricts
-    the units, whose rows per device are bounded by its platforms, so no device
-    concentrates its raw rows in one task of a device-keyed join.
+    the roll-up or restricting units after it gives the same units.  The units are
+    restricted, as a device has few of them whatever its raw rows.
     """
     ms = resolve(metrics)
     if needs_revenue(ms) and revenue is None:
         raise ValueError("the ad_impressions metric needs the revenue table")
-    if cohort is None:
-        return unit_values(prepare(build_device_days(daily, as_of), ms, revenue, as_of), ms, as_of)
-    stored, small = stored_cohort(cohort, max_rows=max_broadcast_rows)
-    if small:
-        dd = build_device_days(daily, as_of, F.broadcast(stored))
-        return unit_values(prepare(dd, ms, revenue, as_of), ms, as_of)
     every = unit_values(prepare(build_device_days(daily, as_of), ms, revenue, as_of), ms, as_of)
-    return every.join(stored, on="device_id", how="left_semi")
+    return every if cohort is None else every.join(cohort.select("device_id"), on="device_id", how="left_semi")

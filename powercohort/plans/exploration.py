@@ -56,6 +56,10 @@ def sessions_by_gap(events: DataFrame, as_of=None, gaps_minutes: Sequence[int] =
     )
 
 
+#: Seconds that no pause between two events exceeds: the limit of a funnel without one.
+ANY_TIME = 2**60
+
+
 def funnel_devices_by_limit(events: DataFrame, as_of=None, step1="PageLoadEvent", step2="PlayProgressEvent",
                             gaps_minutes: Sequence[int] = (30, 720), limits_seconds: Sequence[int | None] = (None, 600),
                             condition=None, qualifying=QUALIFYING_EVENTS,
@@ -70,7 +74,7 @@ def funnel_devices_by_limit(events: DataFrame, as_of=None, step1="PageLoadEvent"
     for gap in gaps_minutes:
         per = session_step_times(sessionize(base, gap * 60, chunk_seconds=chunk_seconds), step1, step2, qualifying)
         flags = [
-            F.bool_or(converts(F.col("first1"), F.col("first2"), F.col("last2"), lim)).alias(f"l{j}")
+            F.bool_or(converts(F.col("first1"), F.col("first2"), F.col("last2"), ANY_TIME if lim is None else lim)).alias(f"l{j}")
             for j, lim in enumerate(limits_seconds)
         ]
         dev = per.groupBy("device_id").agg(F.bool_or("qualifying").alias("q"), *flags)

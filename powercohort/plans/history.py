@@ -1,9 +1,8 @@
 """Persistent outputs kept across runs: the unit table and the report history.
 
 Both are partitioned by ``as_of`` (and metric).  A run replaces exactly its own
-partitions with dynamic partition overwrite, so rerunning a day, or resuming a
-list of days after a stop, never duplicates rows and never touches other days.
-Rows of a day that a rerun no longer produces disappear with the old partition.
+day as a whole, so rerunning a day, or resuming a list of days after a stop, never
+duplicates rows, never touches other days, and leaves no row that it didn't produce.
 """
 
 from __future__ import annotations
@@ -13,13 +12,13 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from powercohort.functions.periods import Period
 from powercohort.operators.metrics import REPORT_METRICS
 from powercohort.operators.power import Design
 from powercohort.operators.units import units as build_units
-from powercohort.plans.output import write_for_as_of
+from powercohort.plans.output import publish_for_as_of, read_all_days, write_for_as_of
 from powercohort.plans.reports import REPORT_COLUMNS, report_from_units
 
 UNIT_TABLE_COLUMNS = ("metric_name", "device_id", "platform_type", "platform", "metric_result", "metric_covariate")
@@ -31,21 +30,18 @@ def build_unit_table(spark: SparkSession, daily: DataFrame, revenue: DataFrame,
     """Write all metrics' units for ``as_of`` partitioned by metric; return that day's table."""
     day = Period.of(as_of).as_of
     units = build_units(daily, metrics, day, revenue=revenue).select(*UNIT_TABLE_COLUMNS)
-    write_for_as_of(units, path, day, ["metric_name"])
-    return (
-        spark.read.parquet(path)
-        .where(F.col("as_of") == F.lit(day))
-        .select(*UNIT_TABLE_COLUMNS)
-    )
+    return publish_for_as_of(units, path, day, ["metric_name"])
 
 
 def upsert_report(spark: SparkSession, daily: DataFrame, revenue: DataFrame, path: str, as_of,
-                  design: Design = Design(), metrics=REPORT_METRICS) -> None:
-    """Compute the all-metrics report for one day and replace that day's rows in the history."""
+                  design: Design = Design(), metrics=REPORT_METRICS) -> T.StructType:
+    """Compute the all-metrics report for one day and replace that day's rows in the history; return their schema."""
     day = Period.of(as_of).as_of
     units = build_units(daily, metrics, day, revenue=revenue).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_for_as_of(report_from_units(units, design), path, day)
+        report = report_from_units(units, design)
+        write_for_as_of(report, path, day)
+        return report.schema
     finally:
         units.unpersist()
 
@@ -53,7 +49,8 @@ def upsert_report(spark: SparkSession, daily: DataFrame, revenue: DataFrame, pat
 def report_history(spark: SparkSession, daily: DataFrame, revenue: DataFrame, path: str,
                    days: Sequence = DEFAULT_HISTORY_DAYS, design: Design = Design()) -> DataFrame:
     """Upsert the report of each day in order (repeats allowed); return the whole history."""
+    if not days:
+        raise ValueError("a history needs at least one day")
     for day in days:
-        upsert_report(spark, daily, revenue, path, day, design)
-    hist = spark.read.parquet(path)
-    return hist.select(F.col("as_of").cast("date").alias("as_of"), *REPORT_COLUMNS)
+        schema = upsert_report(spark, daily, revenue, path, day, design)
+    return read_all_days(spark, path, schema).select("as_of", *REPORT_COLUMNS)

@@ -16,15 +16,16 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from powercohort.functions.periods import DEFAULT_AS_OF
 from powercohort.functions.predicates import Condition
-from powercohort.operators import cohorts, cuped, funnels, power, rollup, sketches, windows
+from powercohort.operators import cohorts, cuped, funnels, power, rollup, sessions, sketches, windows
 from powercohort.operators.metrics import REPORT_METRICS
 from powercohort.operators.units import units as build_units
 from powercohort.plans import exploration, history, reports, sampled
 from powercohort.plans.output import publish_for_as_of
-from powercohort.session import scratch_path, table_path
+from powercohort.session import table_path
 from powercohort.sources.loads import load_table
 from powercohort.sources.tables import Tables
 
@@ -185,7 +186,7 @@ def unit_table(spark, root) -> DataFrame:
 def unit_table_build(spark, root) -> DataFrame:
     """Write the unit table for the default day under the checkpoint folder and read it back."""
     t = _t(spark, root)
-    path = scratch_path(spark, "unit_table")
+    path = _out(spark, root, "unit_table")
     return history.build_unit_table(spark, t.daily, t.revenue, path, AS_OF)
 
 
@@ -300,7 +301,7 @@ def design_grid_report(spark, root):
 
 def report_history_upsert(spark, root):
     t = _t(spark, root)
-    path = scratch_path(spark, "report_history")
+    path = _out(spark, root, "report_history")
     return history.report_history(spark, t.daily, t.revenue, path, history.DEFAULT_HISTORY_DAYS)
 
 
@@ -329,6 +330,13 @@ def event_sessions(spark, root):
     return funnels.session_events(_t(spark, root).events, AS_OF).select("event_id", "device_id", "ts", "session_num")
 
 
+def session_gaps(spark, root):
+    """Each event with the time of the device's next one, and whether the session ends in between."""
+    gaps = sessions.session_gaps(funnels.funnel_events(_t(spark, root).events, AS_OF))
+    return gaps.select("event_id", "device_id", "ts", F.col("next_ts").alias("next_time"),
+                       F.col("session_counter").cast("long").alias("session_counter"))
+
+
 def funnel_event_states(spark, root):
     sessions = funnels.session_events(_t(spark, root).events, AS_OF, keep_internal=True)
     return funnels.funnel_event_states(sessions, STEP1, STEP2).drop("event_name")
@@ -378,14 +386,14 @@ def funnel_conversion_daily(spark, root):
 # ---- samples --------------------------------------------------------------
 
 def event_sample_thousandth(spark, root):
-    path = scratch_path(spark, "event_sample")
+    path = _out(spark, root, "event_sample")
     sampled.write_event_sample(_t(spark, root).events, path)
     return sampled.read_event_sample(spark, path)[0].select("event_id", "device_id", "ts", "event_name")
 
 
 def sampled_funnel_report(spark, root):
     t = _t(spark, root)
-    path = scratch_path(spark, "event_sample")
+    path = _out(spark, root, "event_sample")
     sampled.write_event_sample(t.events, path)
     return sampled.sampled_funnel_report(spark, path, t.daily, STEP1, STEP2, AS_OF, revenue=t.revenue)
 
@@ -394,7 +402,7 @@ def sampled_funnel_report(spark, root):
 
 def _load(spark, root, name, columns) -> DataFrame:
     raw = _t(spark, root).get(name)
-    base = scratch_path(spark, f"{name}_load")
+    base = _out(spark, root, f"{name}_load")
     return load_table(spark, raw, name, f"{base}/table", f"{base}/quarantine").select(*columns)
 
 

@@ -89,6 +89,8 @@ def cohort_for(hourly=None, daily=None, events=None, as_of=None, attribute=None,
     cond = as_condition(attribute)
     if funnel is not None:
         funnel.validate()
+        if cond is not None and funnel.condition is not None:
+            raise ValueError("give an attribute or the funnel's own condition, not both")
         cohort = funnel_cohort(events, funnel.step1, funnel.step2, as_of, funnel.gap_seconds, funnel.limit_seconds,
                                cond if cond is not None else funnel.condition)
         if threshold is not None:

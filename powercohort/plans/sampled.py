@@ -12,15 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powercohort.operators.sampling import DEFAULT_RATE, sample_devices
-from powercohort.plans.output import write_partitions
 from powercohort.plans.reports import FunnelSpec, cohort_for, sample_size_report
 from powercohort.sources.tables import APP_EVENTS
 
 
 def write_event_sample(events: DataFrame, path: str, rate: float = DEFAULT_RATE, seed: int = 42) -> None:
-    """Write the sample partitioned by load date (``<path>/data``) and its rate and seed (``<path>/meta``)."""
+    """Replace the stored sample (``<path>/data``) and its rate and seed (``<path>/meta``)."""
     sample = sample_devices(events, rate, seed)
-    write_partitions(sample, f"{path}/data", ["date"])
+    sample.write.mode("overwrite").parquet(f"{path}/data")
     spark = events.sparkSession
     meta = spark.range(1).select(F.lit(float(rate)).alias("rate"), F.lit(int(seed)).alias("seed"))
     meta.write.mode("overwrite").parquet(f"{path}/meta")
@@ -28,12 +27,8 @@ def write_event_sample(events: DataFrame, path: str, rate: float = DEFAULT_RATE,
 
 def read_event_sample(spark: SparkSession, path: str) -> tuple[DataFrame, float]:
     """The sampled events (source column order) and the sample rate."""
-    rate = spark.read.parquet(f"{path}/meta").first()["rate"]
-    data = spark.read.parquet(f"{path}/data")
-    declared = [f.name for f in APP_EVENTS.fields]
-    extra = [c for c in data.columns if c not in declared]
-    cols = [F.col(c).cast(APP_EVENTS[c].dataType).alias(c) for c in declared if c in data.columns]
-    return data.select(*cols, *extra), float(rate)
+    rate = spark.read.schema("rate double, seed int").parquet(f"{path}/meta").first()["rate"]
+    return spark.read.schema(APP_EVENTS).parquet(f"{path}/data"), rate
 
 
 def sampled_funnel_report(spark: SparkSession, sample_path: str, daily: DataFrame, step1, step2, as_of=None,

@@ -14,15 +14,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from powercohort.operators.rollup import DEVICE_DAY_KEYS, MEASURES
-from powercohort.plans.output import write_partitions
+from powercohort.plans.output import write_partitions, write_run
 from powercohort.sources.loads import split_quarantine, typed
+from powercohort.sources.tables import DEVICE_DAILY
 
 
-def merge_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: str, staging: str, table: str) -> None:
-    """Stage one batch of daily rows and refresh the roll-up for the days it touches."""
-    rows, _ = split_quarantine(typed(batch, "device_daily"), ("device_id", "ds"))
+def merge_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: str, staging: str, table: str,
+                      quarantine: str) -> None:
+    """Stage one batch of daily rows and refresh the roll-up for the days it touches.
+
+    Rows without a device or day belong to no key; they are kept at ``quarantine``, by batch.
+    """
+    rows, keyless = split_quarantine(typed(batch, "device_daily"), ("device_id", "ds"))
+    write_run(keyless, quarantine, "batch_id", batch_id)
     staged = rows.select(*DEVICE_DAY_KEYS, *MEASURES).withColumn("batch_id", F.lit(str(batch_id)))
     write_partitions(staged, staging, ["ds", "batch_id"])
     # The touched days are a short list of dates (bounded by the calendar), used as a
@@ -31,7 +38,7 @@ def merge_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: str, stag
     if not days:
         return
     fresh = (
-        spark.read.parquet(staging)
+        spark.read.schema(staged.schema).parquet(staging)
         .where(F.col("ds").isin(days))
         .groupBy(*DEVICE_DAY_KEYS)
         .agg(*[F.sum(m).alias(m) for m in MEASURES])
@@ -40,8 +47,7 @@ def merge_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: str, stag
 
 
 def read_device_days(spark: SparkSession, table: str) -> DataFrame:
-    df = spark.read.parquet(table)
-    return df.select(
-        "device_id", "device_first_seen_ts", "device_first_view_ts", F.col("ds").cast("date").alias("ds"),
-        "platform_type", "platform", *MEASURES,
+    columns = [*DEVICE_DAY_KEYS, *MEASURES]
+    return spark.read.schema(StructType([DEVICE_DAILY[c] for c in columns])).parquet(table).select(
+        "device_id", "device_first_seen_ts", "device_first_view_ts", "ds", "platform_type", "platform", *MEASURES
     )

@@ -18,8 +18,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from powercohort.plans.output import write_partitions
+from powercohort.plans.output import write_partitions, write_run
 from powercohort.sources.tables import SCHEMAS, SchemaMismatch
 
 
@@ -88,15 +89,15 @@ def load_table(spark: SparkSession, raw: DataFrame, name: str, table_path: str,
     else:
         out = good.withColumn(spec.partition_col, part)
     write_partitions(out, table_path, [spec.partition_col])
-    write_partitions(bad.withColumn("load_batch", F.lit(batch)), quarantine_path, ["load_batch"])
-    return read_loaded(spark, table_path, name)
+    write_run(bad, quarantine_path, "load_batch", batch)
+    return read_loaded(spark, table_path, name, out.schema)
 
 
-def read_loaded(spark: SparkSession, table_path: str, name: str) -> DataFrame:
-    """Read a landed table back with its declared column order and types."""
+def read_loaded(spark: SparkSession, table_path: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read a landed table back with its declared column order and types; ``schema`` may name further columns."""
     spec = LOADS[name]
-    df = spark.read.parquet(table_path)
     declared = SCHEMAS[name]
+    df = spark.read.schema(schema or declared).parquet(table_path)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]
     extra = [c for c in df.columns if c not in {f.name for f in declared.fields} and c != spec.partition_col]
     return df.select(*cols, *extra)

@@ -4,14 +4,10 @@ Files are read incrementally as a file stream.  Rows missing ``event_id``,
 ``device_id`` or ``ts`` go to a quarantine table; the others are de-duplicated
 on ``event_id`` and appended to a table partitioned by load ``date``.
 
-* Exactly once: both outputs are file sinks, whose commit log under the
-  checkpoint records which files each micro-batch wrote; a restarted query
-  resumes from the checkpoint, and readers only see committed files.
-* Bounded state: redelivered copies are identical rows, so they share their
-  load ``date``.  De-duplication keys on (``event_id``, load time) under a
-  watermark on the load time, so its state only spans the last few load days
-  instead of every event id ever seen.  Files arrive in load-date order; the
-  watermark delay (default three days) bounds how far out of order they may be.
+* Exactly once: each micro-batch writes partitions of its own (load date and batch number), so a batch that is
+  repeated after a stop replaces what it wrote before.
+* No event is lost, however late: redelivered copies are identical and share their load ``date``, so a batch is compared
+  with the stored events of its own load dates only, and no state is kept between batches.
 """
 
 from __future__ import annotations
@@ -21,10 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
+from powercohort.plans.output import write_partitions, write_run
 from powercohort.sources.tables import APP_EVENTS
 
 REQUIRED = ("event_id", "device_id", "ts")
+TABLE = StructType([*APP_EVENTS.fields, StructField("batch", LongType())])
 
 
 @dataclass(frozen=True)
@@ -52,53 +51,40 @@ def event_file_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def deduplicated(events: DataFrame, watermark: str = "3 days") -> DataFrame:
-    """Valid events with redelivered copies removed (state bounded by the load-time watermark)."""
-    return (
-        events.where(_valid())
-        .withColumn("_load_time", F.col("date").cast("timestamp"))
-        .withWatermark("_load_time", watermark)
-        .dropDuplicates(["event_id", "_load_time"])
-        .drop("_load_time")
-    )
-
-
-def start_ingest(spark: SparkSession, paths: IngestPaths, watermark: str = "3 days",
-                 available_now: bool = True, max_files_per_trigger: int | None = None,
-                 processing_time: str = "1 minute") -> list[StreamingQuery]:
-    """Start the table and quarantine queries; with ``available_now`` they stop when caught up."""
-    src = event_file_stream(spark, paths.source, max_files_per_trigger)
-
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-
-    table = trig(
-        deduplicated(src, watermark)
-        .writeStream.format("parquet")
-        .option("path", paths.table)
-        .option("checkpointLocation", f"{paths.checkpoint}/table")
-        .partitionBy("date")
-        .outputMode("append")
-    ).start()
-    quarantine = trig(
-        src.where(~_valid())
-        .writeStream.format("parquet")
-        .option("path", paths.quarantine)
-        .option("checkpointLocation", f"{paths.checkpoint}/quarantine")
-        .outputMode("append")
-    ).start()
-    return [table, quarantine]
-
-
-def ingest_available(spark: SparkSession, paths: IngestPaths, watermark: str = "3 days",
-                     max_files_per_trigger: int | None = None) -> None:
+def ingest_batch(events: DataFrame, batch: int, paths: IngestPaths) -> None:
+    """Append the batch's new events to the table, and its incomplete rows to the quarantine."""
+    spark = events.sparkSession
+    events = events.persist()
+    try:
+        good = events.where(_valid()).dropDuplicates(["event_id"])
+        days = [r["date"] for r in good.select("date").distinct().collect()]  # a short list: the calendar bounds it
+        write_run(events.where(~_valid()), paths.quarantine, "batch", batch)
+        if not days:
+            return
+        if batch:
+            known = spark.read.schema(TABLE).parquet(paths.table).where(
+                (F.col("date").isin([d for d in days if d]) | F.col("date").isNull()) & (F.col("batch") != batch)
+            )
+            good = good.join(known.select("event_id"), "event_id", "left_anti")
+        write_partitions(good.withColumn("batch", F.lit(batch).cast("long")), paths.table, ["date", "batch"])
+    finally:
+        events.unpersist()
+
+
+def start_ingest(spark: SparkSession, paths: IngestPaths, available_now: bool = True,
+                 max_files_per_trigger: int | None = None, processing_time: str = "1 minute") -> StreamingQuery:
+    """Start ingesting; with ``available_now`` the query stops when caught up."""
+    writer = event_file_stream(spark, paths.source, max_files_per_trigger).writeStream.foreachBatch(
+        lambda events, batch: ingest_batch(events, batch, paths)
+    ).option("checkpointLocation", paths.checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
+
+
+def ingest_available(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = None) -> None:
     """Process every file that has arrived so far, then stop (resumable from the checkpoint)."""
-    for q in start_ingest(spark, paths, watermark, available_now=True, max_files_per_trigger=max_files_per_trigger):
-        q.awaitTermination()
+    start_ingest(spark, paths, True, max_files_per_trigger).awaitTermination()
 
 
 def read_events_table(spark: SparkSession, table: str) -> DataFrame:
-    """The ingested events (only committed files), in source column order."""
-    df = spark.read.parquet(table)
-    cols = [f.name for f in APP_EVENTS.fields]
-    return df.select(*[F.col(c).cast(APP_EVENTS[c].dataType).alias(c) for c in cols])
+    """The ingested events, in source column order."""
+    return spark.read.schema(TABLE).parquet(table).select(*APP_EVENTS.names)

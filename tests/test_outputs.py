@@ -49,3 +49,40 @@ def test_report_jobs_keep_data_folders_apart(spark, data_root):
         direct = reports.all_metrics_report(t.daily, t.revenue, jobs.AS_OF)
         assert_same_rows([tuple(r) for r in written.collect()], [tuple(r) for r in direct.collect()],
                          rel=1e-9, abs_=1e-9, label=folder)
+
+
+def test_a_rerun_drops_what_it_no_longer_produces(spark, tmp_path):
+    df = spark.createDataFrame([("tvt", 1.0), ("retention", 2.0)], "metric string, v double")
+    path, day = str(tmp_path / "out"), dt.date(2024, 4, 3)
+    publish_for_as_of(df, path, day, ["metric"])
+    assert publish_for_as_of(df.where("metric = 'tvt'"), path, day, ["metric"]).count() == 1
+    assert publish_for_as_of(df.where("false"), path, day, ["metric"]).count() == 0
+    assert publish_for_as_of(df.where("false"), str(tmp_path / "new"), day).count() == 0
+
+
+def test_files_per_partition_do_not_grow_with_tasks(spark, tmp_path):
+    from powercohort.plans.output import write_partitions
+
+    rows = spark.range(0, 1000, 1, 50).selectExpr("id", "id % 3 AS day")
+    write_partitions(rows, str(tmp_path / "t"), ["day"])
+    assert len(list((tmp_path / "t").glob("day=*/*.parquet"))) == 3
+
+
+def test_an_empty_event_sample_reads_back(spark, tmp_path):
+    from powercohort.plans.sampled import read_event_sample, write_event_sample
+    from tests.builders import events
+
+    write_event_sample(events(spark, []), str(tmp_path / "s"))
+    sample, rate = read_event_sample(spark, str(tmp_path / "s"))
+    assert sample.count() == 0 and rate == 0.001
+
+
+def test_rows_without_a_key_are_kept_aside_by_the_merge(spark, tmp_path):
+    from powercohort.plans.upserts import merge_daily_batch, read_device_days
+
+    rows = [dict(device_id=1, ds=D(2024, 3, 1), tvt_sec=5), dict(device_id=None, ds=D(2024, 3, 1), tvt_sec=7)]
+    staging, table, keyless = (str(tmp_path / x) for x in ("staging", "table", "keyless"))
+    for _ in range(2):
+        merge_daily_batch(spark, daily(spark, rows), "b", staging, table, keyless)
+    assert [r["tvt_sec"] for r in read_device_days(spark, table).collect()] == [5]
+    assert [r["tvt_sec"] for r in spark.read.parquet(keyless).collect()] == [7]

@@ -111,3 +111,20 @@ def test_usage_thresholds_accept_only_integer_measures(spark):
     assert "platform" not in measure_columns(d) and "ds" not in measure_columns(d)
     with pytest.raises(ValueError):
         cumulative_measure(d, "platform")
+
+
+def test_is_with_a_value_tells_null_from_false(spark):
+    df = spark.createDataFrame([(1, True), (2, False), (3, None)], "k int, b boolean")
+    kept = lambda *cond: {r["k"] for r in Condition(*cond).apply(df).collect()}
+    assert kept("b", "IS", True) == {1} and kept("b", "IS NOT", True) == {2, 3}
+    assert kept("b", "IS") == {3} and kept("b", "IS NOT") == {1, 2}
+    with pytest.raises(ValueError):
+        Condition("b", "IS NULL", True).validate()
+
+
+def test_two_conditions_for_one_funnel_are_rejected(spark):
+    from powercohort.plans.reports import FunnelSpec, cohort_for
+
+    with pytest.raises(ValueError):
+        cohort_for(events=events(spark, []), as_of=AS_OF, attribute=("platform", "=", "ROKU"),
+                   funnel=FunnelSpec("PlayProgressEvent", "PageLoadEvent", condition=("query", "=", "x")))

@@ -4,6 +4,8 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from powercohort.operators.units import units
 from powercohort.sources.tables import Tables
 from powercohort.streaming.sessions import _empty, merge_sessions
@@ -58,17 +60,15 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001):
         assert results["UTC"][n] == results["America/Los_Angeles"][n], n
 
 
-def test_small_and_large_cohort_paths_agree(spark, sf001):
-    from powercohort.operators.cohorts import attribute_cohort, cumulative_measure, metric_cohort
+def test_a_cohort_restricts_units_and_usage_to_its_devices(spark, sf001):
+    from powercohort.operators.cohorts import attribute_cohort, cumulative_measure
 
     t = Tables(spark, sf001)
     cohort = attribute_cohort(t.hourly, "2024-04-03", ("country", "=", "US"))
+    devices = {r[0] for r in cohort.collect()}
     metrics = ["tvt", "retention", "ad_impressions"]
-    early = units(t.daily, metrics, "2024-04-03", cohort=cohort, revenue=t.revenue)
-    late = units(t.daily, metrics, "2024-04-03", cohort=cohort, revenue=t.revenue, max_broadcast_rows=0)
-    assert_same_rows([tuple(r) for r in late.collect()], [tuple(r) for r in early.collect()], rel=1e-9, abs_=1e-9)
-    a = cumulative_measure(t.daily, "tvt_sec", cohort)
-    b = cumulative_measure(t.daily, "tvt_sec", cohort, max_broadcast_rows=0)
-    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
-    assert sorted(map(repr, metric_cohort(t.daily, ">=", 3600, candidates=cohort).collect())) == \
-        sorted(map(repr, metric_cohort(t.daily, ">=", 3600, candidates=cohort, max_broadcast_rows=0).collect()))
+    some = units(t.daily, metrics, "2024-04-03", cohort=cohort, revenue=t.revenue)
+    every = units(t.daily, metrics, "2024-04-03", revenue=t.revenue).where(F.col("device_id").isin(devices))
+    assert_same_rows([tuple(r) for r in some.collect()], [tuple(r) for r in every.collect()], rel=1e-9, abs_=1e-9)
+    some, every = cumulative_measure(t.daily, "tvt_sec", cohort), cumulative_measure(t.daily, "tvt_sec")
+    assert sorted(map(repr, some.collect())) == sorted(map(repr, every.where(F.col("device_id").isin(devices)).collect()))
