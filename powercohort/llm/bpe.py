@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powercohort.llm.lexicon import Lexicon, compile_lexicon
-from powercohort.llm.tables import frequent_words
+from powercohort.llm.tables import frequent_words, memory_returned
 
 #: Pieces of a chunk without white space, as the vocabulary file's own split pattern has them.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
@@ -37,7 +37,7 @@ SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 LEXICON_WORDS = 50_000
 #: Chunks, and words, that a task remembers at most before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Words up to so many bytes are merged by plain scans.
 SHORT = 100
 
@@ -185,12 +185,27 @@ def encode(text: Column, tokens: Tokenizer) -> Column:
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = tokens.encoder
-        for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+        with memory_returned(encoder, encoder.words):
+            for texts in batches:
+                yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
 
     return encoded(text)
 
 
+def round_trip(text: Column, tokens: Tokenizer) -> Column:
+    """``ids`` of a text as :func:`encode` gives them, and ``decoded``, the text that they stand for."""
+
+    @F.pandas_udf("struct<ids:binary,decoded:string>")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = tokens.encoder
+        with memory_returned(encoder, encoder.words):
+            for texts in batches:
+                ids = [encoder.encode(t) for t in texts]
+                yield pd.DataFrame({"ids": ids, "decoded": [tokens.vocabulary.decode(x) for x in ids]}, dtype=object)
+
+    return both(text)
+
+
 def decode(packed: Column, tokens: Tokenizer) -> Column:
     """The text that packed token ids stand for; null gives the empty text."""
 

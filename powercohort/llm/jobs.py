@@ -39,10 +39,10 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = read(spark, folder, "documents")
     tokens = bpe.tokenizer(docs, vocabulary_file())
-    packed = docs.select("doc_id", bpe.encode(F.col("text"), tokens).alias("ids"))
-    return packed.select(
+    made = docs.select("doc_id", bpe.round_trip(F.col("text"), tokens).alias("made")).select("doc_id", "made.*")
+    return made.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), tokens).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

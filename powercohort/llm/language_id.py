@@ -19,14 +19,15 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from powercohort.llm.tables import training_sample
+from powercohort.llm.tables import memory_returned, training_sample
 
 UNKNOWN = "und"
 SAMPLE = 20_000
 WORDS = 50_000
 GRAMS = 50_000
 LONGEST = 5
-REMEMBERED = 400_000
+#: Chunks that a task remembers at most before it starts anew.
+REMEMBERED = 150_000
 LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -51,7 +52,8 @@ def _counts(words: DataFrame, unit: Column, limit: int, languages: list[str]) ->
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``sample`` labelled documents outside the held-out part."""
-    picked = training_sample(docs.where("lang IS NOT NULL AND text IS NOT NULL"), sample).select("lang", "text")
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    picked = labelled.join(F.broadcast(training_sample(labelled, sample)), "doc_id", "left_semi")  # at most `sample` ids
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
     words = picked.select("lang", word).where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
     languages = [r.lang for r in words.select("lang").distinct().orderBy("lang").collect()]
@@ -73,41 +75,44 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     )
 
 
-class ChunkScores(dict):
-    """Remembers where in ``table`` the summed scores of a chunk between white space stand."""
+class ChunkRows(dict):
+    """Remembers which row of the model's scores stands for a chunk between white space."""
 
     def __init__(self, model: LanguageModel) -> None:
         self.model = model
-        self.table = np.zeros((REMEMBERED, len(model.languages)), np.float32)
+        self.scores = np.vstack([model.scores, np.zeros((1, len(model.languages)), np.float32)])
+        self.nothing = len(model.scores)
 
     def __missing__(self, chunk: str) -> int:
-        place = self[chunk] = len(self)
-        total = self.table[place]
-        total[:] = 0
-        for word in LETTERS.findall(chunk.lower()):
-            total += self.word(word)
-        return place
-
-    def word(self, word: str) -> np.ndarray:
-        """Scores of one word: its own if known, or the mean over its longest n-grams of which any is known."""
-        scores = self.model.scores
+        """The row of the chunk's longest word."""
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = LETTERS.findall(chunk.lower())
+        row = self[chunk] = self.row(max(found, key=len)) if found else self.nothing
+        return row
+
+    def row(self, word: str) -> int:
+        """The word's own row if it is known, else that of its longest known n-gram, the last of several."""
         if (row := self.model.words.get(word)) is not None:
-            return scores[row]
-        padded = f"^{word}$"
+            return row
+        padded, grams = f"^{word}$", self.model.grams.get
         for n in range(min(LONGEST, len(padded)), 0, -1):
-            grams = (self.model.grams.get(padded[i : i + n]) for i in range(len(padded) - n + 1))
-            if rows := [g for g in grams if g is not None]:
-                return scores[rows].mean(0)
-        return np.zeros(scores.shape[1], np.float32)
+            for i in range(len(padded) - n, -1, -1):
+                if (row := grams(padded[i : i + n])) is not None:
+                    return row
+        return self.nothing
 
     def total(self, text: str) -> np.ndarray:
-        """Sums over a whole text, in pieces so that the memory stays bounded."""
-        chunks, total = text.split(), np.zeros(self.table.shape[1])
-        for at in range(0, len(chunks), REMEMBERED // 4):
-            if len(self) > REMEMBERED // 4 * 3:
-                self.clear()
-            total += self.table[list(map(self.__getitem__, chunks[at : at + REMEMBERED // 4]))].sum(0, dtype=float)
-        return total
+        """Summed scores of a whole text."""
+        return self.scores[np.fromiter(map(self.__getitem__, text.split()), np.int64)].sum(0, dtype=float)
+
+    def answer(self, text: str | None) -> tuple[str, float]:
+        """The likeliest language of a text, and its posterior probability."""
+        if not text or not self.model.languages or not LETTERS.search(text):
+            return UNKNOWN, 0.0
+        total = self.total(text)
+        odds = np.exp(total - total.max())
+        return self.model.languages[int(odds.argmax())], float(odds.max() / odds.sum())
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -116,17 +121,10 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("struct<lang_pred:string,score:double>")
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        chunks = ChunkScores(shared.value)
-        for texts in batches:
-            found = []
-            for text in texts:
-                if not text or not chunks.model.languages or not LETTERS.search(text):
-                    found.append((UNKNOWN, 0.0))
-                    continue
-                total = chunks.total(text)
-                odds = np.exp(total - total.max())
-                found.append((chunks.model.languages[int(odds.argmax())], float(odds.max() / odds.sum())))
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+        chunks = ChunkRows(shared.value)
+        with memory_returned(chunks):
+            for texts in batches:
+                yield pd.DataFrame([chunks.answer(t) for t in texts], columns=["lang_pred", "score"])
 
     found = docs.withColumn("__found", languages("text"))
     return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score")}).drop("__found")

@@ -20,14 +20,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from powercohort.llm.tables import frequent_words
+from powercohort.llm.tables import frequent_words, memory_returned
 
 FREQUENT = 767
 CLASSES = 256
 #: The vocabulary's size; place 0 is the beginning of a text.
 SIZE = 1 + FREQUENT + CLASSES
 PRIOR = 20.0
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 WORDS = regex.compile(r"\p{L}+")
 
 
@@ -74,8 +74,9 @@ def fit(docs: DataFrame, is_target: Column) -> LossTables:
         counts = np.zeros((2, SIZE * SIZE), np.int64)
         for batch in batches:
             for chosen, texts in batch.groupby("chosen").text:
-                pairs = np.concatenate([np.zeros(0, np.int64), *map(vocabulary.pairs, texts)])
-                counts[int(chosen)] += np.bincount(pairs, minlength=SIZE * SIZE)
+                for part in np.array_split(texts.to_numpy(), len(texts) // 500 + 1):
+                    pairs = np.concatenate([np.zeros(0, np.int64), *map(vocabulary.pairs, part)])
+                    counts[int(chosen)] += np.bincount(pairs, minlength=SIZE * SIZE)
         seen = np.nonzero(counts.any(0))[0]
         yield pd.DataFrame({"pair": seen, "target": counts[1, seen], "total": counts[:, seen].sum(0)})
 
@@ -95,13 +96,12 @@ def score(docs: DataFrame, models: LossTables) -> DataFrame:
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         models = shared.value
         vocabulary = Vocabulary(models.words)
-        for texts in batches:
-            pairs = [vocabulary.pairs(t) for t in texts]
-            mean = lambda table: [float(table[p].mean(dtype=float)) if len(p) else None for p in pairs]
-            yield pd.DataFrame({
-                "n": [len(p) for p in pairs],
-                "target": pd.Series(mean(models.target), dtype=float), "background": pd.Series(mean(models.background), dtype=float),
-            })
+        mean = lambda table, pairs: float(table[pairs].mean(dtype=float)) if len(pairs) else np.nan
+        with memory_returned(vocabulary):
+            for texts in batches:
+                all_pairs = map(vocabulary.pairs, texts)
+                rows = [(len(p), mean(models.target, p), mean(models.background, p)) for p in all_pairs]
+                yield pd.DataFrame(rows, columns=["n", "target", "background"])
 
     found = docs.withColumn("__found", scored("text"))
     target, background = (F.nanvl(f"__found.{x}", F.lit(None).cast("double")) for x in ("target", "background"))

@@ -10,6 +10,7 @@ Labels come from a bounded sample; without labelled rows of both kinds every sco
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 from operator import eq
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from powercohort.llm.tables import training_sample
+from powercohort.llm.tables import memory_returned, training_sample
 
 FEATURES = [
     "log_bytes", "word_bytes", "upper", "digit", "space", "newline", "sentence_marks", "other_marks", "non_ascii",
@@ -159,7 +160,8 @@ def fit_model(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> AdditiveModel:
     """Learn ``labels.quality`` from the texts of at most ``sample`` labelled documents outside the held-out part."""
-    picked = training_sample(labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality")), sample)
+    labelled = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    picked = labelled.join(F.broadcast(training_sample(labelled, sample)), "doc_id")
 
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
@@ -174,8 +176,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> AdditiveMod
 
 def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     """``docs`` with ``score``, the probability of good quality, between 0 and 1."""
+
     @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.stack([features_of(t) for t in texts])) if len(texts) else [], dtype=float)
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with memory_returned():
+            for texts in batches:
+                yield pd.Series(model.score(np.array([features_of(t) for t in texts]).reshape(-1, len(FEATURES))), dtype=float)
 
     return docs.withColumn("score", scored("text"))

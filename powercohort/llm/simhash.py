@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powercohort.llm.components import connected_components
-from powercohort.llm.tables import stored
+from powercohort.llm.tables import memory_returned, stored
 
 SEED = 42
 BLOCKS = 8
@@ -45,8 +45,10 @@ def fingerprints(text: Column, shingle: int = 3) -> Column:
     """SimHash fingerprint of a text column as a long."""
 
     @F.pandas_udf("long")
-    def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint_of(t, shingle) for t in texts], dtype="int64")
+    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        with memory_returned():
+            for texts in batches:
+                yield pd.Series([fingerprint_of(t, shingle) for t in texts], dtype="int64")
 
     return prints(text)
 
@@ -70,7 +72,9 @@ def close_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         F.struct(F.lit(i).alias("choice"), F.col("print").bitwiseAND(F.lit(m)).alias("kept"))
         for i, m in enumerate(_block_masks(max_bits))
     ]))
-    groups = prints.select("print", keys.alias("key")).groupBy("key").agg(F.collect_set("print").alias("members"))
+    # Each print becomes many rows, so the prints are first dealt out over all partitions.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = prints.repartition(tasks).select("print", keys.alias("key")).groupBy("key").agg(F.collect_set("print").alias("members"))
 
     @F.pandas_udf("array<struct<a:long,b:long>>")
     def verified(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +27,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def memory_returned(*remembered: dict) -> Iterator[None]:
+    """For the body of a task: empty what it has remembered and hand freed memory back to the system.
+
+    Spark reuses Python workers, which otherwise keep the memory of their largest task while others run.
+    """
+    try:
+        yield
+    finally:
+        for x in remembered:
+            x.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):  # GNU systems only
+            libc.malloc_trim(0)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that no model may learn from (a null id is never held out)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == HELD_OUT_REMAINDER, F.lit(False))
 
 
-def training_sample(docs: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows outside the held-out part, picked by a hash of ``doc_id``, the same on every run."""
-    picked = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    return picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def training_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` values of ``doc_id`` outside the held-out part, picked by hash, the same on every run."""
+    ids = rows.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id").distinct()
+    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:

@@ -86,7 +86,7 @@ def _fit(ids: list[np.ndarray], grades: np.ndarray, n_features: int) -> tuple[np
 def fit(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> SeverityModel:
     """Learn ``grades.severity`` (0 for harmless, then rising whole numbers) from the texts of at most ``sample`` documents."""
     graded = grades.where("severity IS NOT NULL").groupBy("doc_id").agg(F.max("severity").cast("int").alias("severity"))
-    picked = training_sample(graded, sample)
+    picked = graded.join(F.broadcast(training_sample(graded, sample)), "doc_id")
 
     @F.pandas_udf("array<string>")
     def found(texts: pd.Series) -> pd.Series:
