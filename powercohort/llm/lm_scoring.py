@@ -82,9 +82,9 @@ def fit(docs: DataFrame, is_target: Column) -> LossTables:
 
     chosen = docs.select("text", F.coalesce(is_target, F.lit(False)).alias("chosen"))
     parts = chosen.mapInPandas(counted, "pair long, target long, total long")
-    sums = parts.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("total").alias("total")).toPandas()
-    tables = np.zeros((2, SIZE * SIZE))
-    tables[:, sums.pair.to_numpy(int)] = sums[["target", "total"]].to_numpy(float).T
+    sums = parts.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("total").alias("total")).toArrow()
+    tables = np.zeros((2, SIZE * SIZE))  # as many pairs reach the driver at most
+    tables[:, sums["pair"].to_numpy()] = sums["target"].to_numpy(), sums["total"].to_numpy()
     return LossTables(words, _losses(tables[0]), _losses(tables[1]))
 
 

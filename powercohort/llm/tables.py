@@ -56,7 +56,19 @@ def training_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def frequent_words(docs: DataFrame, limit: int) -> list[str]:
-    """The ``limit`` most frequent lower-case letter runs of all texts, ties in alphabetical order."""
+    """The ``limit`` most frequent lower-case letter runs that texts hold more than once, ties in alphabetical order.
+
+    A count of words by order of magnitude first tells how frequent the last of them is.  Only words at least as frequent
+    are sorted, so that what reaches the driver doesn't grow with the number of partitions.
+    """
     words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word <> ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
+    counts = stored(words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1"), "word-counts")
+    magnitudes = counts.groupBy(F.floor(F.log2("n") * 16).alias("magnitude")).agg(
+        F.count("*").alias("words"), F.min("n").alias("least")
+    )
+    least, found = 0, 0
+    for r in magnitudes.orderBy(F.desc("magnitude")).collect():  # 16 rows for each doubling of the count
+        if found < limit:
+            least, found = r.least, found + r.words
+    top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(limit)
     return [r.word for r in top.collect()]
