@@ -8,11 +8,12 @@ Units are fitted per metric within each segment they belong to:
 
 Each unit is expanded once into its segments (at most three rows), so all
 levels are fitted by a single grouped aggregation, instead of one plan per
-level.  The fit needs two passes over the units: one aggregate per segment,
-then the adjustment, which joins the (tiny) per-segment table back to the
-units.  That table is counted and broadcast (the ``ALL`` segment alone holds
-every unit, so a shuffle join would put all units in one task); the number of
-segments per metric is at most 1 + types + reported platforms.
+level.  The mean and deviation of the adjusted results follow from the same
+aggregation, so reports compute the units once.  Only the adjusted units
+themselves need a second pass, which joins the (tiny) per-segment fit back to
+the units.  That table is counted and broadcast (the ``ALL`` segment alone
+holds every unit, so a shuffle join would put all units in one task); the
+number of segments per metric is at most 1 + types + reported platforms.
 
 Theta is not the least-squares slope: it divides the centred co-moment by the
 sample variance of the covariate times the number of *all* units, NULL
@@ -23,12 +24,17 @@ covariates included.  With ``mx``, ``my`` the means of the non-NULL values and
 
 so the co-moment comes from Spark's stable ``covar_pop`` over ``P`` and a
 correction from per-segment means, all in the same aggregation pass.
+
+The adjusted result is ``y - (x - mx) theta`` over ``P`` and ``y`` elsewhere, so
+its variance over ``P`` is ``var(y) - 2 theta cov(x, y) + theta^2 var(x)``; the two
+parts are then pooled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from powercohort.functions.platforms import REPORTED_PLATFORMS
 from powercohort.operators.joins import join_small
@@ -37,11 +43,12 @@ from powercohort.session import materialize
 SEGMENT_KEYS = ("metric_name", "level", "platform")
 
 
-def segment_units(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
+def segment_units(units: DataFrame, reported=REPORTED_PLATFORMS, keep=()) -> DataFrame:
     """One row per unit and segment it belongs to.
 
     Output: metric_name, level, platform (the segment label), device_id,
-    unit_platform, platform_type, metric_result, metric_covariate.
+    unit_platform, platform_type, metric_result, metric_covariate, and the
+    columns named in ``keep``.
     """
     seg = F.array(
         F.struct(F.lit("ALL").alias("level"), F.lit("ALL").alias("label")),
@@ -54,11 +61,11 @@ def segment_units(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
     return (
         units.select(
             "metric_name", "device_id", F.col("platform").alias("unit_platform"), "platform_type",
-            "metric_result", "metric_covariate", F.inline(F.filter(seg, lambda s: s["label"].isNotNull())),
+            "metric_result", "metric_covariate", *keep, F.inline(F.filter(seg, lambda s: s["label"].isNotNull())),
         )
         .select(
             "metric_name", "level", F.col("label").alias("platform"), "device_id", "unit_platform",
-            "platform_type", "metric_result", "metric_covariate",
+            "platform_type", "metric_result", "metric_covariate", *keep,
         )
     )
 
@@ -67,14 +74,10 @@ def _both() -> Column:
     return F.col("metric_covariate").isNotNull() & F.col("metric_result").isNotNull()
 
 
-def segment_fit(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
-    """Per-segment moments and CUPED coefficient, in one aggregation pass.
-
-    Output: metric_name, level, platform, units, mean_result, mean_covariate,
-    std_covariate, theta, covariate_mean.
-    """
+def _fit(segments: DataFrame, *more: Column) -> DataFrame:
+    """Moments and CUPED coefficient of expanded units per segment, and ``more`` aggregates, in one pass."""
     x, y = F.col("metric_covariate"), F.col("metric_result")
-    agg = segment_units(units, reported).groupBy(*SEGMENT_KEYS).agg(
+    agg = segments.groupBy(*SEGMENT_KEYS).agg(
         F.count(F.lit(1)).alias("units"),
         F.avg(y).alias("mean_result"),
         F.avg(x).alias("mean_covariate"),
@@ -84,6 +87,7 @@ def segment_fit(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
         F.covar_pop(x, y).alias("_cov_p"),
         F.avg(F.when(_both(), x)).alias("_mx_p"),
         F.avg(F.when(_both(), y)).alias("_my_p"),
+        *more,
     )
     comoment = F.when(
         F.col("_np") > 0,
@@ -91,10 +95,18 @@ def segment_fit(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
         + F.col("_np") * (F.col("_mx_p") - F.col("mean_covariate")) * (F.col("_my_p") - F.col("mean_result")),
     )
     denom = F.col("_s2") * F.col("units")
-    theta = F.when(F.col("_s2").isNotNull() & (F.col("_s2") != 0), comoment / denom)
-    return agg.select(
+    return agg.withColumn("theta", F.when(F.col("_s2").isNotNull() & (F.col("_s2") != 0), comoment / denom))
+
+
+def segment_fit(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
+    """Per-segment moments and CUPED coefficient.
+
+    Output: metric_name, level, platform, units, mean_result, mean_covariate,
+    std_covariate, theta, covariate_mean.
+    """
+    return _fit(segment_units(units, reported)).select(
         *SEGMENT_KEYS, "units", "mean_result", "mean_covariate", "std_covariate",
-        theta.alias("theta"), F.col("mean_covariate").alias("covariate_mean"),
+        "theta", F.col("mean_covariate").alias("covariate_mean"),
     )
 
 
@@ -126,18 +138,43 @@ def cuped_adjusted_units(units: DataFrame, fit: DataFrame | None = None, reporte
     )
 
 
-def cuped_segments(adjusted: DataFrame) -> DataFrame:
-    """Distinct devices and raw and adjusted mean and deviation per segment.
+def cuped_segments(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
+    """Distinct devices and raw and adjusted mean and deviation per segment, in one pass over the units.
 
     ``observations`` counts distinct devices (a device on two platforms counts
-    once); the other figures are over units.
+    once); the other figures are over units, which hold one row per metric,
+    device and platform.  One unit of each device, and of each of its platform
+    types, is marked before the units are expanded, so counting needs no
+    shuffle of expanded rows.
     """
-    return adjusted.groupBy(*SEGMENT_KEYS).agg(
-        F.count_distinct("device_id").alias("observations"),
-        F.avg("metric_result").alias("result_avg"),
-        F.stddev_samp("metric_result").alias("result_std"),
-        F.avg("cuped_result").alias("avg_cuped_result"),
-        F.stddev_samp("cuped_result").alias("std_cuped_result"),
+    of_device = Window.partitionBy("metric_name", "device_id").orderBy("platform_type", "platform")
+    first = F.row_number().over(of_device) == 1
+    same_type = F.lag("platform_type").over(of_device).eqNullSafe(F.col("platform_type"))
+    marked = units.withColumns({"_new_device": first, "_new_type": first | ~same_type})
+    level, x, y = F.col("level"), F.col("metric_covariate"), F.col("metric_result")
+    counts = F.when(level == "ALL", F.col("_new_device")).when(level == "TYPE", F.col("_new_type")).otherwise(True)
+    alone = F.when(x.isNull(), y)
+    agg = _fit(
+        segment_units(marked, reported, ("_new_device", "_new_type")),
+        F.count_if(counts & F.col("device_id").isNotNull()).alias("observations"),
+        F.stddev_samp(y).alias("result_std"),
+        F.var_pop(F.when(_both(), x)).alias("_vx_p"),
+        F.var_pop(F.when(_both(), y)).alias("_vy_p"),
+        F.count(alone).alias("_nq"),
+        F.avg(alone).alias("_my_q"),
+        F.var_pop(alone).alias("_vy_q"),
+    )
+    value = lambda name: F.coalesce(F.col(name), F.lit(0.0))  # an empty part has no weight
+    theta, n_p, n_q = value("theta"), F.col("_np"), F.col("_nq")
+    n = n_p + n_q
+    mean_p = value("_my_p") - (value("_mx_p") - value("mean_covariate")) * theta
+    var_p = F.greatest(value("_vy_p") - 2 * theta * value("_cov_p") + theta * theta * value("_vx_p"), F.lit(0.0))
+    apart = F.when((n_p > 0) & (n_q > 0), n_p * (n_q / n) * F.pow(mean_p - value("_my_q"), F.lit(2.0))).otherwise(0.0)
+    squares = n_p * var_p + n_q * value("_vy_q") + apart
+    return agg.select(
+        *SEGMENT_KEYS, "observations", F.col("mean_result").alias("result_avg"), "result_std",
+        F.when(n > 0, (n_p * mean_p + n_q * value("_my_q")) / n).alias("avg_cuped_result"),
+        F.when(n > 1, F.sqrt(squares / (n - 1))).alias("std_cuped_result"),
     )
 
 

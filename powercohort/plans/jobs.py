@@ -205,7 +205,7 @@ def cuped_adjusted_units(spark, root):
 
 
 def cuped_segments(spark, root):
-    return cuped.cuped_segments(cuped.cuped_adjusted_units(units_tvt(spark, root)))
+    return cuped.cuped_segments(units_tvt(spark, root))
 
 
 def segment_baseline(spark, root):
@@ -235,7 +235,7 @@ def weeks_required(spark, root):
 def cuped_variance_reduction(spark, root):
     t = _t(spark, root)
     units = build_units(t.daily, REPORT_METRICS, AS_OF, revenue=t.revenue)
-    return cuped.cuped_variance_reduction(cuped.cuped_segments(cuped.cuped_adjusted_units(units)))
+    return cuped.cuped_variance_reduction(cuped.cuped_segments(units))
 
 
 def segment_device_count_approx(spark, root):

@@ -1,25 +1,19 @@
 """Sample-size reports: cohort -> units -> CUPED -> baseline -> t-test size and duration.
 
-Every report is one plan over the unit table, which feeds two aggregations (the
-CUPED fit, then the adjusted segment statistics).  The fit is a tiny
-per-segment table; it is stored once, counted and broadcast back to the units.
-Jobs that write a report persist the units (memory and disk) for the two passes
-and release them after the write.
+Every report is one plan that computes the units once: a single aggregation gives
+the segments' adjusted statistics, from which designs are sized.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from powercohort.functions.periods import Period
 from powercohort.functions.predicates import as_condition
 from powercohort.operators.cohorts import attribute_cohort, metric_cohort
-from powercohort.operators.cuped import (
-    cuped_adjusted_units, cuped_segments, segment_baseline, segment_fit,
-)
+from powercohort.operators.cuped import cuped_segments, segment_baseline
 from powercohort.operators.funnels import funnel_cohort
 from powercohort.operators.metrics import REPORT_METRICS, resolve
 from powercohort.operators.power import Design, design_grid, sample_size_exact, weeks_required
@@ -61,8 +55,7 @@ class Threshold:
 
 def baseline_from_units(units: DataFrame, multiplier: float = 1.0) -> DataFrame:
     """CUPED-adjusted segment baseline of a unit table."""
-    fit = segment_fit(units)
-    return segment_baseline(cuped_segments(cuped_adjusted_units(units, fit)), multiplier)
+    return segment_baseline(cuped_segments(units), multiplier)
 
 
 def size_baseline(baseline: DataFrame, design: Design = Design()) -> DataFrame:
@@ -140,17 +133,9 @@ def publish_report(units: DataFrame, path: str, as_of, design: Design = Design()
                    partition_by=()) -> DataFrame:
     """Size a unit table, write the report for ``as_of`` (replacing an earlier copy) and return it.
 
-    The units feed two passes (CUPED fit, then adjusted statistics), so they are
-    persisted for the write and released afterwards; the returned table reads
-    the written files.
+    The returned table reads the written files.
     """
-    design.validate()
-    kept = units.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return publish_for_as_of(report_from_units(kept, design, multiplier), path, Period.of(as_of).as_of,
-                                 partition_by)
-    finally:
-        kept.unpersist()
+    return publish_for_as_of(report_from_units(units, design, multiplier), path, Period.of(as_of).as_of, partition_by)
 
 
 def write_report(report: DataFrame, path: str, as_of, partition_by=("metric_name",)) -> None:
@@ -160,12 +145,6 @@ def write_report(report: DataFrame, path: str, as_of, partition_by=("metric_name
 
 def run_report(daily: DataFrame, path: str, metrics=("tvt",), as_of=None, design: Design = Design(),
                cohort: DataFrame | None = None, revenue: DataFrame | None = None, multiplier: float = 1.0) -> None:
-    """Compute and write a report, persisting the unit table for its two passes."""
-    design.validate()
-    ms = resolve(metrics)
-    units = build_units(daily, ms, as_of, cohort, revenue).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_report(report_from_units(units, design, multiplier), path, as_of)
-    finally:
-        units.unpersist()
+    """Compute and write a report."""
+    write_report(sample_size_report(daily, metrics, as_of, design, cohort, revenue, multiplier), path, as_of)
 

@@ -48,3 +48,11 @@ def test_no_job_plans_a_single_partition_window(spark, sf001):
         assert windows, name
         for line in windows:
             assert "], [], [" not in line, f"{name}: window without partition keys: {line}"
+
+
+def test_reports_compute_units_once(spark, sf001):
+    from powercohort.plans import jobs
+
+    for name in ("segment_baseline", "cuped_segments"):
+        p = plan(getattr(jobs, name)(spark, sf001))
+        assert p.count("\nLocation:") == 1, name
