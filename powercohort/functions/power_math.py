@@ -194,6 +194,6 @@ def solve_n(d: float, alpha: float, power: float, ratio: float = 1.0, alternativ
             if side == 1:
                 f_lo /= 2.0
             side = 1
-        if hi - lo <= 1e-10 * max(1.0, hi) or fc == 0:
+        if hi - lo <= max(1e-10, 1e-13 * hi) or fc == 0:
             return c
     return (lo + hi) / 2.0

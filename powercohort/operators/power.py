@@ -132,14 +132,17 @@ def _exact_udf(alternative: str):
     return exact_n
 
 
-def _constants_udf(alternative: str, which: int):
-    @F.pandas_udf("double")
-    def constant(alpha: pd.Series, power: pd.Series) -> pd.Series:
-        return pd.Series(
-            [normal_design_constants(a, p, alternative)[which] for a, p in zip(alpha, power)], dtype="float64"
-        )
+def _with_constants(designs: DataFrame, alternative: str) -> DataFrame:
+    """Add ``_z`` and ``_delta`` of the normal approximation, solved once per distinct design of a batch."""
+
+    @F.pandas_udf("struct<z:double,delta:double>")
+    def constants(alpha: pd.Series, power: pd.Series) -> pd.DataFrame:
+        pairs = list(zip(alpha, power))
+        solved = {pair: normal_design_constants(*pair, alternative) for pair in set(pairs)}
+        return pd.DataFrame([solved[pair] for pair in pairs], columns=["z", "delta"], dtype="float64")
 
-    return constant
+    found = designs.withColumn("_constants", constants(F.col("_alpha"), F.col("power")))
+    return found.withColumns({"_z": F.col("_constants.z"), "_delta": F.col("_constants.delta")}).drop("_constants")
 
 
 def _design_columns(df: DataFrame, design: Design | None) -> DataFrame:
@@ -195,19 +198,15 @@ def sample_size_exact(baseline: DataFrame, design: Design | None = Design(), alt
 def sample_size_fast(rows: DataFrame, design: Design | None = None, alternative: str = "two-sided") -> DataFrame:
     """Approximate sizes for many (baseline, design) rows, natively in the JVM.
 
-    The design constants ``z`` and ``delta`` depend only on (alpha, power), so
-    they are solved once per distinct pair and joined back; the per-row formula
-    ``(1 + 1/r) delta^2 / d^2 + z^2 / (2 (1 + r))`` is a plain expression.
+    The design constants ``z`` and ``delta`` depend only on (alpha, power);
+    :func:`design_grid` solves them on the scenarios, before these meet the
+    baselines.  The per-row formula ``(1 + 1/r) delta^2 / d^2 + z^2 / (2 (1 + r))``
+    is a plain expression.
     """
     alt = design.alternative if design is not None else alternative
     df = _with_scenario_alpha(_design_columns(rows, design))
-    pairs = df.select("_alpha", "power").distinct()
-    consts = pairs.select(
-        "_alpha", "power",
-        _constants_udf(alt, 0)(F.col("_alpha"), F.col("power")).alias("_z"),
-        _constants_udf(alt, 1)(F.col("_alpha"), F.col("power")).alias("_delta"),
-    )
-    df = df.join(consts, on=["_alpha", "power"], how="left")
+    if "_delta" not in df.columns:
+        df = _with_constants(df, alt)
     d = effect_size(F.col("avg_cuped_result"), F.col("std_cuped_result"), F.col("effect_relative"))
     r = F.col("ratio")
     n = (F.lit(1.0) + F.lit(1.0) / r) * F.col("_delta") * F.col("_delta") / (F.col("d") * F.col("d")) + F.col(
@@ -244,6 +243,8 @@ def design_grid(baseline: DataFrame, scenarios: DataFrame, exact: bool = True) -
     valid = valid_scenarios(scenarios).select(
         "scenario_id", "effect_relative", "treatments", "allocation", "power", "alpha", "ratio"
     )
+    if not exact:
+        valid = _with_constants(_with_scenario_alpha(valid), "two-sided")
     grid = baseline.crossJoin(valid)
     sized = sample_size_exact(grid, design=None) if exact else sample_size_fast(grid, design=None)
     return weeks_required(sized)

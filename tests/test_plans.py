@@ -56,3 +56,10 @@ def test_reports_compute_units_once(spark, sf001):
     for name in ("segment_baseline", "cuped_segments"):
         p = plan(getattr(jobs, name)(spark, sf001))
         assert p.count("\nLocation:") == 1, name
+
+
+def test_design_grid_reads_the_daily_facts_once(spark, sf001):
+    from powercohort.plans import jobs
+
+    scans = [line for line in plan(jobs.sample_size_fast(spark, sf001)).splitlines() if line.startswith("Location:")]
+    assert sum("device_daily" in line for line in scans) == 1, scans

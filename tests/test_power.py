@@ -97,3 +97,10 @@ def test_extreme_effects_still_reach_the_target_power(d):
     n = solve_n(d, 0.05, 0.8)
     assert n > 1.0
     assert ttest_power(d, n, 0.05) == pytest.approx(0.8, abs=1e-6)
+
+
+@pytest.mark.parametrize("d", [1e-4, 2e-5])
+def test_sizes_above_a_billion_are_exact_to_the_unit(d):
+    closed = closed_form_n(d, *normal_design_constants(0.05, 0.8))
+    assert closed > 1e9
+    assert solve_n(d, 0.05, 0.8) == pytest.approx(closed, rel=0, abs=0.01 * closed / 1e9)
