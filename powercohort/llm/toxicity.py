@@ -52,10 +52,13 @@ class SeverityModel:
         return np.diff(below, axis=1, prepend=0, append=1)
 
 
-def _fit(ids: list[np.ndarray], grades: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximise the penalised likelihood by adaptive gradient steps over all rows."""
-    sizes = np.array([len(x) for x in ids])
-    flat, row = np.concatenate(ids), np.repeat(np.arange(len(ids)), sizes)
+def _fit(flat: np.ndarray, sizes: np.ndarray, grades: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Maximise the penalised likelihood by adaptive gradient steps over all rows.
+
+    ``flat`` holds the feature numbers of one row after the other, and ``sizes`` how many each row has.
+    """
+    n_rows = len(sizes)
+    row = np.repeat(np.arange(n_rows), sizes)
     top = int(grades.max())
     share = np.array([(grades <= k).mean() for k in range(top)]).clip(0.001, 0.999)
     start = np.log(share / (1 - share))
@@ -65,7 +68,7 @@ def _fit(ids: list[np.ndarray], grades: np.ndarray, n_features: int) -> tuple[np
     for step in range(1, STEPS + 1):
         w, gaps = free[:n_features], np.exp(free[n_features + 1 :])
         limits = free[n_features] + np.concatenate([[0], np.cumsum(gaps)])
-        total = np.bincount(row, w[flat], len(ids))
+        total = np.bincount(row, w[flat], n_rows)
         edge = lambda k: 1 / (1 + np.exp(np.clip(total - limits[np.clip(k, 0, top - 1)], -30, 30)))
         upper = np.where(grades < top, edge(grades), 1.0)
         lower = np.where(grades > 0, edge(grades - 1), 0.0)
@@ -74,7 +77,7 @@ def _fit(ids: list[np.ndarray], grades: np.ndarray, n_features: int) -> tuple[np
         by_limit = np.bincount(grades[grades < top], up[grades < top], top)
         by_limit -= np.bincount(grades[grades > 0] - 1, down[grades > 0], top)
         after = np.cumsum(by_limit[::-1])[::-1]
-        gradient = np.concatenate([np.bincount(flat, (down - up)[row], n_features) - PENALTY * w * len(ids) ** 0.5,
+        gradient = np.concatenate([np.bincount(flat, (down - up)[row], n_features) - PENALTY * w * n_rows**0.5,
                                    after[:1], after[1:] * gaps])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
@@ -103,12 +106,13 @@ def fit(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) -> SeverityMod
     def numbered(features: pd.Series) -> pd.Series:
         return pd.Series([[i for x in fs if (i := shared.value.get(x)) is not None] for fs in features], dtype=object)
 
-    data = rows.select("doc_id", "severity", numbered("features").alias("ids")).toPandas().sort_values("doc_id")
-    y = data.severity.to_numpy(int) if len(data) else np.zeros(1, int)
+    data = rows.select("doc_id", "severity", numbered("features").alias("ids")).toArrow().sort_by("doc_id")
+    ids = data["ids"].combine_chunks()
+    y = data["severity"].to_numpy() if len(data) else np.zeros(1, int)
     levels, y = np.unique(y, return_inverse=True)
     if len(levels) < 2:
         return SeverityModel({}, np.zeros(0), int(levels[0]))
-    weights, thresholds = _fit([np.asarray(x, int) for x in data.ids], y, len(names))
+    weights, thresholds = _fit(ids.flatten().to_numpy().astype(int), ids.value_lengths().to_numpy(), y, len(names))
     spread = np.repeat(thresholds, np.diff(levels))  # grades that no row has get no probability
     return SeverityModel({n: float(weights[i]) for n, i in names.items()}, spread, int(levels[0]))
 
