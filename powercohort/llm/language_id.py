@@ -1,7 +1,8 @@
 """Language of whole texts: known words first, then ever shorter character n-grams for the others.
 
 Word and n-gram frequencies per language are counted by Spark over a bounded sample of labelled documents.
-A text's score sums the log frequencies of its words, so the languages' posterior follows.
+A text's score sums the log frequencies of all its words, so the languages' posterior follows.  A word that isn't known
+counts by the mean over its known n-grams of the greatest length that has any; so does a long run of letters without blanks.
 
 A text that is null or has no letter gives ``und`` with score 0.  Repeated rows get the same answer; ties go to the
 alphabetically first language.  Rows without ``lang`` or ``doc_id`` teach nothing; with no labelled rows at all, every
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,6 @@ SAMPLE = 20_000
 WORDS = 50_000
 GRAMS = 50_000
 LONGEST = 5
-#: Chunks that a task remembers at most before it starts anew.
-REMEMBERED = 150_000
 LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -58,10 +58,13 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     words = picked.select("lang", word).where("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
     languages = [r.lang for r in words.select("lang").distinct().orderBy("lang").collect()]
     padded = F.concat(F.lit("^"), F.col("word"), F.lit("$"))
-    starts = lambda size: F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1)))
+
+    def grams_of(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(padded, i, F.lit(size)))
+
     tables = [_counts(words, F.array("word"), WORDS, languages)] + [
-        _counts(words, F.transform(starts(n), lambda i, n=n: F.substring(padded, i, F.lit(n))), GRAMS, languages)
-        for n in range(1, LONGEST + 1)
+        _counts(words, grams_of(n), GRAMS, languages) for n in range(1, LONGEST + 1)
     ]
     words.unpersist()
     scores = []
@@ -75,44 +78,27 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     )
 
 
-class ChunkRows(dict):
-    """Remembers which row of the model's scores stands for a chunk between white space."""
-
-    def __init__(self, model: LanguageModel) -> None:
-        self.model = model
-        self.scores = np.vstack([model.scores, np.zeros((1, len(model.languages)), np.float32)])
-        self.nothing = len(model.scores)
-
-    def __missing__(self, chunk: str) -> int:
-        """The row of the chunk's longest word."""
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = LETTERS.findall(chunk.lower())
-        row = self[chunk] = self.row(max(found, key=len)) if found else self.nothing
-        return row
-
-    def row(self, word: str) -> int:
-        """The word's own row if it is known, else that of its longest known n-gram, the last of several."""
-        if (row := self.model.words.get(word)) is not None:
-            return row
-        padded, grams = f"^{word}$", self.model.grams.get
-        for n in range(min(LONGEST, len(padded)), 0, -1):
-            for i in range(len(padded) - n, -1, -1):
-                if (row := grams(padded[i : i + n])) is not None:
-                    return row
-        return self.nothing
-
-    def total(self, text: str) -> np.ndarray:
-        """Summed scores of a whole text."""
-        return self.scores[np.fromiter(map(self.__getitem__, text.split()), np.int64)].sum(0, dtype=float)
-
-    def answer(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language of a text, and its posterior probability."""
-        if not text or not self.model.languages or not LETTERS.search(text):
-            return UNKNOWN, 0.0
-        total = self.total(text)
-        odds = np.exp(total - total.max())
-        return self.model.languages[int(odds.argmax())], float(odds.max() / odds.sum())
+def _known_grams(word: str, model: LanguageModel) -> list[int]:
+    """Rows of a word's n-grams, of the greatest length of which any is known."""
+    padded, row = f"^{word}$", model.grams.get
+    for n in range(min(LONGEST, len(padded)), 0, -1):
+        if rows := [r for i in range(len(padded) - n + 1) if (r := row(padded[i : i + n])) is not None]:
+            return rows
+    return []
+
+
+def answer(text: str | None, model: LanguageModel) -> tuple[str, float]:
+    """The likeliest language of a text, and its posterior probability."""
+    words = LETTERS.findall((text or "").lower())
+    if not words or not model.languages:
+        return UNKNOWN, 0.0
+    rows = list(map(model.words.get, words))
+    total = model.scores[[r for r in rows if r is not None]].sum(0, dtype=float) if any(r is not None for r in rows) else 0.0
+    if grams := [g for w, r in zip(words, rows, strict=True) if r is None and (g := _known_grams(w, model))]:
+        sizes = np.fromiter(map(len, grams), np.int64)
+        total = total + (1 / np.repeat(sizes, sizes)) @ model.scores[list(chain.from_iterable(grams))]
+    odds = np.exp(np.zeros(len(model.languages)) + total - np.max(total))
+    return model.languages[int(odds.argmax())], float(odds.max() / odds.sum())
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -121,10 +107,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("struct<lang_pred:string,score:double>")
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        chunks = ChunkRows(shared.value)
-        with memory_returned(chunks):
+        with memory_returned():
             for texts in batches:
-                yield pd.DataFrame([chunks.answer(t) for t in texts], columns=["lang_pred", "score"])
+                yield pd.DataFrame([answer(t, shared.value) for t in texts], columns=["lang_pred", "score"])
 
     found = docs.withColumn("__found", languages("text"))
     return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score")}).drop("__found")

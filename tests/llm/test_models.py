@@ -34,6 +34,17 @@ def test_languages_of_held_out_texts(docs):
     assert {r.lang_pred for r in language_id.predict(docs, nothing).select("lang_pred").distinct().collect()} == {"und"}
 
 
+def test_languages_of_texts_without_blanks(docs):
+    """Every part of a text counts: neither one long foreign word nor a foreign ending decides."""
+    model = language_id.fit(docs)
+    foreign = F.when(F.col("lang") == "aa", "vexzorquawixjup").otherwise("baldorkimsulten")  # words of the other language
+    texts = docs.where("doc_id < 400 AND doc_id % 5 <> 0 AND doc_id % 7 <> 0").where(held_out(F.col("doc_id")))
+    for blank in (",", "/", "_", ""):
+        joined = texts.withColumn("text", F.concat(F.regexp_replace("text", " ", blank), F.lit(blank), foreign))
+        found = language_id.predict(joined, model)
+        assert found.where("lang_pred = lang AND score > 0.5").count() == texts.count() > 0
+
+
 def test_quality_of_held_out_texts(docs):
     labels = docs.where("doc_id < 400").select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("quality"))
     found = quality.score(docs, quality.fit(docs, labels))
