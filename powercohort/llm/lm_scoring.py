@@ -1,8 +1,11 @@
 """Cross-entropy difference: how much better a target model predicts a document than a background model.
 
-Both are smoothed word-pair models over one shared vocabulary: the corpus's most frequent words, and a fixed number
-of classes that all other words fall into by hash.  The target model counts the pairs of chosen documents and the
-background model those of the whole corpus, in one pass.  The vocabulary fixes the size of both tables.
+Both are word-pair models over every word of the corpus.  The target model counts the pairs of chosen documents, the
+background model those of the whole corpus.  A pair backs off to the frequency of its second word, and that to a uniform one.
+
+Counts grow with the corpus, so they are never gathered in one place.  Texts are indexed in blocks; each block sends its
+distinct pairs and words, with its own counts, to buckets by hash, and each bucket answers with the counts of all blocks.
+A very common pair is thus one entry for each block.  Words and pairs are told apart by 64-bit hashes.
 
 A text without words, null or empty, has no tokens and null losses.  Repeated rows count each time and get the same
 scores.  If nothing is chosen as target, its model is uniform.
@@ -11,100 +14,187 @@ scores.  If nothing is chosen as target, its model is uniform.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from zlib import crc32
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from powercohort.llm.tables import frequent_words, memory_returned
+from powercohort.llm.tables import memory_returned, stored
 
-FREQUENT = 767
-CLASSES = 256
-#: The vocabulary's size; place 0 is the beginning of a text.
-SIZE = 1 + FREQUENT + CLASSES
 PRIOR = 20.0
+#: Words in a block of texts, and words of the corpus for each bucket of counts.
+BLOCK = 2_000_000
+BUCKET = 2_000_000
+LEAST_BUCKETS = 48
 REMEMBERED = 200_000
 WORDS = regex.compile(r"\p{L}+")
+SCORES = "n_words long, target_loss double, background_loss double, loss_difference double"
 
 
-class Vocabulary(dict):
-    """Word to id; words outside the frequent ones get the id of their class, and are remembered."""
+class WordHashes(dict):
+    """Remembers the hashes of words."""
 
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED:
-            frequent = {w: i for w, i in self.items() if i <= FREQUENT}
             self.clear()
-            self.update(frequent)
-        self[word] = i = 1 + FREQUENT + crc32(word.encode("utf-8", "surrogatepass")) % CLASSES
-        return i
-
-    def pairs(self, text: str | None) -> np.ndarray:
-        """Each word of a text with the one before, as one number."""
-        ids = np.fromiter(map(self.__getitem__, WORDS.findall((text or "").lower())), np.int64)
-        return np.concatenate([[0], ids[:-1]]) * SIZE + ids if len(ids) else ids
-
-
-@dataclass(frozen=True)
-class LossTables:
-    """The vocabulary, and each model's loss in nats for every pair of a word and the one before."""
-
-    words: dict[str, int]
-    target: np.ndarray
-    background: np.ndarray
-
-
-def _losses(counts: np.ndarray) -> np.ndarray:
-    """Pair counts to losses, smoothed towards the frequencies of single words."""
-    pairs = counts.reshape(SIZE, SIZE)
-    single = (pairs.sum(0) + 1) / (pairs.sum() + SIZE)
-    return -np.log((pairs + PRIOR * single) / (pairs.sum(1, keepdims=True) + PRIOR)).astype(np.float32).ravel()
-
-
-def fit(docs: DataFrame, is_target: Column) -> LossTables:
-    """Count word pairs over every document, and over those for which ``is_target`` holds."""
-    words = {w: i + 1 for i, w in enumerate(frequent_words(docs, FREQUENT))}
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary = Vocabulary(shared.value)
-        counts = np.zeros((2, SIZE * SIZE), np.int64)
-        for batch in batches:
-            for chosen, texts in batch.groupby("chosen").text:
-                for part in np.array_split(texts.to_numpy(), len(texts) // 500 + 1):
-                    pairs = np.concatenate([np.zeros(0, np.int64), *map(vocabulary.pairs, part)])
-                    counts[int(chosen)] += np.bincount(pairs, minlength=SIZE * SIZE)
-        seen = np.nonzero(counts.any(0))[0]
-        yield pd.DataFrame({"pair": seen, "target": counts[1, seen], "total": counts[:, seen].sum(0)})
-
-    chosen = docs.select("text", F.coalesce(is_target, F.lit(False)).alias("chosen"))
-    parts = chosen.mapInPandas(counted, "pair long, target long, total long")
-    sums = parts.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("total").alias("total")).toArrow()
-    tables = np.zeros((2, SIZE * SIZE))  # as many pairs reach the driver at most
-    tables[:, sums["pair"].to_numpy()] = sums["target"].to_numpy(), sums["total"].to_numpy()
-    return LossTables(words, _losses(tables[0]), _losses(tables[1]))
-
-
-def score(docs: DataFrame, models: LossTables) -> DataFrame:
-    """``docs`` with ``n_words``, both mean losses per word, and ``loss_difference`` (lower: closer to the target)."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # SIZE squared numbers for each model
-
-    @F.pandas_udf("struct<n:long,target:double,background:double>")
-    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        models = shared.value
-        vocabulary = Vocabulary(models.words)
-        mean = lambda table, pairs: float(table[pairs].mean(dtype=float)) if len(pairs) else np.nan
-        with memory_returned(vocabulary):
-            for texts in batches:
-                all_pairs = map(vocabulary.pairs, texts)
-                rows = [(len(p), mean(models.target, p), mean(models.background, p)) for p in all_pairs]
-                yield pd.DataFrame(rows, columns=["n", "target", "background"])
-
-    found = docs.withColumn("__found", scored("text"))
-    target, background = (F.nanvl(f"__found.{x}", F.lit(None).cast("double")) for x in ("target", "background"))
-    return found.withColumns({
-        "n_words": F.col("__found.n"), "target_loss": target, "background_loss": background, "loss_difference": target - background,
-    }).drop("__found")
+        digest = blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest()
+        self[word] = h = int.from_bytes(digest, "little", signed=True)
+        return h
+
+    def of(self, text: str | None) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, WORDS.findall((text or "").lower())), np.int64)
+
+
+def _pack(x: np.ndarray) -> bytes:
+    return x.nbytes.to_bytes(8, "little") + pa.compress(x.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+
+
+def _mixed(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+    """One well spread hash for two, in this order."""
+    x = a * np.uint64(0x9E3779B97F4A7C15) + np.uint64(0x632BE59BD9B4E019) + b
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return x ^ (x >> np.uint64(31))
+
+
+class Units:
+    """What a block needs counts of: its distinct pairs, its words, and its words as the first of a pair.
+
+    ``pair``, ``word`` and ``first`` say for each word of the texts where its counts stand.
+    """
+
+    def __init__(self, vocabulary: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> None:
+        known = np.append(vocabulary.view(np.uint64), np.uint64(0))  # the last stands for the beginning of a text
+        first = np.concatenate([[len(vocabulary)], places[:-1]])[: len(places)]
+        first[(np.cumsum(lengths) - lengths)[lengths > 0]] = len(vocabulary)
+        pairs, self.pair = np.unique(_mixed(known[first], known[places]), return_inverse=True)
+        self.word, self.first = places + len(pairs), first + len(pairs) + len(known)
+        hashes = np.concatenate([pairs, known, _mixed(known, np.uint64(1))])
+        self.order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[self.order]
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """Occurrences of each unit among the words that ``chosen`` is true for, in the order of ``hashes``."""
+        at = np.concatenate([x[chosen] for x in (self.pair, self.word, self.first)])
+        return np.bincount(at, minlength=len(self.order))[self.order]
+
+
+def losses(pair: np.ndarray, first: np.ndarray, word: np.ndarray, words: int, vocabulary: int) -> np.ndarray:
+    """Losses in nats, from the counts of pairs, their first and second words, and all words; and the number of distinct words."""
+    single = (word + 1) / (words + vocabulary)
+    return -np.log((pair + PRIOR * single) / (first + PRIOR))
+
+
+def _blocks(docs: DataFrame, is_target: Column, is_background: Column) -> DataFrame:
+    """One row per block of texts: the other columns of its documents, and its words as places in its vocabulary."""
+    true = lambda x: F.coalesce(x, F.lit(False))
+    rows = docs.select(
+        F.struct(*[x for x in docs.columns if x != "text"]).alias("doc"), "text",
+        (true(is_target) & true(is_background)).alias("target"), true(is_background).alias("background"),
+    )
+    lists = [T.StructField(x, T.ArrayType(rows.schema[x].dataType)) for x in ("doc", "target", "background")]
+    schema = T.StructType([*lists, *T.StructType.fromDDL(
+        "block long, lengths array<long>, vocabulary array<long>, places binary, n_target long, n_background long"
+    )])
+
+    def block(number: int, parts: list[pa.RecordBatch], hashes: list[np.ndarray]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        lengths = np.array([len(h) for h in hashes])
+        vocabulary, places, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")  # small numbers for frequent words take less room
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+        own = [whole(table[x].combine_chunks() if table[x].num_chunks != 1 else table[x].chunk(0)) for x in ("doc", "target", "background")]
+        sums = [pa.array([int(lengths[table[x].to_numpy()].sum())]) for x in ("target", "background")]
+        return pa.RecordBatch.from_arrays([
+            *own, pa.array([(TaskContext.get().partitionId() << 32) + number]), whole(pa.array(lengths)),
+            whole(pa.array(vocabulary[order])), pa.array([_pack(rank[places])], pa.binary()), *sums,
+        ], names=schema.names)
+
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, number, size, parts, hashes = WordHashes(), 0, 0, [], []
+        with memory_returned(known):
+            for batch in batches:
+                for at in range(0, batch.num_rows, 200):
+                    part = batch.slice(at, 200)
+                    parts.append(part.select(["doc", "target", "background"]))
+                    hashes += map(known.of, part.column("text").to_pylist())
+                    size += sum(map(len, hashes[-part.num_rows :]))
+                    if size >= BLOCK:
+                        yield block(number, parts, hashes)
+                        number, size, parts, hashes = number + 1, 0, [], []
+            if parts:
+                yield block(number, parts, hashes)
+
+    return stored(rows.mapInArrow(indexed, schema), "text-blocks")
+
+
+def score(docs: DataFrame, is_target: Column, is_background: Column | None = None) -> DataFrame:
+    """``docs`` without ``text``, with ``n_words``, both mean losses per word, and ``loss_difference`` (lower: closer to the target).
+
+    Documents for which ``is_background`` doesn't hold are scored, but neither model counts them.
+    """
+    blocks = _blocks(docs, is_target, F.lit(True) if is_background is None else is_background)
+    total = blocks.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("n_target", "n_background")]).first()
+    vocabulary = blocks.select(F.explode("vocabulary").alias("word")).agg(F.count_distinct("word")).first()[0]
+    buckets = LEAST_BUCKETS + total.n_background // BUCKET
+
+    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with memory_returned():
+            for batch in batches:
+                for r in batch.itertuples():
+                    lengths = np.asarray(r.lengths)
+                    units = Units(np.asarray(r.vocabulary), _unpack(r.places, np.int32), lengths)
+                    counts = [units.counts(np.repeat(np.asarray(x, bool), lengths)) for x in (r.target, r.background)]
+                    bucket = (units.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                    present, starts = np.unique(bucket, return_index=True)
+                    yield pd.DataFrame([
+                        (r.block, int(b), _pack(np.diff(units.hashes[i:j], prepend=np.uint64(0))), *(_pack(c[i:j]) for c in counts))
+                        for b, i, j in zip(present, starts, [*starts[1:], len(bucket)], strict=True)
+                    ], columns=["block", "bucket", "hashes", "target", "background"])
+
+    def answered(group: pd.DataFrame) -> pd.DataFrame:
+        hashes = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in group.hashes]
+        ends = np.cumsum([len(x) for x in hashes])[:-1]
+        distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
+        out = group[["block", "bucket"]].copy()
+        for x in ("target", "background"):
+            own = np.concatenate([_unpack(c, np.int64) for c in group[x]])
+            sums = np.bincount(at, own, len(distinct)).astype(np.int64)
+            out[x] = [_pack(c) for c in np.split(sums[at], ends)]
+        return out
+
+    def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
+        r = block.select(["lengths", "vocabulary", "places"]).to_pylist()[0]
+        lengths = np.array(r["lengths"])
+        units = Units(np.array(r["vocabulary"], np.int64), _unpack(r["places"], np.int32), lengths)
+        answers, text = answers.sort_by("bucket"), np.repeat(np.arange(len(lengths)), lengths)
+        means = []
+        for x, n in (("target", total.n_target), ("background", total.n_background)):
+            counts = np.empty(len(units.order), np.int64)
+            counts[units.order] = np.concatenate([_unpack(c, np.int64) for c in answers[x].to_pylist()])
+            each = losses(counts[units.pair], counts[units.first], counts[units.word], n, vocabulary)
+            means.append(np.bincount(text, each, len(lengths)) / np.maximum(lengths, 1))
+        found = [pa.array(x, mask=lengths == 0) for x in (*means, means[0] - means[1])]
+        docs = block["doc"].combine_chunks()
+        docs = (docs.chunk(0) if isinstance(docs, pa.ChunkedArray) else docs).flatten()
+        return pa.Table.from_arrays([*docs.flatten(), pa.array(lengths), *found], names=schema.names)
+
+    others = T.StructType([x for x in docs.schema if x.name != "text"])
+    schema = T.StructType([*others, *T.StructType.fromDDL(SCORES)])
+    kinds = "block long, bucket long, {}target binary, background binary"
+    asking = blocks.select("block", "lengths", "vocabulary", "places", "target", "background")
+    counts = asking.mapInPandas(asked, kinds.format("hashes binary, ")).groupBy("bucket").applyInPandas(answered, kinds.format(""))
+    own = blocks.select("block", "doc", "lengths", "vocabulary", "places")
+    return own.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(scored, schema)

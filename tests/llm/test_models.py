@@ -1,5 +1,7 @@
 """Learned operators by held-out answers, and vector links and components against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -65,12 +67,32 @@ def test_severity_of_held_out_texts(docs):
 
 
 def test_loss_difference_prefers_the_target(docs):
-    models = lm_scoring.fit(docs, F.col("lang") == "aa")
-    found = lm_scoring.score(docs, models)
-    assert found.where("(loss_difference < 0) <> (lang = 'aa')").count() == 0
+    found = lm_scoring.score(docs, F.col("lang") == "aa")
+    assert found.count() == docs.count() and found.where("(loss_difference < 0) <> (lang = 'aa')").count() == 0
     assert {(r.n_words, r.loss_difference) for r in found.where("lang IS NULL").collect()} == {(0, None)}
-    for table in (models.target, models.background):  # each row of the table is a distribution over the vocabulary
-        assert np.exp(-table.reshape(lm_scoring.SIZE, -1)).sum(1) == pytest.approx(1, abs=1e-3)
+    pair = np.array([3, 0, 1])  # a first word's pairs with each word of the vocabulary: a distribution
+    assert np.exp(-lm_scoring.losses(pair, pair.sum(), np.array([5, 2, 4]), 11, 3)).sum() == pytest.approx(1)
+
+
+def test_losses_count_every_word_and_pair(spark, monkeypatch):
+    """Thousands of rare words (made up) keep their own counts, in both models and over all blocks."""
+    monkeypatch.setattr(lm_scoring, "BLOCK", 3000)
+    rng = np.random.default_rng(3)
+    names = ["".join(chr(97 + int(c)) for c in f"{i:04d}") for i in range(5000)]
+    texts = [[names[j] for j in rng.integers(0, 2500, 50) * 2 + i % 2] for i in range(300)]
+    rows = spark.createDataFrame([(i, " ".join(t), i % 2 == 0, i < 280) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, chosen boolean, counted boolean")
+    found = {r.doc_id: r for r in lm_scoring.score(rows.repartition(3), F.col("chosen"), F.col("counted")).collect()}
+    vocabulary = len({w for t in texts for w in t})
+    for loss, step in (("target_loss", 2), ("background_loss", 1)):
+        known = texts[:280:step]
+        pair = Counter(p for t in known for p in zip(["", *t], t, strict=False))
+        first, word = Counter(w for t in known for w in ["", *t[:-1]]), Counter(w for t in known for w in t)
+        for i, t in enumerate(texts):
+            single = [(word[w] + 1) / (word.total() + vocabulary) for w in t]
+            each = [(pair[v, w] + 20 * s) / (first[v] + 20) for v, w, s in zip(["", *t], t, single, strict=False)]
+            assert found[i][loss] == pytest.approx(-np.log(each).mean())
+    assert all((found[i].loss_difference < 0) == (i % 2 == 0) for i in found)
 
 
 def test_components_equal_a_plain_search(spark):
