@@ -1,7 +1,8 @@
 """Near-duplicate vectors: spherical k-means cells, and cosine products in blocks within the cells.
 
-Cell centres are fitted on a bounded sample; then every vector visits its ``probes`` nearest cells, and all
-members of a cell are compared with each other.  More probes find more of the close pairs that lie on borders.
+Cell centres are fitted on a bounded sample, and every vector is at home in the cell of its nearest centre.  The members
+of a cell are compared with each other and with visitors: the vectors of other cells that lie near enough to the border
+to have a close one beyond it.  So every close pair is compared, exactly once.
 Large cells are cut into blocks, and every pair of blocks is a group of its own, so no group grows with the data.
 
 Vectors that are null, of another length than most, zero, or hold null or non-finite components have no direction:
@@ -22,7 +23,6 @@ from powercohort.llm.components import connected_components
 from powercohort.llm.tables import stored
 
 SAMPLE = 20_000
-PROBES = 4
 BLOCK = 1_000
 ROUNDS = 12
 
@@ -47,6 +47,21 @@ def fit_cells(sample: np.ndarray, cells: int, seed: int = 7) -> np.ndarray:
     return centres
 
 
+def cells_of(vectors: np.ndarray, centres: np.ndarray, min_cosine: float) -> list[np.ndarray]:
+    """Each vector's home cell, then the later cells whose members can be as close to it as ``min_cosine``.
+
+    The border between two cells is the plane halfway between their centres.  From a vector at distance d to it, no unit
+    vector beyond has a cosine above the square root of 1 - d squared.
+    """
+    near = unit(np.stack(vectors).astype(float)) @ centres.T
+    home = near.argmax(1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+    reach = np.sqrt(1 - min_cosine**2) if 0 < min_cosine <= 1 else 1.0
+    within = near.max(1, keepdims=True) - near <= reach * apart + 1e-7
+    within &= np.arange(len(centres)) > home[:, None]
+    return [np.append(h, np.nonzero(w)[0]).astype("int32") for h, w in zip(home, within, strict=True)]
+
+
 def _classes(vectors: DataFrame) -> tuple[DataFrame, int | None]:
     """Distinct usable vectors with a key of their own, their count and smallest id; and their common length."""
     usable = F.col("embedding").isNotNull() & F.forall(
@@ -58,22 +73,21 @@ def _classes(vectors: DataFrame) -> tuple[DataFrame, int | None]:
     return found, most and most.width
 
 
-def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, probes: int = PROBES, sample: int = SAMPLE) -> DataFrame:
+def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, sample: int = SAMPLE) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links`` (others linked directly) and ``component_id`` (smallest id reachable)."""
     classes, width = _classes(vectors)
     if width is None:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     compared = classes.where(F.size("embedding") == width)
     picked = compared.orderBy(F.xxhash64("embedding"), "node").limit(sample).select("embedding").toPandas()
-    centres = fit_cells(unit(np.stack(picked.embedding).astype(float)), int(np.ceil(np.sqrt(compared.count()))))
+    centres = fit_cells(unit(np.stack(picked.embedding).astype(float)), -(-compared.count() // BLOCK))
     shared = vectors.sparkSession.sparkContext.broadcast(centres)  # at most `sample` centres
 
     @F.pandas_udf("array<int>")
     def visited(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for x in batches:
-            near = unit(np.stack(x).astype(float)) @ shared.value.T
-            take = min(probes, near.shape[1])
-            yield pd.Series(list(np.sort(np.argpartition(-near, take - 1, axis=1)[:, :take], axis=1).astype("int32")))
+            parts = np.array_split(x.to_numpy(), len(x) // 1000 + 1)
+            yield pd.Series([cells for part in parts if len(part) for cells in cells_of(part, shared.value, min_cosine)])
 
     members = stored(compared.select("node", "n", "embedding", visited("embedding").alias("cells")), "vector-cells")
     found = stored(_compare(members, min_cosine), "vector-links")
@@ -93,12 +107,17 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, probes: int = P
 
 def _compare(members: DataFrame, min_cosine: float) -> DataFrame:
     """Per vector and pair of blocks: the number of close vectors (``n_near``) and one of the links that connect them."""
-    visits = members.withColumn("cell", F.explode("cells"))
-    blocks = visits.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    visits = members.select("node", "n", "embedding", F.posexplode("cells").alias("visit", "cell"))
+    in_blocks = lambda is_counted: F.ceil(F.count_if(is_counted) / BLOCK).cast("int")
+    blocks = visits.groupBy("cell").agg(
+        in_blocks(F.col("visit") == 0).alias("homes"), in_blocks(F.col("visit") > 0).alias("guests")
+    )
+    at_home, key = F.col("visit") == 0, F.xxhash64("node")
+    own = F.when(at_home, F.pmod(key, F.col("homes"))).otherwise(F.col("homes") + F.pmod(key, F.col("guests"))).cast("int")
+    last = F.when(at_home, F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1  # visitors don't meet each other
     pairs = (
-        visits.join(F.broadcast(blocks), "cell")  # a row for each cell, of which the sample bounds the number
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        visits.join(F.broadcast(blocks), "cell").where("homes > 0")  # a row for each cell, of which the sample bounds the number
+        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
 
@@ -112,14 +131,6 @@ def _compare(members: DataFrame, min_cosine: float) -> DataFrame:
         near = unit(np.stack(a.embedding).astype(float)) @ unit(np.stack(b.embedding).astype(float)).T >= min_cosine
         if same:
             np.fill_diagonal(near, False)
-        i, j = np.nonzero(near)
-        if len(i):  # a pair that shares several cells counts in the first of them
-            ca, cb, cell = np.stack(a.cells), np.stack(b.cells), group.cell.iloc[0]
-            earlier = np.zeros(len(i), bool)
-            for k in range(ca.shape[1]):
-                for m in range(cb.shape[1]):
-                    earlier |= (ca[i, k] == cb[j, m]) & (ca[i, k] < cell)
-            near[i[earlier], j[earlier]] = False
         out = [_links(a, b, near)]
         if not same:
             out.append(_links(b, a, near.T))

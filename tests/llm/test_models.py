@@ -120,7 +120,19 @@ def test_close_vectors_equal_brute_force(spark, monkeypatch):
     u = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
     links = (u @ u.T >= 0.9).sum(1) - 1
     got = np.array([found[i].n_links for i in range(len(x))])
-    assert (got <= links).all() and got.sum() >= 0.97 * links.sum() > 0
+    assert (got == links).all() and links.sum() > 0
     assert all((found[500 + i].n_links, found[500 + i].component_id) == (0, 500 + i) for i in range(len(odd)))
     assert found[300].component_id == found[150].component_id  # equal vectors
     assert vector_dedup.near_duplicates(rows.where("false")).count() == 0
+
+
+def test_all_links_of_a_large_group_of_near_copies(spark, monkeypatch):
+    """A group of near copies that is spread over many cells keeps all its links."""
+    monkeypatch.setattr(vector_dedup, "BLOCK", 50)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 16))
+    x[:1000] = x[0] + rng.normal(size=(1000, 16)) * 0.2
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_dedup.near_duplicates(rows).collect()}
+    assert [found[i] for i in range(len(x))] == ((u @ u.T >= 0.9).sum(1) - 1).tolist()
