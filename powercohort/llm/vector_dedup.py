@@ -5,8 +5,8 @@ of a cell are compared with each other and with visitors: the vectors of other c
 to have a close one beyond it.  So every close pair is compared, exactly once.
 Large cells are cut into blocks, and every pair of blocks is a group of its own, so no group grows with the data.
 
-Vectors that are null, of another length than most, zero, or hold null or non-finite components have no direction:
-they link with nothing and are their own component.  Equal vectors are compared once and counted each.  A null
+Vectors of different lengths are never close; each length has cells of its own.  Vectors that are null, zero, or hold null
+or non-finite components have no direction: they link with nothing and are their own component.  Equal vectors are compared once and counted each.  A null
 ``vec_id`` keeps its row, and takes part in links, but is never a component's id unless all ids in it are null.
 """
 
@@ -62,44 +62,50 @@ def cells_of(vectors: np.ndarray, centres: np.ndarray, min_cosine: float) -> lis
     return [np.append(h, np.nonzero(w)[0]).astype("int32") for h, w in zip(home, within, strict=True)]
 
 
-def _classes(vectors: DataFrame) -> tuple[DataFrame, int | None]:
-    """Distinct usable vectors with a key of their own, their count and smallest id; and their common length."""
+def _classes(vectors: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Distinct usable vectors with a key of their own, their count and smallest id; and how many have each length."""
     usable = F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     ) & F.exists("embedding", lambda x: x != 0)
     found = vectors.where(usable).groupBy("embedding").agg(F.count("*").alias("n"), F.min("vec_id").alias("first_id"))
     found = stored(found.withColumn("node", F.monotonically_increasing_id()), "vector-classes")
-    most = found.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    return found, most and most.width
+    widths = found.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("vectors"))
+    return found, {r.width: r.vectors for r in widths.collect()}
 
 
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, sample: int = SAMPLE) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links`` (others linked directly) and ``component_id`` (smallest id reachable)."""
-    classes, width = _classes(vectors)
-    if width is None:
+    classes, widths = _classes(vectors)
+    if not widths:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    compared = classes.where(F.size("embedding") == width)
-    picked = compared.orderBy(F.xxhash64("embedding"), "node").limit(sample).select("embedding").toPandas()
-    centres = fit_cells(unit(np.stack(picked.embedding).astype(float)), -(-compared.count() // BLOCK))
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)  # at most `sample` centres
+    centres = {}
+    for width, number in widths.items():
+        if number > BLOCK:  # fewer are one cell
+            compared = classes.where(F.size("embedding") == width)
+            picked = compared.orderBy(F.xxhash64("embedding"), "node").limit(sample).select("embedding").toPandas()
+            centres[width] = fit_cells(unit(np.stack(picked.embedding).astype(float)), -(-number // BLOCK))
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)  # at most `sample` centres for each length
 
     @F.pandas_udf("array<int>")
     def visited(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for x in batches:
-            parts = np.array_split(x.to_numpy(), len(x) // 1000 + 1)
-            yield pd.Series([cells for part in parts if len(part) for cells in cells_of(part, shared.value, min_cosine)])
-
-    members = stored(compared.select("node", "n", "embedding", visited("embedding").alias("cells")), "vector-cells")
+            cells = pd.Series([[0]] * len(x), x.index)
+            for width, same in x.groupby(x.map(len)):
+                if width in shared.value:
+                    for at in range(0, len(same), 1000):
+                        part = same.iloc[at : at + 1000]
+                        found = cells_of(part.to_numpy(), shared.value[width], min_cosine)
+                        cells[part.index] = pd.Series(found, part.index)
+            yield cells
+
+    members = stored(classes.select("node", "n", "embedding", visited("embedding").alias("cells")), "vector-cells")
     found = stored(_compare(members, min_cosine), "vector-links")
     counts = found.groupBy("node").agg(F.sum("n_near").alias("n_near"))
     roots = connected_components(found.where("link IS NOT NULL").select("node", "link")).withColumnRenamed("root", "top")
     joined = classes.join(counts, "node", "left").join(roots, "node", "left").withColumn("top", F.coalesce("top", "node"))
     ids = joined.groupBy("top").agg(F.min("first_id").alias("component_id"))
-    links = F.when(F.size("embedding") == width, F.col("n") - 1 + F.coalesce("n_near", F.lit(0))).otherwise(0)
-    known = joined.withColumn("n_links", links).join(ids, "top")
-    known = known.select(
-        "embedding", "n_links", F.when(F.size("embedding") == width, F.col("component_id")).alias("component_id")
-    )
+    links = F.col("n") - 1 + F.coalesce("n_near", F.lit(0))
+    known = joined.withColumn("n_links", links).join(ids, "top").select("embedding", "n_links", "component_id")
     return vectors.select("vec_id", "embedding").join(known, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )
@@ -107,16 +113,17 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, sample: int = S
 
 def _compare(members: DataFrame, min_cosine: float) -> DataFrame:
     """Per vector and pair of blocks: the number of close vectors (``n_near``) and one of the links that connect them."""
-    visits = members.select("node", "n", "embedding", F.posexplode("cells").alias("visit", "cell"))
+    width = F.size("embedding").alias("width")
+    visits = members.select("node", "n", "embedding", width, F.posexplode("cells").alias("visit", "cell"))
     in_blocks = lambda is_counted: F.ceil(F.count_if(is_counted) / BLOCK).cast("int")
-    blocks = visits.groupBy("cell").agg(
+    blocks = visits.groupBy("width", "cell").agg(
         in_blocks(F.col("visit") == 0).alias("homes"), in_blocks(F.col("visit") > 0).alias("guests")
     )
     at_home, key = F.col("visit") == 0, F.xxhash64("node")
     own = F.when(at_home, F.pmod(key, F.col("homes"))).otherwise(F.col("homes") + F.pmod(key, F.col("guests"))).cast("int")
     last = F.when(at_home, F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1  # visitors don't meet each other
     pairs = (
-        visits.join(F.broadcast(blocks), "cell").where("homes > 0")  # a row for each cell, of which the sample bounds the number
+        visits.join(F.broadcast(blocks), ["width", "cell"]).where("homes > 0")  # a row for each cell, of which the sample bounds the number
         .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
@@ -136,7 +143,7 @@ def _compare(members: DataFrame, min_cosine: float) -> DataFrame:
             out.append(_links(b, a, near.T))
         return pd.concat(out)
 
-    return pairs.groupBy("cell", "low", "high").applyInPandas(close, "node long, n_near long, link long")
+    return pairs.groupBy("width", "cell", "low", "high").applyInPandas(close, "node long, n_near long, link long")
 
 
 def _links(a: pd.DataFrame, b: pd.DataFrame, near: np.ndarray) -> pd.DataFrame:

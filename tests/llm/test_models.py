@@ -136,3 +136,9 @@ def test_all_links_of_a_large_group_of_near_copies(spark, monkeypatch):
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     found = {r.vec_id: r.n_links for r in vector_dedup.near_duplicates(rows).collect()}
     assert [found[i] for i in range(len(x))] == ((u @ u.T >= 0.9).sum(1) - 1).tolist()
+
+
+def test_vectors_of_a_rarer_length_link_with_each_other(spark):
+    rows = [(i, [float(i), 1.0, 0.0, 0.0]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [2.0, 4.1]), (13, [-1.0, 0.0])]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("vec_id >= 10")
+    assert sorted(map(tuple, found.collect())) == [(10, 2, 10), (11, 2, 10), (12, 2, 10), (13, 0, 13)]
