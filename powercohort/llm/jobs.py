@@ -12,20 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powercohort.llm import (
-    bpe, chat_format, decontamination, language_id, lm_scoring, quality, simhash, token_counts, toxicity, vector_dedup,
+    bpe, chat_format, decontamination, language_id, lm_scoring, packing, quality, simhash, token_counts, toxicity, vector_dedup,
 )
 from powercohort.llm.tables import held_out
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def vocabulary_file() -> str:
-    """The tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_file(name: str = VOCABULARY) -> str:
+    """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +91,16 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every training sequence that the documents are cut into: its place in its document, and a checksum of its token ids."""
+    docs = read(spark, folder, "documents")
+    tokens = packing.document_tokens(F.col("text"), packing.ByteTokenizer(docs, vocabulary_file(BYTE_VOCABULARY)))
+    packed = packing.pack(docs.select("doc_id", tokens.alias("tokens")))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe what the formatted text and its loss mask read back as."""
     made = chat_format.format_conversations(turns)
