@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from powercohort.llm.tables import stored
+
 SPAN = 1024
 
 
@@ -20,8 +22,10 @@ def length_histogram(lengths: DataFrame, n_tokens: str = "n_tokens") -> DataFram
     ``n_docs`` documents have exactly L tokens; ``docs_over`` have more; a limit of L keeps ``tokens_kept`` of the
     ``tokens_total`` tokens and cuts ``tokens_cut``; ``quantile`` is the share of documents that fit.
     Sums run first over spans of lengths and then inside each span, so that no task holds all lengths.
+    The counts, a row per length, are stored first, so that ``lengths`` is computed once.
     """
     counts = lengths.groupBy(F.col(n_tokens).cast("long").alias("n_tokens")).agg(F.count("*").alias("n_docs"))
+    counts = stored(counts, "length-counts")
     counts = counts.withColumns({"span": F.floor(F.col("n_tokens") / SPAN), "tokens": F.col("n_tokens") * F.col("n_docs")})
     spans = counts.groupBy("span").agg(F.sum("n_docs").alias("span_docs"), F.sum("tokens").alias("span_tokens"))
     beyond = Window.orderBy(F.desc("span")).rowsBetween(Window.unboundedPreceding, -1)
