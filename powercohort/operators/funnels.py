@@ -10,12 +10,12 @@ event.  A device enters the cohort with a converting session and a session with
 qualifying activity.  An optional attribute condition filters event rows before
 sessions are cut, so it can split sessions.
 
-Cohorts need only per-session aggregates (first and last step times), computed
-by one grouped aggregation per (device, session) with map-side partial
-aggregation, so a very busy device costs no single task more than its share.
-The row-level states (:func:`funnel_event_states`) use running windows per
-(device, session, time chunk) plus a carry-in from earlier chunks of the same
-session, for the same reason.
+Cohorts need only the step times of each session, which merge from the activity of
+time chunks (:mod:`~powercohort.operators.sessions`): events are read once, aggregated
+before they are shuffled, and never sorted.  The row-level states
+(:func:`funnel_event_states`) use running windows per (device, time chunk) plus what
+earlier chunks of the same session carry in, so a very busy device is spread over many
+tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from powercohort.functions.predicates import Condition, EventSpec, as_condition
 from powercohort.functions.timecols import epoch_seconds
-from powercohort.operators.sessions import DEFAULT_CHUNK_SECONDS, DEFAULT_GAP_SECONDS, sessionize
+from powercohort.operators.sessions import DEFAULT_GAP_SECONDS, activity, chunk_of, number_sessions, sessionize, sessions_of
 from powercohort.operators.windows import events_window, with_event_fields
 
 # Events that show the device was really in use (exact names).
@@ -51,11 +51,9 @@ def funnel_events(events: DataFrame, as_of=None, condition: Condition | tuple |
     return cond.apply(ev) if cond is not None else ev
 
 
-def session_events(events: DataFrame, as_of=None, gap_seconds: float = DEFAULT_GAP_SECONDS,
-                   condition=None, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, keep_internal: bool = False) -> DataFrame:
+def session_events(events: DataFrame, as_of=None, gap_seconds: float = DEFAULT_GAP_SECONDS, condition=None) -> DataFrame:
     """Window events (after the condition) numbered into sessions."""
-    return sessionize(funnel_events(events, as_of, condition), gap_seconds, chunk_seconds=chunk_seconds,
-                      keep_internal=keep_internal)
+    return sessionize(funnel_events(events, as_of, condition), gap_seconds)
 
 
 def _step_col(spec: EventSpec | None, columns) -> Column:
@@ -72,111 +70,95 @@ def converts(first1: Column, first2: Column, last2: Column, limit_seconds=None)
     return F.coalesce(first1.isNotNull() & (last2 >= first1) & within, F.lit(False))
 
 
-def session_step_times(sessions: DataFrame, step1, step2, qualifying=QUALIFYING_EVENTS) -> DataFrame:
-    """Per (device, session): qualifying flag, first step-1, first and last step-2 times, first event."""
+def step_activity(events: DataFrame, step1, step2, gap_seconds: float = DEFAULT_GAP_SECONDS,
+                  qualifying=QUALIFYING_EVENTS) -> DataFrame:
+    """Activity per device and time chunk with ``first1``, ``first2``, ``last2`` (step times) and ``qualifying``."""
     s1, s2 = _steps(step1, step2)
-    cols = sessions.columns
-    c1, c2 = _step_col(s1, cols), _step_col(s2, cols)
-    return sessions.groupBy("device_id", "session_num").agg(
-        F.bool_or(F.coalesce(F.col("event_name").isin(*qualifying), F.lit(False))).alias("qualifying"),
-        F.min(F.when(c1, F.col("ts"))).alias("first1"),
-        F.min(F.when(c2, F.col("ts"))).alias("first2"),
-        F.max(F.when(c2, F.col("ts"))).alias("last2"),
-        F.min("ts").alias("session_start"),
+    c1, c2 = _step_col(s1, events.columns), _step_col(s2, events.columns)
+    return activity(
+        events, gap_seconds, first1=F.when(c1, F.col("ts")), first2=F.when(c2, F.col("ts")), last2=F.when(c2, F.col("ts")),
+        qualifying=F.coalesce(F.col("event_name").isin(*qualifying), F.lit(False)),
     )
 
 
-def funnel_cohort_from_sessions(sessions: DataFrame, step1, step2, limit_seconds=None,
-                                qualifying=QUALIFYING_EVENTS) -> DataFrame:
+def funnel_sessions(chunks: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, limit_seconds=None) -> DataFrame:
+    """One row per session of :func:`step_activity`, with whether it ``converts`` within the limit."""
+    converted = converts(F.col("first1"), F.col("first2"), F.col("last2"), limit_seconds)
+    return sessions_of(chunks, gap_seconds).withColumn("converts", converted)
+
+
+def cohort_of(sessions: DataFrame) -> DataFrame:
     """Devices with a converting session and a qualifying session (maybe another one)."""
-    per = session_step_times(sessions, step1, step2, qualifying)
-    per = per.withColumn("converts", converts(F.col("first1"), F.col("first2"), F.col("last2"), limit_seconds))
-    return (
-        per.groupBy("device_id")
-        .agg(F.bool_or("converts").alias("c"), F.bool_or("qualifying").alias("q"))
-        .where("c AND q")
-        .select("device_id")
-    )
+    per_device = sessions.groupBy("device_id").agg(F.bool_or("converts").alias("c"), F.bool_or("qualifying").alias("q"))
+    return per_device.where("c AND q").select("device_id")
 
 
 def funnel_cohort(events: DataFrame, step1, step2, as_of=None, gap_seconds: float = DEFAULT_GAP_SECONDS,
-                  limit_seconds=None, condition=None, qualifying=QUALIFYING_EVENTS,
-                  chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                  limit_seconds=None, condition=None, qualifying=QUALIFYING_EVENTS) -> DataFrame:
     """Devices that completed the step-1 -> step-2 funnel within the limit in a session.
 
     ``step1=None`` gives the event cohort: step 1 is each session's first event.
     """
-    _steps(step1, step2)
-    sessions = session_events(events, as_of, gap_seconds, condition, chunk_seconds)
-    return funnel_cohort_from_sessions(sessions, step1, step2, limit_seconds, qualifying)
+    chunks = step_activity(funnel_events(events, as_of, condition), step1, step2, gap_seconds, qualifying)
+    return cohort_of(funnel_sessions(chunks, gap_seconds, limit_seconds))
 
 
 def event_cohort(events: DataFrame, step, as_of=None, gap_seconds: float = DEFAULT_GAP_SECONDS,
-                 limit_seconds=None, condition=None, qualifying=QUALIFYING_EVENTS,
-                 chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                 limit_seconds=None, condition=None, qualifying=QUALIFYING_EVENTS) -> DataFrame:
     """Devices whose primary event came within the limit of a session's first event."""
-    return funnel_cohort(events, None, step, as_of, gap_seconds, limit_seconds, condition, qualifying, chunk_seconds)
+    return funnel_cohort(events, None, step, as_of, gap_seconds, limit_seconds, condition, qualifying)
 
 
 def event_metric_cohort(events: DataFrame, daily: DataFrame, step1, step2, op: str, value, as_of=None,
                         measure: str = "tvt_sec", gap_seconds: float = DEFAULT_GAP_SECONDS, limit_seconds=None,
-                        condition=None, qualifying=QUALIFYING_EVENTS,
-                        chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                        condition=None, qualifying=QUALIFYING_EVENTS) -> DataFrame:
     """Devices of the funnel (or, without step 1, event) cohort that also pass a usage threshold."""
     from powercohort.operators.cohorts import metric_cohort
 
-    cohort = funnel_cohort(events, step1, step2, as_of, gap_seconds, limit_seconds, condition, qualifying,
-                           chunk_seconds)
+    cohort = funnel_cohort(events, step1, step2, as_of, gap_seconds, limit_seconds, condition, qualifying)
     return metric_cohort(daily, op, value, measure, cohort)
 
 
-def funnel_event_states(sessions: DataFrame, step1, step2) -> DataFrame:
-    """Per event: whether step 1, step 2 and step 2 after step 1 have happened so far in its session.
+def funnel_event_states(events: DataFrame, step1, step2, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Per event: its session, and whether step 1, step 2 and step 2 after step 1 have happened so far in it.
 
     'So far' means rows of the same device and session with ``ts`` up to the
     event's own (ties included).  ``has_*`` are 1 or NULL; ``ts_condition*`` are
-    the earliest matching times.  Needs sessions built with
-    ``keep_internal=True``.
+    the earliest matching times.  Activity is read once for session numbers and
+    for what earlier chunks carry in, and events once for the rows themselves.
     """
     s1, s2 = _steps(step1, step2)
-    cols = sessions.columns
-    c1, c2 = _step_col(s1, cols), _step_col(s2, cols)
-    ev = sessions.withColumn("_t1", F.when(c1, F.col("ts"))).withColumn("_t2", F.when(c2, F.col("ts")))
-    part = ["device_id", "session_num", "_chunk"]
-    run = Window.partitionBy(*part).orderBy("_us")  # RANGE frame: ties see each other
-    ev = (
-        ev.withColumn("_r1", F.min("_t1").over(run))
-        .withColumn("_r2", F.min("_t2").over(run))
-        .withColumn("_m2", F.max("_t2").over(run))
-    )
-    chunk = ev.groupBy(*part).agg(F.min("_t1").alias("_k1"), F.min("_t2").alias("_k2"), F.max("_t2").alias("_km"))
-    earlier = Window.partitionBy("device_id", "session_num").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a chunk's first session can have rows in earlier chunks, so at most one carry row per
-    # (device, chunk) is non-empty.  Joining on (device, chunk) reuses the events' partitioning.
-    carry = chunk.select(
-        "device_id", "_chunk", F.col("session_num").alias("_carried"),
-        F.min("_k1").over(earlier).alias("_c1"),
-        F.min("_k2").over(earlier).alias("_c2"),
-        F.max("_km").over(earlier).alias("_cm"),
-    ).where(F.col("_c1").isNotNull() | F.col("_c2").isNotNull() | F.col("_cm").isNotNull())
-    ev = ev.join(carry, on=["device_id", "_chunk"], how="left")
-    same = F.col("_carried") == F.col("session_num")
-    ev = ev.select(
-        "*", F.when(same, F.col("_c1")).alias("_p1"), F.when(same, F.col("_c2")).alias("_p2"),
-        F.when(same, F.col("_cm")).alias("_pm"),
+    c1, c2 = _step_col(s1, events.columns), _step_col(s2, events.columns)
+    earlier = Window.partitionBy("device_id", "session_num").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = number_sessions(step_activity(events, step1, step2, gap_seconds), gap_seconds).select(
+        "device_id", "chunk", "session_num", F.min("first1").over(earlier).alias("_p1"),
+        F.min("first2").over(earlier).alias("_p2"), F.max("last2").over(earlier).alias("_pm"),
     )
-    t1 = F.least("_p1", "_r1")
-    t2 = F.least("_p2", "_r2")
-    m2 = F.greatest("_pm", "_m2")
-    one = F.lit(1).cast("int")
-    return ev.select(
+    run = Window.partitionBy("device_id", "chunk").orderBy("ts")  # RANGE frame: ties see each other
+    in_chunk = events.withColumn("chunk", chunk_of("ts", gap_seconds)).withColumns({
+        "_r1": F.min(F.when(c1, F.col("ts"))).over(run), "_r2": F.min(F.when(c2, F.col("ts"))).over(run),
+        "_rm": F.max(F.when(c2, F.col("ts"))).over(run),
+    })
+    t1, t2, m2 = F.least("_p1", "_r1"), F.least("_p2", "_r2"), F.greatest("_pm", "_rm")
+    return in_chunk.join(carried, ["device_id", "chunk"]).select(
         "event_id", "device_id", "session_num", "ts",
-        F.when(t1.isNotNull(), one).alias("has_condition1"),
-        t1.alias("ts_condition1"),
-        F.when(t2.isNotNull(), one).alias("has_condition2"),
-        t2.alias("ts_condition2"),
-        F.when(m2 >= t1, one).alias("has_condition1_condition2"),
-        "event_name",
+        F.when(t1.isNotNull(), 1).alias("has_condition1"), t1.alias("ts_condition1"),
+        F.when(t2.isNotNull(), 1).alias("has_condition2"), t2.alias("ts_condition2"),
+        F.when(m2 >= t1, 1).alias("has_condition1_condition2"), "event_name",
+    )
+
+
+def step_distances(states: DataFrame) -> DataFrame:
+    """Sessions and devices by the number of events from step 1 to the first step 2 that follows it.
+
+    The distance is a session's rows from its first step 1 on, less those from the first ordered step 2 on: two counts of
+    running states, so no event needs its place in the session.  Steps at the same time are 0 apart.
+    """
+    each = states.groupBy("device_id", "session_num").agg(
+        F.count("has_condition1").alias("_from1"), F.count("has_condition1_condition2").alias("_from2")
+    ).where("_from2 > 0")
+    return each.groupBy((F.col("_from1") - F.col("_from2")).alias("condition_difference")).agg(
+        F.count("*").alias("sessions"), F.count_distinct("device_id").alias("devices")
     )
 
 

@@ -4,123 +4,94 @@ A new session starts at an event whose previous event of the same device is
 more than ``gap`` earlier; a gap of exactly ``gap`` stays in the session, events
 with equal timestamps always share one, and sessions span platforms.
 
-Skew-safe plan.  One device may hold a large share of all events, so no window
-is ever partitioned by device alone.  Events are cut into fixed time chunks
-(default 15 minutes) and every row-level window runs per (device, chunk):
-
-1. within each chunk: the previous event's time (``lag``) and a running count of
-   in-chunk session starts;
-2. a per-chunk table (first and last time, in-chunk starts), far smaller than
-   the events, supplies what crosses chunk borders: whether the chunk's first
-   event starts a session and how many sessions earlier chunks started;
-3. joined back on (device, chunk), that gives each event's session number.
-
-A device's events are thus spread over as many tasks as it has active chunks,
-and only the small per-chunk table is ordered per device.  Choose
-``chunk_seconds`` so that the busiest device's events in one chunk fit a task.
+Everything rests on *activity*: one row per device and time chunk, where a chunk
+is shorter than the gap.  All events of a chunk then belong to one session, so
+no event is ever sorted.  Activity rows merge: an event is an activity row of
+one event, rows of a chunk make the chunk's row, and chunks make sessions, always
+by the same aggregates (:data:`MERGES`).  Map-side aggregation reduces a busy
+device to its active chunks before anything is shuffled, and only these few
+rows are ordered per device.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from powercohort.functions.timecols import MICROS_PER_SECOND, epoch_micros
 
 DEFAULT_GAP_SECONDS = 30 * 60
-DEFAULT_CHUNK_SECONDS = 15 * 60
+LONGEST_CHUNK_SECONDS = 15 * 60
 
+#: How activity rows merge: times of the first and last event and of funnel steps, event counts, and flags.
+MERGES = {
+    "start": F.min, "end": F.max, "events": F.sum, "first1": F.min, "first2": F.min, "last2": F.max,
+    "qualifying": F.bool_or,
+}
 
-def with_chunks(events: DataFrame, ts: str = "ts", chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Add ``_us`` (epoch microseconds of ``ts``) and ``_chunk`` (its time chunk)."""
-    if chunk_seconds <= 0:
-        raise ValueError("chunk_seconds must be positive")
-    return events.withColumn("_us", epoch_micros(ts)).withColumn(
-        "_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * MICROS_PER_SECOND)).cast("long")
-    )
 
+def chunk_of(ts, gap_seconds: float) -> Column:
+    """Number of the time chunk that ``ts`` lies in; chunks are no longer than the gap."""
+    length = max(1, int(min(gap_seconds, LONGEST_CHUNK_SECONDS) * MICROS_PER_SECOND))
+    return F.floor(epoch_micros(ts) / F.lit(length)).cast("long")
 
-def sessionize(events: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, key: str = "device_id",
-               ts: str = "ts", chunk_seconds: int = DEFAULT_CHUNK_SECONDS, keep_internal: bool = False) -> DataFrame:
-    """Add a 1-based ``session_num`` per ``key``; one output row per input row.
 
-    With ``keep_internal`` the helper columns ``_us`` and ``_chunk`` stay, so
-    later per-session windows can reuse the (device, chunk) partitioning.
-    """
-    gap_us = F.lit(int(round(gap_seconds * MICROS_PER_SECOND)))
-    ev = with_chunks(events, ts, chunk_seconds)
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us")
-    prev = F.lag("_us").over(in_chunk)
-    ev = ev.withColumn("_cut", F.when(prev.isNotNull() & ((F.col("_us") - prev) > gap_us), F.lit(1)).otherwise(F.lit(0)))
-    # Default frame (RANGE up to the current row): tied events get the same count.
-    ev = ev.withColumn("_cuts", F.sum("_cut").over(in_chunk))
-
-    chunks = ev.groupBy(key, "_chunk").agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.sum("_cut").alias("_inner")
-    )
-    by_device = Window.partitionBy(key).orderBy("_chunk")
-    prev_last = F.lag("_last").over(by_device)
-    chunks = chunks.withColumn(
-        "_opens", F.when(prev_last.isNull() | ((F.col("_first") - prev_last) > gap_us), F.lit(1)).otherwise(F.lit(0))
-    )
-    chunks = chunks.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum(F.col("_opens") + F.col("_inner")).over(by_device.rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(key, "_chunk", (F.col("_before") + F.col("_opens")).alias("_base"))
-
-    out = ev.join(chunks, on=[key, "_chunk"], how="inner").withColumn(
-        "session_num", (F.col("_base") + F.col("_cuts")).cast("long")
+def merge_activity(rows: DataFrame, *by: str) -> DataFrame:
+    """Merge activity rows that agree in ``by``; measures that the rows don't have are left out."""
+    return rows.groupBy(*by).agg(*[merge(c).alias(c) for c, merge in MERGES.items() if c in rows.columns])
+
+
+def activity(events: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, by: tuple[str, ...] = ("device_id",),
+             **measures: Column) -> DataFrame:
+    """One activity row per device and chunk: ``chunk``, ``start``, ``end``, ``events`` and the given measures."""
+    each = events.select(
+        *by, chunk_of("ts", gap_seconds).alias("chunk"), F.col("ts").alias("start"), F.col("ts").alias("end"),
+        F.lit(1).cast("long").alias("events"), *[c.alias(name) for name, c in measures.items()],
     )
-    drop = ["_cut", "_cuts", "_base"] + ([] if keep_internal else ["_us", "_chunk"])
-    return out.drop(*drop)
+    return merge_activity(each, *by, "chunk")
+
 
+def pause_before(by: tuple[str, ...] = ("device_id",)) -> Column:
+    """Microseconds from a device's previous activity row to this one; null for its first."""
+    before = F.lag("end").over(Window.partitionBy(*by).orderBy("chunk"))
+    return epoch_micros("start") - epoch_micros(before)
 
-def event_gaps(events: DataFrame, key: str = "device_id", ts: str = "ts",
-               chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """Time from each event to the previous event of the same device, in microseconds.
 
-    Returns ``(inner, border)``: gaps between consecutive events inside a chunk,
-    and gaps from a chunk's first event back to the previous active chunk's last
-    event.  Together they hold every consecutive gap exactly once (a device's
-    first event has none), so the number of sessions for a gap ``g`` is the
-    number of devices plus the number of gaps longer than ``g``.
+def number_sessions(chunks: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Add the 1-based ``session_num`` of its device to every activity row."""
+    opens = F.coalesce((F.col("_pause") > F.lit(int(round(gap_seconds * MICROS_PER_SECOND)))).cast("long"), F.lit(1))
+    so_far = Window.partitionBy("device_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    return chunks.withColumn("_pause", pause_before()).withColumn("session_num", F.sum(opens).over(so_far)).drop("_pause")
+
+
+def sessions_of(chunks: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """One row per session: its merged activity."""
+    return merge_activity(number_sessions(chunks, gap_seconds), "device_id", "session_num")
+
+
+def sessionize(events: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Add ``session_num`` to every event; one output row per input row.
+
+    The activity scan reads only devices and times; its session numbers are
+    joined back by device and chunk.
     """
-    ev = with_chunks(events.select(key, ts), ts, chunk_seconds)
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us")
-    inner = ev.select(key, (F.col("_us") - F.lag("_us").over(in_chunk)).alias("gap_us")).where("gap_us IS NOT NULL")
-    chunks = ev.groupBy(key, "_chunk").agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"))
-    by_device = Window.partitionBy(key).orderBy("_chunk")
-    border = chunks.select(key, (F.col("_first") - F.lag("_last").over(by_device)).alias("gap_us")).where(
-        "gap_us IS NOT NULL"
-    )
-    return inner, border
+    numbers = number_sessions(activity(events, gap_seconds), gap_seconds).select("device_id", "chunk", "session_num")
+    return events.withColumn("chunk", chunk_of("ts", gap_seconds)).join(numbers, ["device_id", "chunk"]).drop("chunk")
 
 
-def session_gaps(events: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, key: str = "device_id",
-                 ts: str = "ts", chunk_seconds: int = DEFAULT_CHUNK_SECONDS, ties: str = "event_id") -> DataFrame:
+def session_gaps(events: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, ties: str = "event_id") -> DataFrame:
     """Add ``next_ts`` (the device's next event time) and ``session_counter`` (1 when it is more than
     ``gap`` later, else 0).  Events at the same time follow each other by ``ties``.
 
     The next event inside a chunk comes from ``lead`` per (device, chunk); for a
-    chunk's last events it is the first event of the device's next active
-    chunk, from the per-chunk table.
+    chunk's last event it is the start of the device's next active chunk.
     """
-    gap_us = F.lit(int(round(gap_seconds * MICROS_PER_SECOND)))
-    ev = with_chunks(events, ts, chunk_seconds)
-    in_chunk = Window.partitionBy(key, "_chunk").orderBy("_us", ties)
-    ev = ev.withColumn("_next_us", F.lead("_us").over(in_chunk)).withColumn("_next_ts", F.lead(ts).over(in_chunk))
-    chunks = ev.groupBy(key, "_chunk").agg(F.min("_us").alias("_first_us"), F.min(ts).alias("_first_ts"))
-    by_device = Window.partitionBy(key).orderBy("_chunk")
-    chunks = chunks.select(
-        key, "_chunk",
-        F.lead("_first_us").over(by_device).alias("_after_us"),
-        F.lead("_first_ts").over(by_device).alias("_after_ts"),
-    )
-    out = ev.join(chunks, on=[key, "_chunk"], how="inner")
-    nxt_us = F.coalesce("_next_us", "_after_us")
-    return out.withColumn("next_ts", F.coalesce("_next_ts", "_after_ts")).withColumn(
-        "session_counter", F.when((nxt_us - F.col("_us")) > gap_us, F.lit(1)).otherwise(F.lit(0))
-    ).drop("_us", "_chunk", "_next_us", "_next_ts", "_after_us", "_after_ts")
+    in_chunk = Window.partitionBy("device_id", "chunk").orderBy("ts", ties)
+    following = F.lead("start").over(Window.partitionBy("device_id").orderBy("chunk"))
+    chunks = activity(events, gap_seconds).select("device_id", "chunk", following.alias("_after"))
+    found = events.withColumn("chunk", chunk_of("ts", gap_seconds)).withColumn("_next", F.lead("ts").over(in_chunk))
+    pause = epoch_micros("next_ts") - epoch_micros("ts")
+    ends = F.coalesce(pause > F.lit(int(round(gap_seconds * MICROS_PER_SECOND))), F.lit(False))
+    return found.join(chunks, ["device_id", "chunk"]).withColumn("next_ts", F.coalesce("_next", "_after")).withColumn(
+        "session_counter", ends.cast("int")
+    ).drop("chunk", "_next", "_after")

@@ -2,7 +2,7 @@
 
 Each answers a "how many devices / sessions if ..." question for several
 settings at once.  Where the settings share work, one pass computes all of them
-(e.g. session counts for every gap come from one set of consecutive-event gaps;
+(e.g. session counts for every gap come from one set of pauses;
 cohort sizes for every threshold from one set of per-device peaks).
 """
 
@@ -10,50 +10,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from powercohort.functions.platforms import platform_type
 from powercohort.functions.predicates import Condition
 from powercohort.functions.timecols import MICROS_PER_SECOND
 from powercohort.operators.cohorts import attribute_cohort, cumulative_measure, metric_threshold
-from powercohort.operators.funnels import (
-    QUALIFYING_EVENTS, converts, funnel_events, session_step_times,
-)
-from powercohort.operators.sessions import DEFAULT_CHUNK_SECONDS, event_gaps, sessionize
+from powercohort.operators.funnels import QUALIFYING_EVENTS, converts, funnel_events, funnel_sessions, step_activity
+from powercohort.operators.sessions import activity, merge_activity, pause_before
 from powercohort.operators.windows import events_window, hourly_window
 
 
-
-def sessions_by_gap(events: DataFrame, as_of=None, gaps_minutes: Sequence[int] = (5, 30, 60, 720),
-                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def sessions_by_gap(events: DataFrame, as_of=None, gaps_minutes: Sequence[int] = (5, 30, 60, 720)) -> DataFrame:
     """Sessions, devices and events in the window for each gap length.
 
-    The number of sessions for gap ``g`` is the number of devices plus the
-    number of consecutive-event gaps longer than ``g``; all gaps are counted in
-    one aggregation over the gaps computed once.
+    A session starts at a device's first event and after every pause longer than the gap.  Chunks no longer than the
+    smallest gap hold no such pause, so the pauses between them answer all gaps in one aggregation.
     """
-    ev = events_window(events, as_of)
-    inner, border = event_gaps(ev, chunk_seconds=chunk_seconds)
-    # One aggregation over event rows and gap rows together (each carries only its own field).
-    rows = ev.select("device_id", F.lit(None).cast("long").alias("gap_us"), F.lit(1).alias("_event")).unionByName(
-        inner.unionByName(border).select(
-            F.lit(None).cast("long").alias("device_id"), "gap_us", F.lit(0).alias("_event")
-        )
-    )
-    counts = rows.agg(
-        F.count_distinct("device_id").alias("devices"),
-        F.sum("_event").cast("long").alias("events"),
-        *[F.count(F.when(F.col("gap_us") > F.lit(int(g * 60 * MICROS_PER_SECOND)), 1)).alias(f"g{i}")
-          for i, g in enumerate(gaps_minutes)],
-    )
-    per_gap = F.array(
-        *[F.struct(F.lit(int(g)).cast("long").alias("gap_minutes"), F.col(f"g{i}").alias("_cuts"))
-          for i, g in enumerate(gaps_minutes)]
-    )
-    return counts.select(F.inline(per_gap), "devices", "events").select(
-        "gap_minutes", (F.col("_cuts") + F.col("devices")).alias("sessions"), "devices", "events"
+    chunks = activity(events_window(events, as_of), min(gaps_minutes) * 60).withColumn("pause", pause_before())
+    first = F.col("pause").isNull()
+    after = lambda minutes: F.count_if(first | (F.col("pause") > F.lit(int(minutes * 60 * MICROS_PER_SECOND))))
+    counts = chunks.agg(
+        F.count_if(first).alias("devices"), F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
+        F.array(*[F.struct(F.lit(int(g)).cast("long").alias("gap_minutes"), after(g).alias("sessions")) for g in gaps_minutes]).alias("gaps"),
     )
+    return counts.select(F.inline("gaps"), "devices", "events").select("gap_minutes", "sessions", "devices", "events")
 
 
 #: Seconds that no pause between two events exceeds: the limit of a funnel without one.
@@ -62,33 +44,30 @@ ANY_TIME = 2**60
 
 def funnel_devices_by_limit(events: DataFrame, as_of=None, step1="PageLoadEvent", step2="PlayProgressEvent",
                             gaps_minutes: Sequence[int] = (30, 720), limits_seconds: Sequence[int | None] = (None, 600),
-                            condition=None, qualifying=QUALIFYING_EVENTS,
-                            chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                            condition=None, qualifying=QUALIFYING_EVENTS) -> DataFrame:
     """Funnel cohort size for every (gap, limit) pair.
 
-    Sessions are cut once per gap; every limit is then one more conditional
-    aggregate of the same per-session table.
+    The activity of chunks no longer than the smallest gap is computed once and copied for each gap, which is a device key of
+    its own; every limit is then one more conditional aggregate of the same sessions.
     """
-    base = funnel_events(events, as_of, condition)
-    parts = []
-    for gap in gaps_minutes:
-        per = session_step_times(sessionize(base, gap * 60, chunk_seconds=chunk_seconds), step1, step2, qualifying)
-        flags = [
-            F.bool_or(converts(F.col("first1"), F.col("first2"), F.col("last2"), ANY_TIME if lim is None else lim)).alias(f"l{j}")
-            for j, lim in enumerate(limits_seconds)
-        ]
-        dev = per.groupBy("device_id").agg(F.bool_or("qualifying").alias("q"), *flags)
-        counts = dev.agg(*[F.count(F.when(F.col("q") & F.col(f"l{j}"), 1)).alias(f"d{j}")
-                           for j in range(len(limits_seconds))])
-        rows = F.array(
-            *[F.struct(F.lit(lim).cast("long").alias("limit_sec"), F.col(f"d{j}").alias("devices"))
-              for j, lim in enumerate(limits_seconds)]
-        )
-        parts.append(counts.select(F.lit(int(gap)).cast("long").alias("gap_minutes"), F.inline(rows)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    chunks = step_activity(funnel_events(events, as_of, condition), step1, step2, min(gaps_minutes) * 60, qualifying)
+    gaps = F.array(*[F.lit(int(g)).cast("long") for g in gaps_minutes])
+    by = ("device_id", "gap_minutes")
+    chunks = chunks.withColumn("gap_minutes", F.explode(gaps)).withColumn("pause", pause_before(by))
+    opens = F.coalesce((F.col("pause") > F.col("gap_minutes") * 60 * MICROS_PER_SECOND).cast("long"), F.lit(1))
+    so_far = Window.partitionBy(*by).orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    sessions = merge_activity(chunks.withColumn("session_num", F.sum(opens).over(so_far)), *by, "session_num")
+    within = lambda limit: converts(F.col("first1"), F.col("first2"), F.col("last2"), ANY_TIME if limit is None else limit)
+    devices = sessions.groupBy(*by).agg(
+        F.bool_or("qualifying").alias("q"), *[F.bool_or(within(x)).alias(f"l{i}") for i, x in enumerate(limits_seconds)]
+    )
+    counts = F.array(*[F.struct(F.lit(x).cast("long").alias("limit_sec"), F.count_if(F.col("q") & F.col(f"l{i}")).alias("devices"))
+                       for i, x in enumerate(limits_seconds)])
+    found = devices.groupBy("gap_minutes").agg(counts.alias("limits"))
+    # A gap without any event has no row yet; its counts are zero.
+    none = F.array(*[F.struct(F.lit(x).cast("long").alias("limit_sec"), F.lit(0).cast("long").alias("devices")) for x in limits_seconds])
+    every = events.sparkSession.range(1).select(F.explode(gaps).alias("gap_minutes"))
+    return every.join(found, "gap_minutes", "left").select("gap_minutes", F.inline(F.coalesce("limits", none)))
 
 
 def metric_cohort_sizes(hourly: DataFrame, daily: DataFrame, as_of=None, measure: str = "tvt_sec", op: str = ">=",
@@ -140,12 +119,10 @@ def event_vs_hourly_device_coverage(events: DataFrame, hourly: DataFrame, as_of=
 
 def funnel_conversion_daily(events: DataFrame, as_of=None, step1="PageLoadEvent", step2="PlayProgressEvent",
                             gap_seconds: float = 1800, limit_seconds=None, condition=None,
-                            qualifying=QUALIFYING_EVENTS, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                            qualifying=QUALIFYING_EVENTS) -> DataFrame:
     """Per day of a session's first event: sessions, converting and qualifying sessions, converting devices."""
-    base = funnel_events(events, as_of, condition)
-    per = session_step_times(sessionize(base, gap_seconds, chunk_seconds=chunk_seconds), step1, step2, qualifying)
-    per = per.withColumn("converts", converts(F.col("first1"), F.col("first2"), F.col("last2"), limit_seconds))
-    return per.groupBy(F.to_date("session_start").alias("day")).agg(
+    chunks = step_activity(funnel_events(events, as_of, condition), step1, step2, gap_seconds, qualifying)
+    return funnel_sessions(chunks, gap_seconds, limit_seconds).groupBy(F.to_date("start").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count(F.when(F.col("converts"), 1)).alias("converting"),
         F.count(F.when(F.col("qualifying"), 1)).alias("qualifying"),

@@ -337,14 +337,21 @@ def session_gaps(spark, root):
                        F.col("session_counter").cast("long").alias("session_counter"))
 
 
+def _states(spark, root) -> DataFrame:
+    return funnels.funnel_event_states(funnels.funnel_events(_t(spark, root).events, AS_OF), STEP1, STEP2)
+
+
 def funnel_event_states(spark, root):
-    sessions = funnels.session_events(_t(spark, root).events, AS_OF, keep_internal=True)
-    return funnels.funnel_event_states(sessions, STEP1, STEP2).drop("event_name")
+    return _states(spark, root).drop("event_name")
 
 
 def session_summary(spark, root):
-    sessions = funnels.session_events(_t(spark, root).events, AS_OF, keep_internal=True)
-    return funnels.session_summary(funnels.funnel_event_states(sessions, STEP1, STEP2))
+    return funnels.session_summary(_states(spark, root))
+
+
+def funnel_step_distances(spark, root):
+    """How many events sessions take from a page to playback, to choose a limit in steps."""
+    return funnels.step_distances(_states(spark, root))
 
 
 def funnel_cohort(spark, root):

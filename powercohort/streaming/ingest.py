@@ -8,11 +8,15 @@ on ``event_id`` and appended to a table partitioned by load ``date``.
   repeated after a stop replaces what it wrote before.
 * No event is lost, however late: redelivered copies are identical and share their load ``date``, so a batch is compared
   with the stored events of its own load dates only, and no state is kept between batches.
+* Tables that follow the stream, such as sessions, take each batch's new events under the same batch number, so they
+  need no checkpoint of their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +40,13 @@ class IngestPaths:
     checkpoint: str
 
 
+class Follower(Protocol):
+    """A table that is kept current by the stream."""
+
+    def take(self, new_events: DataFrame, batch: int) -> None:
+        """Take in a batch's new events, replacing what an earlier attempt at the same batch has left."""
+
+
 def _valid() -> F.Column:
     ok = F.lit(True)
     for c in REQUIRED:
@@ -51,38 +62,42 @@ def event_file_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def ingest_batch(events: DataFrame, batch: int, paths: IngestPaths) -> None:
-    """Append the batch's new events to the table, and its incomplete rows to the quarantine."""
+def ingest_batch(events: DataFrame, batch: int, paths: IngestPaths, followers: Sequence[Follower] = ()) -> None:
+    """Append the batch's new events to the table, and its incomplete rows to the quarantine; then tell the followers."""
     spark = events.sparkSession
+    # An empty table from the start: a first batch may hold nothing but incomplete rows.
+    spark.createDataFrame([], TABLE).write.mode("ignore").partitionBy("date", "batch").parquet(paths.table)
+    stored = spark.read.schema(TABLE).parquet(paths.table)
     events = events.persist()
     try:
         good = events.where(_valid()).dropDuplicates(["event_id"])
         days = [r["date"] for r in good.select("date").distinct().collect()]  # a short list: the calendar bounds it
         write_run(events.where(~_valid()), paths.quarantine, "batch", batch)
-        if not days:
-            return
-        if batch:
-            known = spark.read.schema(TABLE).parquet(paths.table).where(
-                (F.col("date").isin([d for d in days if d]) | F.col("date").isNull()) & (F.col("batch") != batch)
-            )
-            good = good.join(known.select("event_id"), "event_id", "left_anti")
-        write_partitions(good.withColumn("batch", F.lit(batch).cast("long")), paths.table, ["date", "batch"])
+        known = stored.where((F.col("date").isin([d for d in days if d]) | F.col("date").isNull()) & (F.col("batch") != batch))
+        new = good.join(known.select("event_id"), "event_id", "left_anti").withColumn("batch", F.lit(batch).cast("long"))
+        if days:
+            write_partitions(new, paths.table, ["date", "batch"])
     finally:
         events.unpersist()
+    for follower in followers:
+        new = spark.read.schema(TABLE).parquet(paths.table).where(F.col("batch") == batch).select(*APP_EVENTS.names)
+        follower.take(new, batch)
 
 
 def start_ingest(spark: SparkSession, paths: IngestPaths, available_now: bool = True,
-                 max_files_per_trigger: int | None = None, processing_time: str = "1 minute") -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, processing_time: str = "1 minute",
+                 followers: Sequence[Follower] = ()) -> StreamingQuery:
     """Start ingesting; with ``available_now`` the query stops when caught up."""
     writer = event_file_stream(spark, paths.source, max_files_per_trigger).writeStream.foreachBatch(
-        lambda events, batch: ingest_batch(events, batch, paths)
+        lambda events, batch: ingest_batch(events, batch, paths, followers)
     ).option("checkpointLocation", paths.checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
 
 
-def ingest_available(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = None) -> None:
+def ingest_available(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = None,
+                     followers: Sequence[Follower] = ()) -> None:
     """Process every file that has arrived so far, then stop (resumable from the checkpoint)."""
-    start_ingest(spark, paths, True, max_files_per_trigger).awaitTermination()
+    start_ingest(spark, paths, True, max_files_per_trigger, followers=followers).awaitTermination()
 
 
 def read_events_table(spark: SparkSession, table: str) -> DataFrame:

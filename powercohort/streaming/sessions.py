@@ -1,268 +1,82 @@
-"""Sessions and funnel cohorts maintained incrementally from the event stream.
+"""Sessions and funnel cohorts kept current by the event stream.
 
-The streaming state is keyed by (device, time bucket; one hour by default), so
-the events of a very busy device spread over as many tasks as it has active
-buckets.  Each state holds the session *pieces* of its bucket as sorted arrays
-(start, end, event count, first step-1, first step-2 and last step-2 times,
-qualifying flag) - one entry per piece, never the events.  Every micro-batch
-folds the bucket's new events into its pieces, one Arrow batch at a time, with
-a vectorised sweep: items sorted by start merge while the next start is within
-``gap`` of the running end.  A late event can extend a piece, open one or
-bridge two.
-
-The output is an append-only change log of pieces (``upsert`` / ``delete`` with
-the bucket's change sequence number), written by an exactly-once file sink.
-Reading it folds the log into current pieces, then stitches pieces across
-bucket borders exactly like the batch sessionizer stitches time chunks: a
-per-bucket table of first and last times, ordered per device, says whether a
-bucket's first piece continues the previous session and how many sessions
-earlier buckets opened.
+They follow the ingest: after each micro-batch, the activity of its new events (see :mod:`powercohort.operators.sessions`)
+is written under the batch's own number.  The ingest's checkpoint is thus theirs too, and a batch that is repeated after a
+stop replaces its activity instead of counting twice.  Activity of different batches merges, so a late event extends,
+joins or adds sessions as if it had come in time, and no state is held between batches.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import re
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from powercohort.functions.timecols import MICROS_PER_SECOND, epoch_micros, epoch_seconds
-from powercohort.operators.funnels import converts
 
-_MAX = np.iinfo(np.int64).max
-_MIN = np.iinfo(np.int64).min
-DEFAULT_BUCKET_SECONDS = 3600
+from powercohort.functions.predicates import Condition
+from powercohort.operators.funnels import QUALIFYING_EVENTS, cohort_of, funnel_events, funnel_sessions, step_activity
+from powercohort.operators.sessions import DEFAULT_GAP_SECONDS, activity, merge_activity, sessions_of
+from powercohort.plans.output import write_run
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())),
-    T.StructField("ends", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-    T.StructField("first1", T.ArrayType(T.LongType())),
-    T.StructField("first2", T.ArrayType(T.LongType())),
-    T.StructField("last2", T.ArrayType(T.LongType())),
-    T.StructField("qual", T.ArrayType(T.BooleanType())),
-    T.StructField("seq", T.LongType()),
+ACTIVITY = T.StructType([
+    T.StructField("device_id", T.LongType()), T.StructField("chunk", T.LongType()),
+    T.StructField("start", T.TimestampNTZType()), T.StructField("end", T.TimestampNTZType()), T.StructField("events", T.LongType()),
 ])
-
-PIECE_LOG_SCHEMA = T.StructType([
-    T.StructField("device_id", T.LongType()),
-    T.StructField("bucket", T.LongType()),
-    T.StructField("piece_start", T.TimestampNTZType()),
-    T.StructField("piece_end", T.TimestampNTZType()),
-    T.StructField("event_count", T.LongType()),
-    T.StructField("first1", T.TimestampNTZType()),
-    T.StructField("first2", T.TimestampNTZType()),
-    T.StructField("last2", T.TimestampNTZType()),
-    T.StructField("qualifying", T.BooleanType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("seq", T.LongType()),
+STEP_ACTIVITY = T.StructType([
+    *ACTIVITY.fields, T.StructField("first1", T.TimestampNTZType()), T.StructField("first2", T.TimestampNTZType()),
+    T.StructField("last2", T.TimestampNTZType()), T.StructField("qualifying", T.BooleanType()),
 ])
 
-_FIELDS = ("starts", "ends", "counts", "first1", "first2", "last2", "qual")
-
-
-def merge_sessions(old: dict[str, np.ndarray], t: np.ndarray, s1: np.ndarray, s2: np.ndarray, q: np.ndarray,
-                   gap_us: int) -> dict[str, np.ndarray]:
-    """Merge new events (epoch microseconds and flags) into sorted session pieces."""
-    items = {
-        "starts": np.concatenate([old["starts"], t]),
-        "ends": np.concatenate([old["ends"], t]),
-        "counts": np.concatenate([old["counts"], np.ones(len(t), dtype=np.int64)]),
-        "first1": np.concatenate([old["first1"], np.where(s1, t, _MAX)]),
-        "first2": np.concatenate([old["first2"], np.where(s2, t, _MAX)]),
-        "last2": np.concatenate([old["last2"], np.where(s2, t, _MIN)]),
-        "qual": np.concatenate([old["qual"], q]),
-    }
-    # Both inputs are nearly sorted runs, which the stable sort merges in about linear time.
-    order = np.argsort(items["starts"], kind="stable")
-    items = {k: v[order] for k, v in items.items()}
-    reach = np.maximum.accumulate(items["ends"])
-    opens = np.ones(len(order), dtype=bool)
-    opens[1:] = (items["starts"][1:] - reach[:-1]) > gap_us
-    idx = np.flatnonzero(opens)
-    return {
-        "starts": items["starts"][idx],
-        "ends": np.maximum.reduceat(items["ends"], idx),
-        "counts": np.add.reduceat(items["counts"], idx),
-        "first1": np.minimum.reduceat(items["first1"], idx),
-        "first2": np.minimum.reduceat(items["first2"], idx),
-        "last2": np.maximum.reduceat(items["last2"], idx),
-        "qual": np.logical_or.reduceat(items["qual"], idx),
-    }
-
-
-def session_converts(s: dict[str, np.ndarray], limit_seconds: int) -> np.ndarray:
-    """Per session: a step-2 event at or after the first step 1, within the limit in whole seconds."""
-    has1 = s["first1"] != _MAX
-    ordered = has1 & (s["last2"] >= s["first1"])
-    f1 = np.where(has1, s["first1"], 0) // MICROS_PER_SECOND
-    f2 = np.where(s["first2"] != _MAX, s["first2"], 0) // MICROS_PER_SECOND
-    return ordered & ((f2 - f1) <= limit_seconds)
-
-
-def _empty() -> dict[str, np.ndarray]:
-    out = {k: np.zeros(0, dtype=np.int64) for k in _FIELDS}
-    out["qual"] = np.zeros(0, dtype=bool)
-    return out
-
-
-def _micros(ts: pd.Series) -> np.ndarray:
-    return ts.to_numpy().astype("datetime64[us]").astype(np.int64)
-
-
-def _stamps(us: np.ndarray, missing: int | None = None) -> pd.Series:
-    out = pd.Series(np.asarray(us, dtype=np.int64).astype("datetime64[us]"))
-    if missing is not None:
-        out[np.asarray(us) == missing] = pd.NaT
-    return out
 
+def _merged(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return merge_activity(spark.read.schema(schema).parquet(path), "device_id", "chunk")
 
-def _load(state) -> tuple[dict[str, np.ndarray], int]:
-    if not state.exists:
-        return _empty(), 0
-    row = state.get
-    s = {k: np.asarray(row[i] if row[i] is not None else [], dtype=bool if k == "qual" else np.int64)
-         for i, k in enumerate(_FIELDS)}
-    return s, int(row[7])
 
+@dataclass(frozen=True)
+class SessionTable:
+    """Every device's sessions over all ingested events, stored as activity at ``path``."""
 
-def _changes(device: int, bucket: int, old, new, seq: int) -> pd.DataFrame:
-    """Upsert rows for new or changed pieces, delete rows for starts that were absorbed."""
-    cols = ("starts", "ends", "counts", "first1", "first2", "last2", "qual")
-    before = pd.DataFrame({k: old[k] for k in cols})
-    after = pd.DataFrame({k: new[k] for k in cols})
-    joined = after.merge(before, on="starts", how="left", suffixes=("", "_old"), indicator=True)
-    same = (joined["_merge"] == "both")
-    for k in cols[1:]:
-        same &= joined[k] == joined[f"{k}_old"]
-    changed = joined[~same]
-    gone = before[~before["starts"].isin(after["starts"])]
-    n_up, n_del = len(changed), len(gone)
-    pick = {k: np.concatenate([changed[k].to_numpy(), gone[k].to_numpy()]) for k in cols}
-    return pd.DataFrame({
-        "device_id": np.full(n_up + n_del, device, dtype=np.int64),
-        "bucket": np.full(n_up + n_del, bucket, dtype=np.int64),
-        "piece_start": _stamps(pick["starts"]),
-        "piece_end": _stamps(pick["ends"]),
-        "event_count": pick["counts"].astype(np.int64),
-        "first1": _stamps(pick["first1"], _MAX),
-        "first2": _stamps(pick["first2"], _MAX),
-        "last2": _stamps(pick["last2"], _MIN),
-        "qualifying": pick["qual"].astype(bool),
-        "op": ["upsert"] * n_up + ["delete"] * n_del,
-        "seq": np.full(n_up + n_del, seq, dtype=np.int64),
-    })
+    path: str
+    gap_seconds: float = DEFAULT_GAP_SECONDS
 
+    def take(self, new_events: DataFrame, batch: int) -> None:
+        """Store the activity of a batch's new events, in place of what an earlier attempt has stored."""
+        write_run(activity(new_events, self.gap_seconds), self.path, "batch", batch)
 
-def piece_updater(gap_seconds: float):
-    """The per-(device, bucket) state function for ``applyInPandasWithState``.
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Current sessions: ``device_id``, ``session_start``, ``session_end`` and ``event_count``."""
+        found = sessions_of(_merged(spark, self.path, ACTIVITY), self.gap_seconds)
+        return found.selectExpr("device_id", "start AS session_start", "end AS session_end", "events AS event_count")
 
-    Input columns: device_id, bucket, ts, and booleans s1, s2, q.
-    """
-    gap_us = int(round(gap_seconds * MICROS_PER_SECOND))
-
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        device, bucket = int(key[0]), int(key[1])
-        old, seq = _load(state)
-        new = old
-        # Fold Arrow batches in one at a time: memory stays bounded by the bucket's
-        # pieces plus one batch.
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            new = merge_sessions(
-                new, _micros(pdf["ts"]), pdf["s1"].to_numpy(bool), pdf["s2"].to_numpy(bool),
-                pdf["q"].to_numpy(bool), gap_us,
-            )
-        seq += 1
-        state.update(tuple([new[k].tolist() for k in _FIELDS] + [seq]))
-        yield _changes(device, bucket, old, new, seq)
-
-    return update
-
-
-# Ship this module's helpers with the state function, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def maintain(events: DataFrame, gap_seconds: float, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Apply the per-(device, bucket) piece state to a stream with columns device_id, ts, s1, s2, q."""
-    keyed = events.select(
-        "device_id",
-        F.floor(epoch_seconds("ts") / F.lit(int(bucket_seconds))).cast("long").alias("bucket"),
-        "ts", "s1", "s2", "q",
-    )
-    return keyed.groupBy("device_id", "bucket").applyInPandasWithState(
-        piece_updater(gap_seconds), PIECE_LOG_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout,
-    )
 
+@dataclass(frozen=True)
+class FunnelCohortTable:
+    """Devices that completed a funnel in the window before ``as_of``: a table of devices, renewed after each batch.
 
-def current_pieces(log: DataFrame) -> DataFrame:
-    """Fold a piece change log into the current pieces (latest change per piece start wins)."""
-    fields = ["op", "piece_end", "event_count", "first1", "first2", "last2", "qualifying"]
-    latest = log.groupBy("device_id", "bucket", "piece_start").agg(
-        F.max_by(F.struct(*fields), F.col("seq")).alias("last")
-    )
-    return latest.where(F.col("last.op") == "upsert").select(
-        "device_id", "bucket", "piece_start", *[F.col(f"last.{f}").alias(f) for f in fields[1:]]
-    )
-
-
-def stitch(pieces: DataFrame, gap_seconds: float) -> DataFrame:
-    """Join pieces of consecutive buckets into sessions.
-
-    Pieces of one bucket are already more than ``gap`` apart, so only a bucket's
-    first piece can continue the device's previous session.
+    A session closes when its gap has passed, so batches more frequent than the gap renew the table in vain.
     """
-    gap_us = F.lit(int(round(gap_seconds * MICROS_PER_SECOND)))
-    p = pieces.withColumn("_s", epoch_micros("piece_start")).withColumn("_e", epoch_micros("piece_end"))
-    buckets = p.groupBy("device_id", "bucket").agg(
-        F.min("_s").alias("_first"), F.max("_e").alias("_last"), F.count(F.lit(1)).alias("_n")
-    )
-    by_device = Window.partitionBy("device_id").orderBy("bucket")
-    prev = F.lag("_last").over(by_device)
-    buckets = buckets.withColumn(
-        "_cont", F.when(prev.isNotNull() & ((F.col("_first") - prev) <= gap_us), F.lit(1)).otherwise(F.lit(0))
-    )
-    buckets = buckets.withColumn(
-        "_before",
-        F.coalesce(F.sum(F.col("_n") - F.col("_cont")).over(by_device.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)),
-    ).select("device_id", "bucket", "_cont", "_before")
-    in_bucket = Window.partitionBy("device_id", "bucket").orderBy("_s")
-    keyed = p.join(buckets, on=["device_id", "bucket"], how="inner").withColumn(
-        "_session", F.col("_before") + F.row_number().over(in_bucket) - F.col("_cont")
-    )
-    return keyed.groupBy("device_id", "_session").agg(
-        F.min("piece_start").alias("session_start"),
-        F.max("piece_end").alias("session_end"),
-        F.sum("event_count").alias("event_count"),
-        F.min("first1").alias("first1"),
-        F.min("first2").alias("first2"),
-        F.max("last2").alias("last2"),
-        F.bool_or("qualifying").alias("qualifying"),
-    ).drop("_session")
-
-
-def current_sessions(log: DataFrame, gap_seconds: float) -> DataFrame:
-    """The current sessions of a piece change log."""
-    return stitch(current_pieces(log), gap_seconds).select("device_id", "session_start", "session_end", "event_count")
-
 
-def current_cohort(log: DataFrame, gap_seconds: float, limit_seconds=None) -> DataFrame:
-    """Devices with a converting session and a qualifying session, from a piece change log."""
-    sessions = stitch(current_pieces(log), gap_seconds).withColumn(
-        "converts", converts(F.col("first1"), F.col("first2"), F.col("last2"), limit_seconds)
-    )
-    return (
-        sessions.groupBy("device_id")
-        .agg(F.bool_or("converts").alias("c"), F.bool_or("qualifying").alias("q"))
-        .where("c AND q")
-        .select("device_id")
-    )
+    path: str
+    step1: object
+    step2: object
+    as_of: object = None
+    gap_seconds: float = DEFAULT_GAP_SECONDS
+    limit_seconds: int | None = None
+    condition: Condition | tuple | None = None
+    qualifying: tuple[str, ...] = QUALIFYING_EVENTS
+
+    def take(self, new_events: DataFrame, batch: int) -> None:
+        """Store the step activity of a batch's new events, then the cohort of all activity so far."""
+        events = funnel_events(new_events, self.as_of, self.condition)
+        steps = step_activity(events, self.step1, self.step2, self.gap_seconds, self.qualifying)
+        write_run(steps, f"{self.path}/activity", "batch", batch)
+        chunks = _merged(new_events.sparkSession, f"{self.path}/activity", STEP_ACTIVITY)
+        cohort = cohort_of(funnel_sessions(chunks, self.gap_seconds, self.limit_seconds))
+        write_run(cohort, f"{self.path}/cohort", "batch", batch)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The cohort as the latest batch has left it."""
+        files = spark.read.schema("device_id long").parquet(f"{self.path}/cohort").inputFiles()
+        latest = max(int(re.search(r"/batch=(\d+)/", f).group(1)) for f in files)
+        return spark.read.schema("device_id long").parquet(f"{self.path}/cohort/batch={latest}")

@@ -31,11 +31,15 @@ def test_hourly_and_event_scans_push_time_bounds(spark, sf001):
     assert "GreaterThanOrEqual(ts,2024-03-04T00:00)" in p and "LessThan(ts,2024-04-01T00:00)" in p
 
 
-def test_event_windows_never_partition_by_device_alone(spark, sf001):
-    t = Tables(spark, sf001)
-    p = plan(session_events(t.events, "2024-04-03"))
-    event_level = [line for line in p.splitlines() if line.startswith("Arguments: [") and "lag(" in line]
-    assert event_level and all("_chunk" in line for line in event_level)
+def test_cohorts_and_session_counts_read_events_once_and_never_sort_them(spark, sf001):
+    from powercohort.plans import jobs
+
+    for name in ("funnel_cohort", "event_cohort", "sessions_by_gap", "funnel_conversion_daily", "funnel_devices_by_limit"):
+        p = plan(getattr(jobs, name)(spark, sf001))
+        assert p.count("\nLocation:") == 1, name
+        # Every window works on activity, which only comes out of an aggregate.
+        orders = [line for line in p.splitlines() if "windowspecdefinition" in line]
+        assert orders and all("chunk#" in line and "ts#" not in line for line in orders), name
 
 
 def test_no_job_plans_a_single_partition_window(spark, sf001):

@@ -3,15 +3,12 @@
 import datetime as dt
 import random
 
-import numpy as np
-import pandas as pd
 import pytest
 
 from powercohort.operators.funnels import (
-    QUALIFYING_EVENTS, funnel_cohort_from_sessions, funnel_event_states, session_summary,
+    QUALIFYING_EVENTS, cohort_of, funnel_event_states, funnel_sessions, session_summary, step_activity, step_distances,
 )
 from powercohort.operators.sessions import sessionize
-from powercohort.streaming.sessions import _MAX, _MIN, _empty, merge_sessions, session_converts
 from tests.builders import T, events
 
 BASE = T(2024, 3, 10)
@@ -22,6 +19,11 @@ def ev(i, device, seconds, name="PlayProgressEvent"):
                 event_name=name, platform="ROKU")
 
 
+def cohort_within(log, step1, step2, limit):
+    sessions = funnel_sessions(step_activity(log, step1, step2), limit_seconds=limit)
+    return {r["device_id"] for r in cohort_of(sessions).collect()}
+
+
 def brute_sessions(rows, gap):
     out = {}
     by_dev = {}
@@ -44,9 +46,9 @@ def test_exact_gap_stays_and_ties_share(spark):
     assert got == {1: 1, 2: 1, 3: 2, 4: 2, 5: 1}
 
 
-@pytest.mark.parametrize("chunk", [7, 60, 900])
-def test_sessions_match_brute_force_across_chunk_borders(spark, chunk):
-    rnd = random.Random(chunk)
+@pytest.mark.parametrize("seed", [7, 60])
+def test_sessions_match_brute_force_across_chunk_borders(spark, seed):
+    rnd = random.Random(seed)
     rows, i = [], 0
     for dev in range(6):
         t = rnd.randint(0, 500)
@@ -54,7 +56,7 @@ def test_sessions_match_brute_force_across_chunk_borders(spark, chunk):
             t += rnd.choice([0, 1, 5, 29, 30, 31, 200, 2000])
             i += 1
             rows.append(ev(i, dev, t))
-    got = {r["event_id"]: r["session_num"] for r in sessionize(events(spark, rows), 30, chunk_seconds=chunk).collect()}
+    got = {r["event_id"]: r["session_num"] for r in sessionize(events(spark, rows), 30).collect()}
     assert got == brute_sessions(rows, 30)
 
 
@@ -81,7 +83,8 @@ def test_funnel_states_and_summary_match_brute_force(spark):
             t += rnd.choice([0, 3, 20, 700, 4000])
             i += 1
             rows.append(ev(i, dev, t, rnd.choice(names)))
-    sess = sessionize(events(spark, rows), 1800, chunk_seconds=60, keep_internal=True)
+    log = events(spark, rows)
+    sess = sessionize(log, 1800)
     num = {r["event_id"]: r["session_num"] for r in sess.collect()}
     for r in rows:
         r["session"] = num[r["event_id"]]
@@ -93,7 +96,7 @@ def test_funnel_states_and_summary_match_brute_force(spark):
         return q["event_name"] == "PlayProgressEvent"
 
     expected = brute_states(rows, s1, s2)
-    states = funnel_event_states(sess, "PageLoadEvent", "PlayProgressEvent")
+    states = funnel_event_states(log, "PageLoadEvent", "PlayProgressEvent")
     got = {r["event_id"]: (r["has_condition1"], r["ts_condition1"], r["has_condition2"], r["ts_condition2"],
                            r["has_condition1_condition2"]) for r in states.collect()}
     assert got == expected
@@ -106,7 +109,7 @@ def test_funnel_states_and_summary_match_brute_force(spark):
         f2 = min((q["ts"] for q in rs if s2(q)), default=None)
         conv = any(x[4] for x in e) and (int(f2.timestamp()) - int(f1.timestamp())) <= 60
         assert r["converts"] == conv
-    cohort = {r["device_id"] for r in funnel_cohort_from_sessions(sess, "PageLoadEvent", "PlayProgressEvent", 60).collect()}
+    cohort = cohort_within(log, "PageLoadEvent", "PlayProgressEvent", 60)
     conv_dev = {d for (d, _), r in summary.items() if r["converts"]}
     qual_dev = {d for (d, _), r in summary.items() if r["qualifying"]}
     assert cohort == conv_dev & qual_dev
@@ -116,47 +119,19 @@ def test_funnel_order_and_limit_examples(spark):
     # Step 2 then step 1: no conversion.  Step 2 at 0 s, step 1 at 10 s, step 2 at 900 s, limit 60: converts.
     rows = [ev(1, 1, 0, "PlayProgressEvent"), ev(2, 1, 10, "PageLoadEvent"),
             ev(3, 2, 0, "PlayProgressEvent"), ev(4, 2, 10, "PageLoadEvent"), ev(5, 2, 900, "PlayProgressEvent")]
-    sess = sessionize(events(spark, rows), 1800)
-    got = {r["device_id"] for r in funnel_cohort_from_sessions(sess, "PageLoadEvent", "PlayProgressEvent", 60).collect()}
-    assert got == {2}
+    assert cohort_within(events(spark, rows), "PageLoadEvent", "PlayProgressEvent", 60) == {2}
 
 
 def test_converting_session_without_qualifying_activity_is_not_eligible(spark):
     rows = [ev(1, 1, 0, "DialogEvent"), ev(2, 1, 5, "NavigateToPageEvent")]
-    sess = sessionize(events(spark, rows), 1800)
-    assert funnel_cohort_from_sessions(sess, "DialogEvent", "NavigateToPageEvent").count() == 0
+    assert cohort_within(events(spark, rows), "DialogEvent", "NavigateToPageEvent", None) == set()
     assert "DialogEvent" not in QUALIFYING_EVENTS
 
 
-def test_stream_merge_matches_batch_sessions_with_late_events():
-    rnd = np.random.default_rng(5)
-    times = np.sort(rnd.integers(0, 10_000_000_000, 300))
-    gap = 1_800_000_000
-    order = rnd.permutation(len(times))
-    state = _empty()
-    for part in np.array_split(order, 7):  # arrivals in random order, i.e. with late events
-        t = times[part]
-        state = merge_sessions(state, t, np.zeros(len(t), bool), np.zeros(len(t), bool), np.zeros(len(t), bool), gap)
-    starts, counts = [times[0]], [1]
-    for a, b in zip(times[:-1], times[1:]):
-        if b - a > gap:
-            starts.append(b)
-            counts.append(0)
-        counts[-1] += 1
-    assert state["starts"].tolist() == starts
-    assert state["counts"].tolist() == counts
-
-
-def test_stream_conversion_flags():
-    s = {"first1": np.array([10_000_000, _MAX]), "first2": np.array([0, 5]), "last2": np.array([900_000_000, _MIN])}
-    assert session_converts(s, 60).tolist() == [True, False]
-
-
-@pytest.mark.parametrize("chunk", [11, 900])
-def test_session_gaps_match_brute_force(spark, chunk):
+def test_session_gaps_match_brute_force(spark):
     from powercohort.operators.sessions import session_gaps
 
-    rnd = random.Random(chunk + 1)
+    rnd = random.Random(12)
     rows, i = [], 0
     for dev in range(4):
         t = 0
@@ -165,7 +140,7 @@ def test_session_gaps_match_brute_force(spark, chunk):
             i += 1
             rows.append(ev(i, dev, t))
     got = {r["event_id"]: (r["next_ts"], r["session_counter"])
-           for r in session_gaps(events(spark, rows), 30, chunk_seconds=chunk).collect()}
+           for r in session_gaps(events(spark, rows), 30).collect()}
     for r in rows:
         later = sorted(q["ts"] for q in rows if q["device_id"] == r["device_id"] and q["ts"] > r["ts"])
         nxt = later[0] if later else None
@@ -173,37 +148,11 @@ def test_session_gaps_match_brute_force(spark, chunk):
         assert got[r["event_id"]] == (nxt, flag)
 
 
-def test_stream_pieces_stitch_into_batch_sessions(spark):
-    from powercohort.streaming.sessions import PIECE_LOG_SCHEMA, _changes, current_sessions
-
-    rnd = np.random.default_rng(11)
-    gap_s, bucket_s = 30, 100
-    rows, logs = [], []
-    for dev in range(5):
-        t = np.sort(rnd.integers(0, 3000, 80))
-        rows += [(dev, int(x)) for x in t]
-        for b in np.unique(t // bucket_s):
-            state = _empty()
-            part = t[t // bucket_s == b]
-            for chunk in np.array_split(rnd.permutation(part), 3):  # several micro-batches per bucket
-                x = chunk.astype(np.int64) * 1_000_000
-                z = np.zeros(len(x), bool)
-                new = merge_sessions(state, x, z, z, z, gap_s * 1_000_000)
-                logs.append(_changes(dev, int(b), state, new, len(logs) + 1))
-                state = new
-    log = spark.createDataFrame(pd.concat(logs, ignore_index=True), PIECE_LOG_SCHEMA)
-    got = sorted((r["device_id"], r["session_start"], r["session_end"], r["event_count"])
-                 for r in current_sessions(log, gap_s).collect())
-    expected = []
-    for dev in range(5):
-        ts = sorted(x for d, x in rows if d == dev)
-        start, prev, n = ts[0], ts[0], 0
-        for x in ts:
-            if x - prev > gap_s:
-                expected.append((dev, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=start),
-                                 dt.datetime(1970, 1, 1) + dt.timedelta(seconds=prev), n))
-                start, n = x, 0
-            prev, n = x, n + 1
-        expected.append((dev, dt.datetime(1970, 1, 1) + dt.timedelta(seconds=start),
-                         dt.datetime(1970, 1, 1) + dt.timedelta(seconds=prev), n))
-    assert got == sorted(expected)
+def test_step_distances(spark):
+    """A step, another event and a step are two apart; steps at one time are not apart; a lone step has no distance."""
+    page, other, play = "PageLoadEvent", "DialogEvent", "PlayProgressEvent"
+    log = [(1, 0, page), (1, 5, other), (1, 9, play), (1, 12, play), (1, 9000, page), (1, 9000, play), (2, 0, page), (2, 0, play),
+           (3, 0, play), (3, 4, page), (4, 0, play), (4, 1, page), (4, 1300, other), (4, 1300, other), (4, 1500, play)]
+    rows = [ev(i, device, seconds, name) for i, (device, seconds, name) in enumerate(log)]
+    found = step_distances(funnel_event_states(events(spark, rows), page, play))
+    assert {tuple(r) for r in found.collect()} == {(2, 1, 1), (0, 2, 2), (3, 1, 1)}
