@@ -11,112 +11,153 @@ With ``S = sqrt(V / df)`` and ``V ~ chi2(df)`` independent of ``Z ~ N(0, 1)``,
 ``T = (Z + nc) / S``, so every tail above is an expectation over one variable,
 ``E[Phi(+-(c S) -+ nc)]``.  We integrate over ``y = log(V / df)`` on a grid with
 the trapezoid rule; the integrand is smooth and decays fast, which makes that
-rule converge very quickly.  The closed form below (normal approximation with
-Guenther's correction) seeds a secant search on ``n``.
+rule converge very quickly.
 
-These are small per-row helpers called from Arrow-batched pandas UDFs over
-bounded tables (segment baselines x design scenarios).
+Power rises with the size and with the effect, so either follows from the other by a
+search for a root.  Every function works on whole arrays: all rows of an Arrow batch
+take each step of a search together.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from statistics import NormalDist
 
 import numpy as np
 
 _STD = NormalDist()
-_GRID = 401
+#: Nodes of a grid at least and at most, and the distance of two nodes where the range of y is wide.
+FEWEST, MOST, SPACING = 161, 40_001, 0.02
+#: Numbers that one grid holds at most.
+CELLS = 2_000_000
+
+
+def _each(f: Callable[[float], float], x: np.ndarray) -> np.ndarray:
+    """A scalar function of every element."""
+    return np.frompyfunc(f, 1, 1)(x).astype(float)
 
 
 def _upper_normal(x: np.ndarray) -> np.ndarray:
     """P(Z > x), elementwise."""
-    erfc = np.frompyfunc(math.erfc, 1, 1)
-    return 0.5 * erfc(np.asarray(x, dtype=float) / math.sqrt(2.0)).astype(float)
+    return 0.5 * _each(math.erfc, x / math.sqrt(2.0))
+
 
+class ChiGrid:
+    """Nodes ``S = sqrt(V / df)`` and weights for ``V ~ chi2(df)``, for an array of ``df``.
 
-def _chi_grid(df: float) -> tuple[np.ndarray, np.ndarray]:
-    """Nodes ``S = sqrt(V/df)`` and normalised trapezoid weights for ``V ~ chi2(df)``.
+    The range in ``y`` covers all but about 1e-15 of the mass in each tail: a normal range for large ``df`` and the
+    chi-square tail bounds ``P(V < v) ~ (v/2)^(df/2) / Gamma(df/2 + 1)`` and ``V < df + 14 sqrt(2 df) + 80`` otherwise.
+    Rows that need similarly many nodes share a matrix.
+    """
 
-    The range in ``y = log(V/df)`` covers all but about 1e-15 of the mass in each
-    tail: a normal range for large ``df`` and the chi-square tail bounds
-    ``P(V < v) ~ (v/2)^(df/2) / Gamma(df/2 + 1)`` and ``V < df + 14 sqrt(2 df) + 80``
-    otherwise.  The grid spacing stays fine however wide that range is.
+    def __init__(self, df: np.ndarray) -> None:
+        half, wide = df / 2.0, 14.0 * np.sqrt(2.0 * df)
+        gamma = _each(math.lgamma, half + 1.0)
+        low = (math.log(1e-15) + gamma) / half + math.log(2.0) - np.log(df)
+        low = np.maximum(low, np.where(df > wide, np.log(np.maximum(df - wide, 1e-300) / df), -np.inf)).clip(-700.0)
+        high = np.log((df + wide + 80.0) / df).clip(max=700.0)
+        nodes = np.clip((high - low) / SPACING, FEWEST, MOST)
+        size = np.minimum(FEWEST * 2 ** np.ceil(np.log2(nodes / FEWEST)), MOST).astype(int)
+        self.length, self.parts = len(df), []
+        for n in np.unique(size):
+            same = np.nonzero(size == n)[0]
+            for rows in np.array_split(same, -(-len(same) * n // CELLS)):
+                y = np.linspace(low[rows], high[rows], n, axis=1)
+                log_w = half[rows, None] * (y - np.expm1(y))  # up to a constant
+                w = np.exp(log_w - log_w.max(1, keepdims=True))
+                w[:, [0, -1]] *= 0.5
+                self.parts.append((rows, np.exp(y / 2.0), w / w.sum(1, keepdims=True)))
+
+    def upper_tail(self, c: np.ndarray, nc: np.ndarray | None = None) -> np.ndarray:
+        """P(T > c) for a t with these degrees of freedom and noncentrality ``nc``."""
+        out = np.empty(self.length)
+        for rows, s, w in self.parts:
+            shift = 0.0 if nc is None else nc[rows, None]
+            out[rows] = (w * _upper_normal(np.minimum(c[rows, None] * s, 1e300) - shift)).sum(1)
+        return out
+
+
+def rising_root(f: Callable[[np.ndarray], np.ndarray], start: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """Where the rising function ``f`` is zero, for every element of an array; NaN where no bracket is found.
+
+    Growing steps from ``start`` bracket the roots, which regula falsi (Illinois variant) then narrows.
     """
-    half = df / 2.0
-    v_hi = df + 14.0 * math.sqrt(2.0 * df) + 80.0
-    log_lo = (2.0 / df) * (math.log(1e-15) + math.lgamma(half + 1.0)) + math.log(2.0)
-    v_lo_normal = df - 14.0 * math.sqrt(2.0 * df)
-    lo = max(math.log(v_lo_normal / df) if v_lo_normal > 0 else -math.inf, log_lo - math.log(df))
-    lo = max(lo, -700.0)
-    hi = min(math.log(v_hi / df), 700.0)
-    points = int(min(max(_GRID, (hi - lo) / 0.02), 40_001))
-    y = np.linspace(lo, hi, points)
-    logv = math.log(df) + y
-    logw = half * logv - np.exp(logv) / 2.0 - half * math.log(2.0) - math.lgamma(half)
-    w = np.exp(logw - logw.max())
-    w[0] *= 0.5
-    w[-1] *= 0.5
-    w /= w.sum()
-    return np.exp(y / 2.0), w
-
-
-def t_upper(c: float, df: float, nc: float = 0.0, grid=None) -> float:
-    """P(T > c) for a (noncentral) t with ``df`` degrees of freedom."""
-    s, w = grid if grid is not None else _chi_grid(df)
-    return float(np.dot(w, _upper_normal(c * s - nc)))
-
-
-def t_isf(p: float, df: float, grid=None) -> float:
-    """Upper ``p`` point (``p < 0.5``) of the central t: the ``c`` with P(T > c) = p.
-
-    Starts from the Cornish-Fisher value ``z + (z^3 + z) / (4 df)``, brackets the
-    root (the tail falls as ``c`` grows; the normal point is a lower bound) and
-    refines it by guarded Newton steps, with geometric bisection while the
-    bracket is very wide, so it also works for very small ``df``.
+    low, high = start.copy(), start.copy()
+    f_low = f(start)
+    f_high = f_low.copy()
+    for _ in range(80):
+        down, up = f_low > 0, f_high < 0
+        if not (down | up).any():
+            break
+        high, f_high = np.where(down, low, high), np.where(down, f_low, f_high)
+        low, f_low = np.where(up, high, low), np.where(up, f_high, f_low)
+        at = np.where(down, low - step, np.where(up, high + step, low))
+        value = f(at)
+        low, f_low = np.where(down, at, low), np.where(down, value, f_low)
+        high, f_high = np.where(up, at, high), np.where(up, value, f_high)
+        step = step * 4.0
+    found = (low + high) / 2.0
+    found[(f_low > 0) | (f_high < 0)] = np.nan
+    side = np.zeros(len(start))
+    for _ in range(200):
+        with np.errstate(divide="ignore", invalid="ignore"):
+            at = high - f_high * (high - low) / (f_high - f_low)
+        at = np.where((at > low) & (at < high), at, (low + high) / 2.0)
+        value = f(at)
+        moved, found = np.abs(at - found), np.where(np.isnan(found), np.nan, at)
+        below = value < 0
+        f_high = np.where(below & (side < 0), f_high / 2.0, f_high)
+        f_low = np.where(~below & (side > 0), f_low / 2.0, f_low)
+        low, f_low = np.where(below, at, low), np.where(below, value, f_low)
+        high, f_high = np.where(below, high, at), np.where(below, f_high, value)
+        side = np.where(below, -1.0, 1.0)
+        close = 1e-13 * np.maximum(1.0, np.abs(at))
+        if ((high - low <= close) | (moved <= close) | (np.abs(value) < 1e-15) | np.isnan(found)).all():
+            break
+    return found
+
+
+def critical_value(p: np.ndarray, df: np.ndarray, grid: ChiGrid) -> np.ndarray:
+    """The ``c`` that a central t exceeds with probability ``p`` (below 0.5).
+
+    The search starts from the first terms of the expansion of ``c`` in powers of ``1 / df``.
     """
-    g = grid if grid is not None else _chi_grid(df)
-    s, w = g
-
-    def f(c):
-        return t_upper(c, df, 0.0, g) - p
-
-    z = _STD.inv_cdf(1.0 - p)
-    lo, c = z, z + (z ** 3 + z) / (4.0 * df)
-    if f(c) > 0:
-        lo, hi = c, c * 2.0
-        while f(hi) > 0:
-            lo, hi = hi, hi * 1e3
-            if hi > 1e300:
-                return math.inf
-    else:
-        hi = c
-    for _ in range(300):
-        fc = f(c)
-        if fc > 0:
-            lo = c
-        else:
-            hi = c
-        dens = float(np.dot(w, s * np.exp(-0.5 * np.minimum((c * s) ** 2, 1e300)))) / math.sqrt(2.0 * math.pi)
-        nxt = c + fc / dens if dens > 0 else math.nan
-        if not (lo < nxt < hi):
-            nxt = math.sqrt(lo * hi) if hi > 4.0 * lo > 0 else (lo + hi) / 2.0
-        if abs(nxt - c) <= 1e-13 * max(1.0, abs(c)):
-            return nxt
-        c = nxt
-    return c
-
-
-def ttest_power(d: float, n: float, alpha: float, ratio: float = 1.0, alternative: str = "two-sided") -> float:
+    z, v = _each(_STD.inv_cdf, 1.0 - p), np.maximum(df, 1.0)
+    start = z + (z**3 + z) / (4 * v) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * v**2)
+    step = np.minimum(1.0, 10.0 / v**3 + 1e-12)
+    return np.exp(rising_root(lambda x: p - grid.upper_tail(np.exp(np.minimum(x, 700.0))), np.log(start), step))
+
+
+def p_value(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """Two-sided p-value of a t statistic."""
+    return 2.0 * ChiGrid(np.asarray(df, float)).upper_tail(np.abs(np.asarray(t, float)))
+
+
+def _power(grid: ChiGrid, c: np.ndarray, nc: np.ndarray, alternative: str) -> np.ndarray:
+    """Share of tests beyond the critical value at noncentrality ``nc``."""
+    if alternative == "two-sided":
+        return grid.upper_tail(c, nc) + grid.upper_tail(c, -nc)
+    return grid.upper_tail(c, nc if alternative == "larger" else -nc)
+
+
+def _tail(alpha: np.ndarray, alternative: str) -> np.ndarray:
+    return alpha / 2.0 if alternative == "two-sided" else alpha
+
+
+def _arrays(*values) -> tuple[tuple[int, ...], list[np.ndarray]]:
+    """Values of one shape as flat arrays of doubles, NaN for None, and that shape."""
+    values = np.broadcast_arrays(*[np.asarray(v, dtype=float) for v in values])
+    return values[0].shape, [v.ravel().copy() for v in values]
+
+
+def ttest_power(d, n, alpha, ratio=1.0, alternative: str = "two-sided"):
     """Power of the two-sample t-test with first arm ``n`` (may be fractional)."""
+    shape, (d, n, alpha, ratio) = _arrays(d, n, alpha, ratio)
     df = n * (1.0 + ratio) - 2.0
-    nc = d * math.sqrt(n * ratio / (1.0 + ratio))
-    grid = _chi_grid(df)
-    if alternative == "two-sided":
-        c = t_isf(alpha / 2.0, df, grid)
-        return t_upper(c, df, nc, grid) + t_upper(c, df, -nc, grid)
-    c = t_isf(alpha, df, grid)
-    return t_upper(c, df, nc if alternative == "larger" else -nc, grid)
+    grid = ChiGrid(df)
+    c = critical_value(_tail(alpha, alternative), df, grid)
+    return _power(grid, c, d * np.sqrt(n * ratio / (1.0 + ratio)), alternative).reshape(shape)[()]
 
 
 def normal_design_constants(alpha: float, power: float, alternative: str = "two-sided") -> tuple[float, float]:
@@ -138,62 +179,50 @@ def normal_design_constants(alpha: float, power: float, alternative: str = "two-
     return z, z + _STD.inv_cdf(power)
 
 
-def closed_form_n(d: float, z: float, delta: float, ratio: float = 1.0) -> float:
+def closed_form_n(d, z, delta, ratio=1.0):
     """First-arm size from the normal approximation with Guenther's small-sample term."""
     return (1.0 + 1.0 / ratio) * delta * delta / (d * d) + z * z / (2.0 * (1.0 + ratio))
 
 
-def solve_n(d: float, alpha: float, power: float, ratio: float = 1.0, alternative: str = "two-sided") -> float:
+def _constants(alpha: np.ndarray, power: np.ndarray, alternative: str) -> np.ndarray:
+    """``z`` and ``delta`` of every row, solved once per distinct design."""
+    designs, row = np.unique(np.stack([alpha, power]), axis=1, return_inverse=True)
+    return np.array([normal_design_constants(a, b, alternative) for a, b in designs.T]).reshape(-1, 2)[row.ravel()].T
+
+
+def solve_n(d, alpha, power, ratio=1.0, alternative: str = "two-sided"):
     """First-arm size ``n > 1`` at which the t-test has exactly ``power``; NaN if undefined.
 
-    The closed form seeds a bracket ``[lo, hi]`` with power below and above the
-    target (power rises with ``n`` and tends to 0 as the degrees of freedom
-    vanish), which regula falsi (Illinois variant) then narrows.
+    The search runs over the logarithm of the size above the least one that leaves degrees of freedom, from the
+    closed form on, which is about ``1 / n`` off.
     """
-    if d is None or alpha is None or power is None or ratio is None:
-        return math.nan
-    d = abs(float(d))
-    if not math.isfinite(d) or d == 0.0 or not (0 < alpha < 1) or not (0 < power < 1) or ratio <= 0:
-        return math.nan
-    z, delta = normal_design_constants(alpha, power, alternative)
-    floor_n = max(2.0 / (1.0 + ratio), 1.0)  # df = n (1 + ratio) - 2 must stay positive
-
-    def f(n):
-        return ttest_power(d, n, alpha, ratio, alternative) - power
-
-    start = closed_form_n(d, z, delta, ratio)
-    lo = hi = max(start, floor_n + 1e-3)
-    f_lo = f_hi = f(lo)
-    if f_lo >= 0:
-        while f_lo >= 0:
-            hi, f_hi = lo, f_lo
-            lo = floor_n + (lo - floor_n) / 4.0
-            if lo - floor_n < 1e-12:
-                return hi
-            f_lo = f(lo)
-    else:
-        # The closed form is within about 1/n of the answer, so a short step brackets it.
-        step = 1.0 + 1e-3 * hi
-        while f_hi < 0:
-            lo, f_lo = hi, f_hi
-            hi, step = hi + step, step * 4.0
-            f_hi = f(hi)
-    side = 0
-    for _ in range(200):
-        c = hi - f_hi * (hi - lo) / (f_hi - f_lo)
-        if not (lo < c < hi):
-            c = (lo + hi) / 2.0
-        fc = f(c)
-        if fc < 0:
-            lo, f_lo = c, fc
-            if side == -1:
-                f_hi /= 2.0
-            side = -1
-        else:
-            hi, f_hi = c, fc
-            if side == 1:
-                f_lo /= 2.0
-            side = 1
-        if hi - lo <= max(1e-10, 1e-13 * hi) or fc == 0:
-            return c
-    return (lo + hi) / 2.0
+    shape, (d, alpha, power, ratio) = _arrays(d, alpha, power, ratio)
+    d, out = np.abs(d), np.full(d.size, np.nan)
+    ok = np.isfinite(d) & (d > 0) & (alpha > 0) & (alpha < 1) & (power > 0) & (power < 1) & (ratio > 0)
+    if ok.any():
+        d, alpha, power, ratio = d[ok], alpha[ok], power[ok], ratio[ok]
+        least = np.maximum(2.0 / (1.0 + ratio), 1.0)
+        start = np.maximum(closed_form_n(d, *_constants(alpha, power, alternative), ratio) - least, 1e-3)
+        size = lambda x: least + np.exp(np.maximum(x, -27.0))
+        root = rising_root(lambda x: ttest_power(d, size(x), alpha, ratio, alternative) - power, np.log(start), np.minimum(1.0, 1.0 / start**2 + 1e-12))
+        out[ok] = np.where(np.isnan(root), least, size(root))
+    return out.reshape(shape)[()]
+
+
+def solve_effect(n, alpha, power, ratio=1.0):
+    """Standardised effect ``d > 0`` at which a two-sided t-test with first arm ``n`` has exactly ``power``.
+
+    NaN if undefined: without degrees of freedom, or where no effect is needed because ``power`` is at most ``alpha``.
+    """
+    shape, (n, alpha, power, ratio) = _arrays(n, alpha, power, ratio)
+    out = np.full(n.size, np.nan)
+    ok = np.isfinite(n) & (n * (1.0 + ratio) > 2.0) & (alpha > 0) & (alpha < power) & (power < 1) & (ratio > 0)
+    if ok.any():
+        n, alpha, power, ratio = n[ok], alpha[ok], power[ok], ratio[ok]
+        df = n * (1.0 + ratio) - 2.0
+        grid = ChiGrid(df)
+        c = critical_value(alpha / 2.0, df, grid)
+        start = np.log(_constants(alpha, power, "two-sided")[1])
+        nc = np.exp(rising_root(lambda x: _power(grid, c, np.exp(x), "two-sided") - power, start, np.full(len(n), 0.01)))
+        out[ok] = nc / np.sqrt(n * ratio / (1.0 + ratio))
+    return out.reshape(shape)[()]

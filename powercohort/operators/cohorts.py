@@ -8,16 +8,21 @@ all of its platforms.
 * :func:`cumulative_measure` / :func:`metric_cohort` - devices whose peak
   per-platform running total of a daily measure (over all history) passes a
   threshold;
-* :func:`attribute_metric_cohort` - the two chained.
+* :func:`attribute_metric_cohort` - the two chained;
+* :func:`combined_cohort` - any number of attribute, usage and event filters at once, in one scan of each table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from powercohort.functions.predicates import Condition, as_condition
+from powercohort.operators.funnels import events_cohort
 from powercohort.operators.rollup import MEASURES, restrict_to_cohort
 from powercohort.operators.windows import hourly_window
 
@@ -102,11 +107,57 @@ def attribute_metric_cohort(hourly: DataFrame, daily: DataFrame, op: str, value,
     return metric_cohort(daily, op, value, measure, attribute_cohort(hourly, as_of, condition))
 
 
+def usage_cohort(daily: DataFrame, filters: Sequence[tuple[str, str, object]]) -> DataFrame:
+    """Devices whose peak per-platform running total meets its comparison for every (measure, operator, value).
+
+    Each measure has its own peak, on whatever platform and day; all are found in one pass over the daily facts.
+    """
+    conditions = [metric_threshold(op, value) for _, op, value in filters]
+    measures = list(dict.fromkeys(measure for measure, _, _ in filters))
+    if unknown := set(measures) - set(measure_columns(daily)):
+        raise ValueError(f"unknown measures {sorted(unknown)}; expected some of {measure_columns(daily)}")
+    keys = ["device_id", "platform_type", "platform"]
+    days = daily.groupBy(*keys, "ds").agg(*[F.sum(m).alias(m) for m in measures])
+    so_far = Window.partitionBy(*keys).orderBy("ds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = days.select("device_id", *[F.sum(m).over(so_far).alias(m) for m in measures])
+    peaks = running.groupBy("device_id").agg(*[F.max(m).alias(m) for m in measures])
+    for (measure, _, _), c in zip(filters, conditions, strict=True):
+        peaks = Condition(measure, c.op, c.value).apply(peaks)
+    return peaks.select("device_id")
+
+
+def combined_cohort(hourly: DataFrame, daily: DataFrame, events: DataFrame, as_of=None, attributes: Sequence = (),
+                    usage: Sequence[tuple[str, str, object]] = (), steps: Sequence = ()) -> DataFrame:
+    """Devices that pass all filters, whose order doesn't matter.
+
+    One hourly row of the window meets all ``attributes``; ``usage`` is as in :func:`usage_cohort`; and the device is in the
+    event cohort of each of ``steps``, maybe in different sessions.  A table is read once however many filters
+    it has, and not at all without any.
+    """
+    passed = []
+    if attributes:
+        rows = hourly_window(hourly, as_of)
+        for condition in attributes:
+            rows = as_condition(condition).apply(rows)
+        passed.append(rows.select("device_id").distinct())
+    if usage:
+        passed.append(usage_cohort(daily, usage))
+    if steps:
+        passed.append(events_cohort(events, steps, as_of))
+    if not passed:
+        raise ValueError("no filter given")
+    # Each table names a device at most once, so the devices named by all of them passed everything.
+    named = reduce(DataFrame.unionAll, passed)
+    return named.groupBy("device_id").agg(F.count("*").alias("n")).where(F.col("n") == len(passed)).select("device_id")
+
+
 __all__ = [
     "MEASURES",
     "attribute_cohort",
     "attribute_metric_cohort",
+    "combined_cohort",
     "cumulative_measure",
     "measure_columns",
     "metric_cohort",
+    "usage_cohort",
 ]

@@ -32,6 +32,8 @@ parts are then pooled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -74,10 +76,10 @@ def _both() -> Column:
     return F.col("metric_covariate").isNotNull() & F.col("metric_result").isNotNull()
 
 
-def _fit(segments: DataFrame, *more: Column) -> DataFrame:
+def _fit(segments: DataFrame, *more: Column, keys=SEGMENT_KEYS) -> DataFrame:
     """Moments and CUPED coefficient of expanded units per segment, and ``more`` aggregates, in one pass."""
     x, y = F.col("metric_covariate"), F.col("metric_result")
-    agg = segments.groupBy(*SEGMENT_KEYS).agg(
+    agg = segments.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("units"),
         F.avg(y).alias("mean_result"),
         F.avg(x).alias("mean_covariate"),
@@ -128,7 +130,9 @@ def cuped_adjusted_units(units: DataFrame, fit: DataFrame | None = None, reporte
     ``cuped_result = y - (x - covariate_mean) * theta``, or ``y`` when that is
     NULL (NULL covariate, result or theta).
     """
-    fit = segment_fit(units, reported) if fit is None else fit
+    if fit is None:
+        units = materialize(units)  # read twice: to fit, and to adjust
+        fit = segment_fit(units, reported)
     # Computed once and stored: the size check and the join then read the stored rows.
     coef = materialize(fit.select(*SEGMENT_KEYS, "theta", "covariate_mean"))
     adj = F.col("metric_result") - (F.col("metric_covariate") - F.col("covariate_mean")) * F.col("theta")
@@ -151,11 +155,22 @@ def cuped_segments(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
     first = F.row_number().over(of_device) == 1
     same_type = F.lag("platform_type").over(of_device).eqNullSafe(F.col("platform_type"))
     marked = units.withColumns({"_new_device": first, "_new_type": first | ~same_type})
-    level, x, y = F.col("level"), F.col("metric_covariate"), F.col("metric_result")
+    level = F.col("level")
     counts = F.when(level == "ALL", F.col("_new_device")).when(level == "TYPE", F.col("_new_type")).otherwise(True)
+    expanded = segment_units(marked, reported, ("_new_device", "_new_type"))
+    return adjusted_statistics(expanded, SEGMENT_KEYS, counts)
+
+
+def adjusted_statistics(units: DataFrame, keys: Sequence[str], counts: Column) -> DataFrame:
+    """Raw and CUPED-adjusted mean and deviation of each group of units, in one pass with map-side aggregation.
+
+    Each group fits its own coefficient.  ``observations`` is the number of units with a device for which ``counts`` holds,
+    which marks one unit of each device.
+    """
+    x, y = F.col("metric_covariate"), F.col("metric_result")
     alone = F.when(x.isNull(), y)
     agg = _fit(
-        segment_units(marked, reported, ("_new_device", "_new_type")),
+        units,
         F.count_if(counts & F.col("device_id").isNotNull()).alias("observations"),
         F.stddev_samp(y).alias("result_std"),
         F.var_pop(F.when(_both(), x)).alias("_vx_p"),
@@ -163,6 +178,7 @@ def cuped_segments(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
         F.count(alone).alias("_nq"),
         F.avg(alone).alias("_my_q"),
         F.var_pop(alone).alias("_vy_q"),
+        keys=keys,
     )
     value = lambda name: F.coalesce(F.col(name), F.lit(0.0))  # an empty part has no weight
     theta, n_p, n_q = value("theta"), F.col("_np"), F.col("_nq")
@@ -172,7 +188,7 @@ def cuped_segments(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
     apart = F.when((n_p > 0) & (n_q > 0), n_p * (n_q / n) * F.pow(mean_p - value("_my_q"), F.lit(2.0))).otherwise(0.0)
     squares = n_p * var_p + n_q * value("_vy_q") + apart
     return agg.select(
-        *SEGMENT_KEYS, "observations", F.col("mean_result").alias("result_avg"), "result_std",
+        *keys, "observations", F.col("mean_result").alias("result_avg"), "result_std",
         F.when(n > 0, (n_p * mean_p + n_q * value("_my_q")) / n).alias("avg_cuped_result"),
         F.when(n > 1, F.sqrt(squares / (n - 1))).alias("std_cuped_result"),
     )

@@ -20,6 +20,8 @@ tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,6 +111,23 @@ def event_cohort(events: DataFrame, step, as_of=None, gap_seconds: float = DEFAU
     return funnel_cohort(events, None, step, as_of, gap_seconds, limit_seconds, condition, qualifying)
 
 
+def events_cohort(events: DataFrame, steps: Sequence, as_of=None, gap_seconds: float = DEFAULT_GAP_SECONDS,
+                  limit_seconds=None, qualifying=QUALIFYING_EVENTS) -> DataFrame:
+    """Devices that are in the event cohort of every one of ``steps``, found in one pass over the events."""
+    window = funnel_events(events, as_of)
+    seen = [_step_col(EventSpec.of(s), window.columns) for s in steps]
+    chunks = activity(
+        window, gap_seconds, qualifying=F.coalesce(F.col("event_name").isin(*qualifying), F.lit(False)),
+        **{f"first_of_{i}": F.when(c, F.col("ts")) for i, c in enumerate(seen)},
+        **{f"last_of_{i}": F.when(c, F.col("ts")) for i, c in enumerate(seen)},
+    )
+    done = [F.bool_or(converts(F.col("start"), F.col(f"first_of_{i}"), F.col(f"last_of_{i}"), limit_seconds)) for i in range(len(seen))]
+    devices = sessions_of(chunks, gap_seconds).groupBy("device_id").agg(
+        F.bool_or("qualifying").alias("q"), *[d.alias(f"d{i}") for i, d in enumerate(done)]
+    )
+    return devices.where(" AND ".join(["q", *(f"d{i}" for i in range(len(seen)))])).select("device_id")
+
+
 def event_metric_cohort(events: DataFrame, daily: DataFrame, step1, step2, op: str, value, as_of=None,
                         measure: str = "tvt_sec", gap_seconds: float = DEFAULT_GAP_SECONDS, limit_seconds=None,
                         condition=None, qualifying=QUALIFYING_EVENTS) -> DataFrame:

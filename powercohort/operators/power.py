@@ -1,8 +1,10 @@
 """Sizing a two-sample t-test for every segment baseline and design.
 
 * :func:`sample_size_exact` - the first-arm size at which a two-sided t-test
-  has exactly the requested power, rounded half to even.  The solver is a small
-  NumPy helper run by an Arrow-batched pandas UDF, one call per baseline row.
+  has exactly the requested power, rounded half to even.  The solver is a NumPy
+  helper that an Arrow-batched pandas UDF calls with whole columns.
+* :func:`detectable_effect` - the sizing turned round: the effect that a test of so
+  many weeks can detect.
 * :func:`sample_size_fast` - the normal approximation with Guenther's
   correction as a native Column expression: the two per-design constants are
   solved once per scenario, everything per baseline row stays in generated
@@ -17,6 +19,7 @@ small parameter table, so these tables are tiny whatever the data volume.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from powercohort.functions import power_math
-from powercohort.functions.power_math import normal_design_constants, solve_n
+from powercohort.functions.power_math import normal_design_constants, solve_effect, solve_n
 
 # The UDFs below carry the numerics module with them, so executors need not
 # have this package installed to run them.
@@ -123,11 +126,7 @@ def effect_size(mean: Column, std: Column, effect_relative: Column) -> Column:
 def _exact_udf(alternative: str):
     @F.pandas_udf("double")
     def exact_n(d: pd.Series, alpha: pd.Series, power: pd.Series, ratio: pd.Series) -> pd.Series:
-        vals = [
-            solve_n(a, b, c, r, alternative) if pd.notna(a) else math.nan
-            for a, b, c, r in zip(d, alpha, power, ratio)
-        ]
-        return pd.Series(vals, dtype="float64")
+        return pd.Series(solve_n(d, alpha, power, ratio, alternative))
 
     return exact_n
 
@@ -173,7 +172,7 @@ def _spread(df: DataFrame) -> DataFrame:
     task; each exact solve costs milliseconds, so spreading them by key keeps
     the solver's wall time flat as segments and scenarios grow.
     """
-    keys = [c for c in ("metric_name", "level", "platform", "scenario_id") if c in df.columns]
+    keys = [c for c in ("metric_name", "level", "platform", "scenario_id", "weeks", "content_id") if c in df.columns]
     n = max(1, df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
@@ -231,6 +230,26 @@ def weeks_required(df: DataFrame, allocation: float | None = None) -> DataFrame:
     return df.withColumn("weeks_required", weeks)
 
 
+def detectable_effect(baseline: DataFrame, weeks: Sequence[int] = (1, 2, 4, 8), design: Design = Design()) -> DataFrame:
+    """Per baseline row and test length: ``first_arm``, and the smallest effect that so many devices can detect.
+
+    ``detectable_d`` is in deviations, ``detectable_effect_relative`` a share of the mean.  Both are NULL for fewer than two
+    devices; the latter also where the mean or the deviation is NULL or zero.  ``design.effect_relative`` isn't used.
+    """
+    design.validate()
+
+    @F.pandas_udf("double")
+    def effect(first_arm: pd.Series) -> pd.Series:
+        return pd.Series(solve_effect(first_arm, design.corrected_alpha, design.power, design.ratio))
+
+    rows = baseline.withColumn("weeks", F.explode(F.array(*[F.lit(int(w)).cast("long") for w in weeks])))
+    rows = _spread(rows.withColumn("first_arm", F.col("observations") * F.lit(WEEKLY_SHARE * design.allocation) * F.col("weeks")))
+    found = F.when(F.col("first_arm") >= 2, F.nanvl(effect("first_arm"), F.lit(None).cast("double")))
+    mean, std = F.col("avg_cuped_result"), F.col("std_cuped_result")
+    relative = F.when((mean != 0) & (std != 0), F.col("detectable_d") * std / F.abs(mean))
+    return rows.withColumn("detectable_d", found).withColumn("detectable_effect_relative", relative)
+
+
 def design_grid(baseline: DataFrame, scenarios: DataFrame, exact: bool = True) -> DataFrame:
     """Every baseline row against every valid scenario.
 

@@ -23,11 +23,8 @@ from powercohort.functions.timecols import MICROS_PER_SECOND, epoch_micros
 DEFAULT_GAP_SECONDS = 30 * 60
 LONGEST_CHUNK_SECONDS = 15 * 60
 
-#: How activity rows merge: times of the first and last event and of funnel steps, event counts, and flags.
-MERGES = {
-    "start": F.min, "end": F.max, "events": F.sum, "first1": F.min, "first2": F.min, "last2": F.max,
-    "qualifying": F.bool_or,
-}
+#: How activity rows merge, by how a measure's name begins: first and last times, event counts, and flags.
+MERGES = {"start": F.min, "first": F.min, "end": F.max, "last": F.max, "events": F.sum, "qualifying": F.bool_or}
 
 
 def chunk_of(ts, gap_seconds: float) -> Column:
@@ -37,8 +34,9 @@ def chunk_of(ts, gap_seconds: float) -> Column:
 
 
 def merge_activity(rows: DataFrame, *by: str) -> DataFrame:
-    """Merge activity rows that agree in ``by``; measures that the rows don't have are left out."""
-    return rows.groupBy(*by).agg(*[merge(c).alias(c) for c, merge in MERGES.items() if c in rows.columns])
+    """Merge activity rows that agree in ``by``; columns other than measures are left out."""
+    measures = [(c, merge) for c in rows.columns for name, merge in MERGES.items() if c.startswith(name)]
+    return rows.groupBy(*by).agg(*[merge(c).alias(c) for c, merge in measures])
 
 
 def activity(events: DataFrame, gap_seconds: float = DEFAULT_GAP_SECONDS, by: tuple[str, ...] = ("device_id",),

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powercohort.functions.periods import DEFAULT_AS_OF
-from powercohort.functions.predicates import Condition
-from powercohort.operators import cohorts, cuped, funnels, power, rollup, sessions, sketches, windows
+from powercohort.functions.predicates import Condition, EventSpec
+from powercohort.operators import cohorts, cuped, enrollment, funnels, power, rollup, sessions, sketches, windows
+from powercohort.operators.custom_metrics import Definition, custom_units
 from powercohort.operators.metrics import REPORT_METRICS
 from powercohort.operators.units import units as build_units
 from powercohort.plans import exploration, history, reports, sampled
 from powercohort.plans.output import publish_for_as_of
-from powercohort.session import table_path
+from powercohort.session import materialize, table_path
 from powercohort.sources.loads import load_table
 from powercohort.sources.tables import Tables
 
@@ -34,6 +35,18 @@ STEP1 = "PageLoadEvent"
 STEP2 = "PlayProgressEvent"
 ATTRIBUTE = Condition("country", "=", "US")
 THRESHOLD = reports.Threshold(">=", 3600)
+#: Attributes of one hourly row, peaks of daily measures, and events: a device passes all of them.
+COMBINED_FILTERS = (
+    (Condition("platform", "IN", ("ROKU", "AMAZON")), Condition("country", "=", "US")),
+    (("tvt_sec", ">=", 3600), ("visit_total_count", ">=", 3)),
+    (EventSpec(("SearchEvent",)), EventSpec(("PlayProgressEvent",), Condition("content_completion_pct", ">=", 0.7))),
+)
+CUSTOM_METRICS = (
+    Definition("revenue", "gross_revenue"),
+    Definition("account-success", EventSpec(("AccountEvent",), Condition("status", "=", "SUCCESS")), "MAX"),
+    Definition("search-days", EventSpec(("SearchEvent",))),
+    Definition("account-activity", "signup_or_registration_activity_count"),
+)
 UNIT_COLUMNS = ["device_id", "platform", "platform_type", "metric_name", "metric_result", "metric_covariate"]
 
 
@@ -299,6 +312,42 @@ def design_grid_report(spark, root):
     return publish_for_as_of(grid, _out(spark, root, "design_grid_report"), AS_OF)
 
 
+def combined_filter_report(spark, root):
+    """Report for devices that pass attribute, usage and event filters at once."""
+    t = _t(spark, root)
+    cohort = materialize(cohorts.combined_cohort(t.hourly, t.daily, t.events, AS_OF, *COMBINED_FILTERS))
+    return _publish(spark, root, "combined_filter_report", _cohort_units(t, cohort), reports.EVENT_SAMPLE_MULTIPLIER)
+
+
+def custom_metrics_report(spark, root):
+    """Report for revenue, successful account actions, days with a search, and account activity."""
+    t = _t(spark, root)
+    units = custom_units(t.daily, CUSTOM_METRICS, AS_OF, t.revenue, t.events)
+    return _publish(spark, root, "custom_metrics_report", units)
+
+
+def detectable_effect_report(spark, root):
+    """Smallest change that tests of one to eight weeks can detect, for all fifteen metrics."""
+    t = _t(spark, root)
+    return reports.detectable_effect_report(t.daily, t.revenue, AS_OF)
+
+
+def aa_test_report(spark, root):
+    """How often tests without any change would have reported a difference in viewing hours."""
+    return reports.aa_test_report(_t(spark, root).daily, AS_OF)
+
+
+def title_audience_report(spark, root):
+    """Sizing for the audience of every title."""
+    t = _t(spark, root)
+    return reports.title_audience_report(t.events, t.daily, AS_OF)
+
+
+def enrollment_curve(spark, root):
+    """Devices that a test would have reached by each day of the window."""
+    return enrollment.enrollment_curve(_t(spark, root).daily, AS_OF)
+
+
 def report_history_upsert(spark, root):
     t = _t(spark, root)
     path = _out(spark, root, "report_history")

@@ -6,18 +6,23 @@ the segments' adjusted statistics, from which designs are sized.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from powercohort.functions.periods import Period
 from powercohort.functions.predicates import as_condition
 from powercohort.operators.cohorts import attribute_cohort, metric_cohort
-from powercohort.operators.cuped import cuped_segments, segment_baseline
+from powercohort.operators.cuped import cuped_adjusted_units, cuped_segments, segment_baseline
+from powercohort.operators.custom_metrics import Definition, custom_units
 from powercohort.operators.funnels import funnel_cohort
 from powercohort.operators.metrics import REPORT_METRICS, resolve
-from powercohort.operators.power import Design, design_grid, sample_size_exact, weeks_required
+from powercohort.operators.power import Design, design_grid, detectable_effect, sample_size_exact, weeks_required
 from powercohort.operators.sessions import DEFAULT_GAP_SECONDS
+from powercohort.operators.splits import false_positives
+from powercohort.operators.titles import WATCHED_SHARE, title_audience, title_segments
 from powercohort.operators.units import units as build_units
 from powercohort.plans.output import publish_for_as_of, write_for_as_of
 
@@ -129,6 +134,37 @@ def design_grid_report(daily: DataFrame, scenarios: DataFrame, metrics=("tvt",),
     )
 
 
+def detectable_effect_report(daily: DataFrame, revenue: DataFrame, as_of=None, design: Design = Design(),
+                             weeks: Sequence[int] = (1, 2, 4, 8), metrics=REPORT_METRICS) -> DataFrame:
+    """Per metric, segment and test length: the smallest relative change that a test can detect."""
+    base = baseline_from_units(build_units(daily, metrics, as_of, revenue=revenue))
+    return detectable_effect(base, weeks, design).select(
+        "metric_name", "level", "platform", "weeks", "first_arm", "detectable_d", "detectable_effect_relative"
+    )
+
+
+def aa_test_report(daily: DataFrame, as_of=None, metric="tvt", alpha: float = 0.05, revenue: DataFrame | None = None) -> DataFrame:
+    """Per segment: how often a test without any change would have reported a difference on past data."""
+    return false_positives(cuped_adjusted_units(build_units(daily, metric, as_of, revenue=revenue)), alpha)
+
+
+def title_audience_report(events: DataFrame, daily: DataFrame, as_of=None, metric="tvt", design: Design = Design(),
+                          share: float = WATCHED_SHARE, multiplier: float = EVENT_SAMPLE_MULTIPLIER,
+                          revenue: DataFrame | None = None) -> DataFrame:
+    """Per title: its audience, and the devices and weeks that a test on that audience needs."""
+    segments = title_segments(build_units(daily, metric, as_of, revenue=revenue), title_audience(events, as_of, share))
+    base = segments.withColumn("observations", F.col("observations") * F.lit(float(multiplier)))
+    return weeks_required(sample_size_exact(base, design), design.allocation).select(
+        "content_id", "observations", "avg_cuped_result", "std_cuped_result", "sample_required", "weeks_required"
+    )
+
+
+def custom_metrics_report(daily: DataFrame, definitions: Sequence[Definition], as_of=None, design: Design = Design(),
+                          revenue: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
+    """The report for metrics that users define themselves."""
+    return report_from_units(custom_units(daily, definitions, as_of, revenue, events), design)
+
+
 def publish_report(units: DataFrame, path: str, as_of, design: Design = Design(), multiplier: float = 1.0,
                    partition_by=()) -> DataFrame:
     """Size a unit table, write the report for ``as_of`` (replacing an earlier copy) and return it.
