@@ -3,7 +3,7 @@
 Follows tokenizer files whose model joins byte pairs inside words, marks word
 ends with a suffix, lower-cases, and drops white space.  Frequent words of the
 corpus are looked up in a compiled lexicon; all others are merged exactly, pair by
-pair, and remembered per task up to a fixed number of words.
+pair, many words at a time, and remembered per task up to a fixed number of words.
 
 A null text counts as empty; an empty text gives no ids.  Texts may repeat and be
 of any length; each is encoded on its own, so other columns never matter.
@@ -15,7 +15,7 @@ import heapq
 import json
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from powercohort.llm.lexicon import Lexicon, compile_lexicon
+from powercohort.llm.lexicon import Lexicon, byte_matrix, compile_lexicon
 from powercohort.llm.tables import frequent_words, memory_returned
 
 #: Pieces of a chunk without white space, as the vocabulary file's own split pattern has them.
@@ -36,10 +36,13 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 LEXICON_WORDS = 50_000
-#: Chunks, and words, that a task remembers at most before it starts anew.
-REMEMBERED = 200_000
-#: Words up to so many bytes are merged by plain scans.
-SHORT = 100
+#: Chunks and words that a task remembers before it starts anew.
+REMEMBERED = 400_000
+#: Words up to so many bytes are merged together, at most so many at once.
+SHORT = 64
+TOGETHER = 20_000
+#: Characters of text whose new words are learned together.
+PART = 1_000_000
 
 
 @lru_cache(1)
@@ -63,30 +66,73 @@ class Vocabulary:
         pairs = [tuple(m) for m in model["merges"]]
         self.ranks = {(self.ids[a], self.ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.joined = [self.ids[a + b] for a, b in pairs]
+        self.merged = np.array(self.joined)
+        letters = byte_letters()
+        self.inner = np.array([self.ids[x] for x in letters])
+        self.last = np.array([self.ids[x + self.suffix] for x in letters])
+        self.size = max(self.ids.values()) + 1
+        keys = np.array([a * self.size + b for a, b in self.ranks])
+        self.by_key = np.argsort(keys)
+        self.keys = keys[self.by_key]
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge rank of each pair of ids; one more than the last rank where there is none."""
+        keys = left * self.size + right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.by_key[at], len(self.joined))
+
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
+        """Packed ids of many words, each as :meth:`merge` gives them; every round joins one pair in each word."""
+        out: list[bytes] = [b""] * len(words)
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        while order and len(words[order[-1]]) > SHORT:
+            i = order.pop()
+            out[i] = self.merge(words[i].decode())
+        for start in range(0, len(order), TOGETHER):
+            part = order[start : start + TOGETHER]
+            width = len(words[part[-1]]) + 1
+            letters, lengths = byte_matrix([words[i] for i in part], width)
+            ids = self.inner[letters]
+            rows = np.arange(len(part))
+            ids[rows, lengths - 1] = self.last[letters[rows, lengths - 1]]
+            never = len(self.joined)
+            ranks = self._ranks_of(ids[:, :-1], ids[:, 1:])
+            ranks[np.arange(width - 1) >= lengths[:, None] - 1] = never
+            done = np.zeros(ids.shape, ids.dtype)
+            places = np.arange(width)
+            while len(rows):
+                at = ranks.argmin(1)  # the leftmost of lowest rank
+                best = ranks[np.arange(len(rows)), at]
+                over = best == never
+                done[rows[over]] = ids[over]
+                rows, ids, ranks, at, best = (x[~over] for x in (rows, ids, ranks, at, best))
+                if not len(rows):
+                    break
+                each = np.arange(len(rows))
+                ids[each, at] = self.merged[best]
+                lengths[rows] -= 1
+                left = lengths[rows]
+                ids = np.take_along_axis(ids, np.minimum(places + (places > at[:, None]), width - 1), 1)
+                ranks = np.take_along_axis(ranks, np.minimum(places[:-1] + (places[:-1] >= at[:, None]), width - 2), 1)
+                ranks[:, -1] = never
+                for i, exists in ((at, at + 1 < left), (at - 1, at > 0)):  # the new token's pairs
+                    k = each[exists]
+                    ranks[k, i[k]] = self._ranks_of(ids[k, i[k]], ids[k, i[k] + 1])
+            packed = done[places < lengths[:, None]].astype("<u4").tobytes()
+            ends = np.concatenate([[0], np.cumsum(lengths)]).tolist()
+            for i, a, b in zip(part, ends, ends[1:], strict=False):
+                out[i] = packed[4 * a : 4 * b]
+        return out
 
     def merge(self, word: str) -> bytes:
         """Packed ids of a word: always join the pair of lowest rank, the leftmost first."""
         letters, data = byte_letters(), word.encode()
         ids = [self.ids[letters[b]] for b in data]
         ids[-1] = self.ids[letters[data[-1]] + self.suffix]
-        ids = self._merge_short(ids) if len(ids) <= SHORT else self._merge_long(ids)
+        ids = self._merge(ids)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _merge_short(self, ids: list[int]) -> list[int]:
-        """Look through all pairs for each join: quick for words, quadratic in the length."""
-        rank_of, joined, never = self.ranks.get, self.joined, len(self.joined)
-        ranks = [rank_of(pair, never) for pair in zip(ids, ids[1:], strict=False)]
-        while ranks and (best := min(ranks)) < never:
-            i = ranks.index(best)
-            ids[i : i + 2] = [joined[best]]
-            del ranks[i]
-            if i < len(ranks):
-                ranks[i] = rank_of((ids[i], ids[i + 1]), never)
-            if i:
-                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), never)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
+    def _merge(self, ids: list[int]) -> list[int]:
         """Keep the pairs in a heap and the neighbours in lists, for runs of any length."""
         rank_of, n = self.ranks.get, len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -111,49 +157,70 @@ class Vocabulary:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-class Encoder(dict):
-    """Encodes texts; as a dictionary it remembers the ids of chunks between white space."""
+def lowered(text: str) -> str:
+    """Normalised and lower-cased letter by letter: a sigma at the end of a word is no special case."""
+    if text.isascii():
+        return text.lower()
+    text = unicodedata.normalize("NFC", text)
+    return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+
+
+class Encoder:
+    """Encodes texts; remembers the ids of words, and of whatever else stands between white space."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon) -> None:
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
         self.marks = {s[:2] for s in vocabulary.special}
 
-    def _word(self, word: str) -> bytes:
-        if (ids := self.words.get(word)) is None:
-            if len(self.words) >= REMEMBERED:
-                self.words.clear()
-            ids = self.words[word] = self.lexicon.get(word) or self.vocabulary.merge(word)
-        return ids
-
-    def __missing__(self, chunk: str) -> bytes:
-        if not chunk.isascii():
-            # One letter at a time: a final sigma is no special case.
-            lower = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
-        else:
-            lower = chunk.lower()
-        ids = b"".join(map(self._word, PIECES.findall(lower)))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[chunk] = ids
-        return ids
-
-    def _plain(self, text: str) -> bytes:
-        chunks = filter(None, SPACE.split(text)) if any(s in text for s in SEPARATORS) else text.split()
-        return b"".join(map(self.__getitem__, chunks))
-
-    def encode(self, text: str | None) -> bytes:
-        """Packed little-endian unsigned 32-bit ids of a whole text."""
+    def _chunks(self, text: str | None) -> list[str]:
+        """What stands between white space, lower-cased; special tokens follow a blank, which no other chunk holds."""
         if not text:
-            return b""
-        if not any(m in text for m in self.marks):
-            return self._plain(text)
-        special = self.vocabulary.special
-        return b"".join(
-            struct.pack("<I", special[part]) if part in special else self._plain(part)
-            for part in self.special.split(text)
-        )
+            return []
+        if any(m in text for m in self.marks) and self.special.search(text):
+            special = self.vocabulary.special
+            return [c for part in self.special.split(text) for c in ([" " + part] if part in special else self._chunks(part))]
+        text = lowered(text)
+        return list(filter(None, SPACE.split(text))) if any(s in text for s in SEPARATORS) else text.split()
+
+    def _learn(self, chunks: Iterable[str]) -> None:
+        """Find the ids of new chunks: their new words are looked up in the lexicon, and those unseen there are merged."""
+        known, several, words = self.known, {}, []
+        for c in chunks:
+            if c.isascii() and c.isalpha():
+                words.append(c)
+            else:
+                several[c] = PIECES.findall(c)
+        new = list({w for pieces in several.values() for w in pieces if w not in known}.union(words))
+        data = list(map(str.encode, new))
+        ids = self.lexicon.get_all(data)
+        unseen = [i for i, found in enumerate(ids) if found is None]
+        for i, merged in zip(unseen, self.vocabulary.merge_all([data[i] for i in unseen]), strict=True):
+            ids[i] = merged
+        known.update(zip(new, ids, strict=True))
+        for c, pieces in several.items():
+            known[c] = b"".join([known[w] for w in pieces])
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Packed little-endian unsigned 32-bit ids of each whole text."""
+        part, size = [], 0
+        for text in texts:
+            part.append(self._chunks(text))
+            size += len(text or "")
+            if size >= PART:
+                yield from self._encode(part)
+                part, size = [], 0
+        yield from self._encode(part)
+
+    def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.known.update((" " + s, struct.pack("<I", i)) for s, i in self.vocabulary.special.items())
+        self._learn(set().union(*texts).difference(self.known))
+        ids_of = self.known.__getitem__
+        for chunks in texts:
+            yield b"".join(map(ids_of, chunks))
 
 
 @dataclass(frozen=True)
@@ -175,7 +242,8 @@ def tokenizer(docs: DataFrame, vocabulary_file: str | Path, lexicon_words: int =
     """Count the words of all ``docs``, compile the most frequent ones, and share them with the tasks."""
     source = Path(vocabulary_file).read_text(encoding="utf-8")
     vocabulary = Vocabulary(source)
-    words = {w: vocabulary.merge(w) for w in frequent_words(docs, lexicon_words) if PIECES.fullmatch(w)}
+    frequent = [w for w in frequent_words(docs, lexicon_words) if PIECES.fullmatch(w)]
+    words = dict(zip(frequent, vocabulary.merge_all([w.encode() for w in frequent]), strict=True))
     return Tokenizer(docs.sparkSession.sparkContext.broadcast((source, compile_lexicon(words))))
 
 
@@ -185,9 +253,9 @@ def encode(text: Column, tokens: Tokenizer) -> Column:
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = tokens.encoder
-        with memory_returned(encoder, encoder.words):
+        with memory_returned(encoder.known):
             for texts in batches:
-                yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+                yield pd.Series(list(encoder.encode_all(texts)), dtype=object)
 
     return encoded(text)
 
@@ -198,9 +266,9 @@ def round_trip(text: Column, tokens: Tokenizer) -> Column:
     @F.pandas_udf("struct<ids:binary,decoded:string>")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = tokens.encoder
-        with memory_returned(encoder, encoder.words):
+        with memory_returned(encoder.known):
             for texts in batches:
-                ids = [encoder.encode(t) for t in texts]
+                ids = list(encoder.encode_all(texts))
                 yield pd.DataFrame({"ids": ids, "decoded": [tokens.vocabulary.decode(x) for x in ids]}, dtype=object)
 
     return both(text)

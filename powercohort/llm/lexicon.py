@@ -64,35 +64,63 @@ def compile_lexicon(entries: Mapping[str, bytes]) -> bytes:
     return b"".join(p.tobytes() for p in parts) + bytes(labels) + b"".join(ids for _, ids in words)
 
 
+def byte_matrix(words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words as rows of bytes, padded with zeros to ``width``, and their lengths."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    rows = np.zeros((len(words), width), np.uint8)
+    rows[np.arange(width) < lengths[:, None]] = np.frombuffer(b"".join(words), np.uint8)
+    return rows, lengths
+
+
 class Lexicon:
-    """Exact word lookups in a compiled buffer, mapped from an unnamed file so that its pages can be evicted."""
+    """Exact word lookups in a compiled buffer, mapped from an unnamed file so that its pages can be evicted.
+
+    Many words are looked up together: all follow their first edge, then all their second one, and so on.
+    """
 
     def __init__(self, buffer: bytes) -> None:
         with tempfile.TemporaryFile() as f:
             f.write(buffer)
             f.flush()
             self._map = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
-        numbers = memoryview(self._map)[: len(buffer) // 4 * 4].cast("I")
-        self._root, n_states, n_edges, n_words = numbers[:4]
-        at = 4
-        views = []
+        self._root, n_states, n_edges, n_words = np.frombuffer(self._map, np.uint32, 4).tolist()
+        at, views = 16, []
         for size in (n_states, n_states + 1, n_edges, n_edges, n_words + 1):
-            views.append(numbers[at : at + size])
-            at += size
-        self._final, self._first, self._targets, self._skips, self._ends = views
-        self._labels = at * 4
-        self._ids = self._labels + n_edges
-
-    def get(self, word: str) -> bytes | None:
-        """The packed token ids of ``word``, or None if the lexicon doesn't hold it."""
-        state, place, find = self._root, 0, self._map.find
-        first, labels = self._first, self._labels
-        for byte in word.encode():
-            edge = find(byte.to_bytes(1), labels + first[state], labels + first[state + 1]) - labels
-            if edge < 0:
-                return None
-            place += self._skips[edge]
-            state = self._targets[edge]
-        if not self._final[state]:
-            return None
-        return self._map[self._ids + self._ends[place] : self._ids + self._ends[place + 1]]
+            views.append(np.frombuffer(self._map, np.uint32, size, at))
+            at += 4 * size
+        self._final, first, self._targets, self._skips, self._ends = views
+        labels = np.frombuffer(self._map, np.uint8, n_edges, at)
+        # Edges stand by state and letter, so their keys are sorted.
+        self._edges = np.repeat(np.arange(n_states), np.diff(first.astype(np.int64))) * 256 + labels
+        self._ids, self.longest = at + n_edges, 0
+        if n_words:
+            self.longest = self._depth(n_states, first)
+
+    def _depth(self, n_states: int, first: np.ndarray) -> int:
+        """Length of the longest word: states come after all states that they lead to."""
+        depth, targets = [0] * n_states, self._targets.tolist()
+        for state, (i, j) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True)):
+            depth[state] = max((depth[t] + 1 for t in targets[i:j]), default=0)
+        return depth[self._root]
+
+    def get_all(self, words: list[bytes]) -> list[bytes | None]:
+        """The packed token ids of each word, or None where the lexicon doesn't hold it."""
+        found: list[bytes | None] = [None] * len(words)
+        short = [i for i, w in enumerate(words) if 0 < len(w) <= self.longest]
+        if not short:
+            return found
+        letters, lengths = byte_matrix([words[i] for i in short], self.longest)
+        alive, state, place = np.arange(len(short)), np.full(len(short), self._root, np.int64), np.zeros(len(short), np.int64)
+        for k in range(self.longest + 1):
+            ended = lengths[alive] == k
+            for i, p in zip(alive[ended & (self._final[state] > 0)], place[ended & (self._final[state] > 0)], strict=True):
+                found[short[i]] = self._map[self._ids + int(self._ends[p]) : self._ids + int(self._ends[p + 1])]
+            alive, state, place = alive[~ended], state[~ended], place[~ended]
+            if not len(alive):
+                break
+            keys = state * 256 + letters[alive, k]
+            edge = np.minimum(np.searchsorted(self._edges, keys), len(self._edges) - 1)
+            known = self._edges[edge] == keys
+            alive, edge = alive[known], edge[known]
+            state, place = self._targets[edge].astype(np.int64), place[known] + self._skips[edge]
+        return found

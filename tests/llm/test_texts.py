@@ -14,7 +14,7 @@ from powercohort.llm import bpe, chat_format, decontamination, simhash, token_co
 from powercohort.llm.lexicon import Lexicon, compile_lexicon
 
 FILE = Path(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
-ODD = ["It's a \x1cb  \x85x 12345 ''s", "<|endoftext|>a<|startoftext|> <| b", "a" * 5000 + " " + "thenand" * 900,
+ODD = ["It's a \x1cb  \x85x 12345 ''s", "<|endoftext|>a<|startoftext|> <| b", "<|ENDOFTEXT|> <|endoftext|>", "a" * 5000 + " " + "thenand" * 900,
        "ΑΣ ΟΔΟΣ. İ é é　z 日本 \U0001f642 ﬁ Ⅷ", "", "  \n ", None]
 DOCS = "doc_id long, text string, found string, score string"
 
@@ -27,9 +27,9 @@ def docs(spark, texts):
 def test_lexicon_holds_exactly_its_words():
     words = {w: w.upper().encode() for w in ("a", "ab", "tests", "rests", "rest", "été")}
     lexicon = Lexicon(compile_lexicon(words))
-    assert {w: lexicon.get(w) for w in words} == words
-    assert [lexicon.get(w) for w in ("", "t", "test", "testsx", "z")] == [None] * 5
-    assert Lexicon(compile_lexicon({})).get("a") is None
+    others = [w.encode() for w in ("", "t", "test", "testsx", "z")]
+    assert lexicon.get_all([*(w.encode() for w in words), *others]) == [*words.values(), *[None] * 5]
+    assert Lexicon(compile_lexicon({})).get_all([b"a", b""]) == [None, None]
 
 
 def test_encoding_equals_the_public_library_and_decodes_back(spark):
