@@ -59,8 +59,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def domain_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's loss under a model of texts labelled good, less that under a model of the whole corpus."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    good = read(spark, folder, "labels").where("quality = 1 AND toxic = 0").select("doc_id").distinct().withColumn("good", F.lit(True))
-    return lm_scoring.score(docs.join(good, "doc_id", "left"), F.col("good")).drop("good")
+    return lm_scoring.score(docs, read(spark, folder, "labels").where("quality = 1 AND toxic = 0"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,17 @@
 Both are word-pair models over every word of the corpus.  The target model counts the pairs of chosen documents, the
 background model those of the whole corpus.  A pair backs off to the frequency of its second word, and that to a uniform one.
 
-Counts grow with the corpus, so they are never gathered in one place.  Texts are indexed in blocks; each block sends its
-distinct pairs and words, with its own counts, to buckets by hash, and each bucket answers with the counts of all blocks.
-A very common pair is thus one entry for each block.  Words and pairs are told apart by 64-bit hashes.
+The models are matched: they share one vocabulary, and the counts of the larger one are scaled down to the size of the
+smaller one, so that both lean on the back-off equally.  No document is scored by its own words: its counts are taken out of
+both models first.  What is left tells whether a text is like the target, not whether it is part of it.
+
+Counts grow with the corpus, so they are never gathered in one place.  Texts are indexed in blocks, and each block
+asks for the counts of its distinct pairs and words, one row for each.  Spark adds these up by pair, and sends back only
+those that other blocks hold, too.  Words and pairs are told apart by 64-bit hashes.
 
 A text without words, null or empty, has no tokens and null losses.  Repeated rows count each time and get the same
-scores.  If nothing is chosen as target, its model is uniform.
+scores.  Texts may be of any length; a block holds at least one.  If nothing is chosen as target, both models are uniform.
+Other columns are kept, unless they have the name of a new one.
 """
 
 from __future__ import annotations
@@ -17,24 +22,22 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from powercohort.llm.tables import memory_returned, stored
 
 PRIOR = 20.0
-#: Words in a block of texts, and words of the corpus for each bucket of counts.
+#: Words in a block of texts.
 BLOCK = 2_000_000
-BUCKET = 2_000_000
-LEAST_BUCKETS = 48
 REMEMBERED = 200_000
 WORDS = regex.compile(r"\p{L}+")
 SCORES = "n_words long, target_loss double, background_loss double, loss_difference double"
+COUNTS = "block long, hash long, target long, background long"
 
 
 class WordHashes(dict):
@@ -89,22 +92,31 @@ class Units:
         return np.bincount(at, minlength=len(self.order))[self.order]
 
 
-def losses(pair: np.ndarray, first: np.ndarray, word: np.ndarray, words: int, vocabulary: int) -> np.ndarray:
-    """Losses in nats, from the counts of pairs, their first and second words, and all words; and the number of distinct words."""
-    single = (word + 1) / (words + vocabulary)
-    return -np.log((pair + PRIOR * single) / (first + PRIOR))
+def own_counts(at: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each word, how often its unit occurs in its own text."""
+    _, which, counts = np.unique(text * (at.max(initial=0) + 1) + at, return_inverse=True, return_counts=True)
+    return counts[which]
+
+
+def losses(pair: np.ndarray, first: np.ndarray, word: np.ndarray, words: np.ndarray | int, vocabulary: int, scale: float = 1.0) -> np.ndarray:
+    """Losses in nats, from the counts of pairs, their first and second words, and all words; and the number of distinct words.
+
+    All counts are multiplied by ``scale``.
+    """
+    single = (word * scale + 1) / (words * scale + vocabulary)
+    return -np.log((pair * scale + PRIOR * single) / (first * scale + PRIOR))
 
 
-def _blocks(docs: DataFrame, is_target: Column, is_background: Column) -> DataFrame:
+def _blocks(docs: DataFrame, is_background: Column) -> DataFrame:
     """One row per block of texts: the other columns of its documents, and its words as places in its vocabulary."""
-    true = lambda x: F.coalesce(x, F.lit(False))
+    new = {"text", *(x.split()[0] for x in SCORES.split(", "))}
     rows = docs.select(
-        F.struct(*[x for x in docs.columns if x != "text"]).alias("doc"), "text",
-        (true(is_target) & true(is_background)).alias("target"), true(is_background).alias("background"),
+        F.struct(*[x for x in docs.columns if x.lower() not in new]).alias("doc"), "text",
+        F.coalesce(is_background, F.lit(False)).alias("background"),
     )
-    lists = [T.StructField(x, T.ArrayType(rows.schema[x].dataType)) for x in ("doc", "target", "background")]
+    lists = [T.StructField(x, T.ArrayType(rows.schema[x].dataType)) for x in ("doc", "background")]
     schema = T.StructType([*lists, *T.StructType.fromDDL(
-        "block long, lengths array<long>, vocabulary array<long>, places binary, n_target long, n_background long"
+        "block long, lengths array<long>, vocabulary array<long>, places binary, n_background long"
     )])
 
     def block(number: int, parts: list[pa.RecordBatch], hashes: list[np.ndarray]) -> pa.RecordBatch:
@@ -115,11 +127,11 @@ def _blocks(docs: DataFrame, is_target: Column, is_background: Column) -> DataFr
         rank = np.empty(len(order), np.int32)
         rank[order] = np.arange(len(order))
         whole = lambda x: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
-        own = [whole(table[x].combine_chunks() if table[x].num_chunks != 1 else table[x].chunk(0)) for x in ("doc", "target", "background")]
-        sums = [pa.array([int(lengths[table[x].to_numpy()].sum())]) for x in ("target", "background")]
+        own = [whole(table[x].combine_chunks() if table[x].num_chunks != 1 else table[x].chunk(0)) for x in ("doc", "background")]
+        total = int(lengths[table["background"].to_numpy()].sum())
         return pa.RecordBatch.from_arrays([
             *own, pa.array([(TaskContext.get().partitionId() << 32) + number]), whole(pa.array(lengths)),
-            whole(pa.array(vocabulary[order])), pa.array([_pack(rank[places])], pa.binary()), *sums,
+            whole(pa.array(vocabulary[order])), pa.array([_pack(rank[places])], pa.binary()), pa.array([total]),
         ], names=schema.names)
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +140,7 @@ def _blocks(docs: DataFrame, is_target: Column, is_background: Column) -> DataFr
             for batch in batches:
                 for at in range(0, batch.num_rows, 200):
                     part = batch.slice(at, 200)
-                    parts.append(part.select(["doc", "target", "background"]))
+                    parts.append(part.select(["doc", "background"]))
                     hashes += map(known.of, part.column("text").to_pylist())
                     size += sum(map(len, hashes[-part.num_rows :]))
                     if size >= BLOCK:
@@ -140,61 +152,66 @@ def _blocks(docs: DataFrame, is_target: Column, is_background: Column) -> DataFr
     return stored(rows.mapInArrow(indexed, schema), "text-blocks")
 
 
-def score(docs: DataFrame, is_target: Column, is_background: Column | None = None) -> DataFrame:
+def score(docs: DataFrame, targets: DataFrame, is_background: Column | None = None, key: str = "doc_id") -> DataFrame:
     """``docs`` without ``text``, with ``n_words``, both mean losses per word, and ``loss_difference`` (lower: closer to the target).
 
+    ``targets`` names the chosen documents in the column ``key``.  Only these names meet the documents, never texts.
     Documents for which ``is_background`` doesn't hold are scored, but neither model counts them.
     """
-    blocks = _blocks(docs, is_target, F.lit(True) if is_background is None else is_background)
-    total = blocks.agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("n_target", "n_background")]).first()
+    blocks = _blocks(docs, F.lit(True) if is_background is None else is_background)
+    each = F.posexplode(F.arrays_zip(F.col(f"doc.{key}").alias("id"), F.col("lengths").alias("n"), "background")).alias("at", "text")
+    texts = blocks.select("block", each).where("text.background").select("block", "at", F.col("text.id").alias(key), "text.n")
+    chosen = texts.join(targets.select(key).distinct(), key, "left_semi").groupBy("block").agg(
+        F.collect_list("at").alias("chosen"), F.sum("n").alias("n_target")
+    )
+    chosen = stored(chosen, "target-texts")
+    n_target = chosen.agg(F.coalesce(F.sum("n_target"), F.lit(0))).first()[0]
+    n_background = blocks.agg(F.coalesce(F.sum("n_background"), F.lit(0))).first()[0]
     vocabulary = blocks.select(F.explode("vocabulary").alias("word")).agg(F.count_distinct("word")).first()[0]
-    buckets = LEAST_BUCKETS + total.n_background // BUCKET
+    least = min(n_target, n_background)
+    models = [(n, least / n if n else 0.0) for n in (n_target, n_background)]
+
+    def read(r: dict) -> tuple[Units, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """A block's units, the lengths of its texts, each word's text, and the words that either model counts."""
+        lengths = np.array(r["lengths"], np.int64)
+        units = Units(np.array(r["vocabulary"], np.int64), _unpack(r["places"], np.int32), lengths)
+        target = np.zeros(len(lengths), bool)
+        target[np.array(r["chosen"] or [], np.int64)] = True
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        return units, lengths, text, [target[text], np.array(r["background"], bool)[text]]
 
-    def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with memory_returned():
             for batch in batches:
-                for r in batch.itertuples():
-                    lengths = np.asarray(r.lengths)
-                    units = Units(np.asarray(r.vocabulary), _unpack(r.places, np.int32), lengths)
-                    counts = [units.counts(np.repeat(np.asarray(x, bool), lengths)) for x in (r.target, r.background)]
-                    bucket = (units.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-                    present, starts = np.unique(bucket, return_index=True)
-                    yield pd.DataFrame([
-                        (r.block, int(b), _pack(np.diff(units.hashes[i:j], prepend=np.uint64(0))), *(_pack(c[i:j]) for c in counts))
-                        for b, i, j in zip(present, starts, [*starts[1:], len(bucket)], strict=True)
-                    ], columns=["block", "bucket", "hashes", "target", "background"])
-
-    def answered(group: pd.DataFrame) -> pd.DataFrame:
-        hashes = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in group.hashes]
-        ends = np.cumsum([len(x) for x in hashes])[:-1]
-        distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
-        out = group[["block", "bucket"]].copy()
-        for x in ("target", "background"):
-            own = np.concatenate([_unpack(c, np.int64) for c in group[x]])
-            sums = np.bincount(at, own, len(distinct)).astype(np.int64)
-            out[x] = [_pack(c) for c in np.split(sums[at], ends)]
-        return out
+                for i in range(batch.num_rows):
+                    r = batch.slice(i, 1).to_pylist()[0]
+                    units, _, _, counted = read(r)
+                    columns = [np.full(len(units.hashes), r["block"]), units.hashes.view(np.int64), *map(units.counts, counted)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "hash", "target", "background"])
 
     def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
-        r = block.select(["lengths", "vocabulary", "places"]).to_pylist()[0]
-        lengths = np.array(r["lengths"])
-        units = Units(np.array(r["vocabulary"], np.int64), _unpack(r["places"], np.int32), lengths)
-        answers, text = answers.sort_by("bucket"), np.repeat(np.arange(len(lengths)), lengths)
+        r = block.drop_columns(["doc"]).to_pylist()[0]
+        units, lengths, text, counted = read(r)
+        answered = np.searchsorted(units.hashes, answers["hash"].to_numpy().view(np.uint64))
         means = []
-        for x, n in (("target", total.n_target), ("background", total.n_background)):
-            counts = np.empty(len(units.order), np.int64)
-            counts[units.order] = np.concatenate([_unpack(c, np.int64) for c in answers[x].to_pylist()])
-            each = losses(counts[units.pair], counts[units.first], counts[units.word], n, vocabulary)
+        for x, inside, (n, scale) in zip(("target", "background"), counted, models, strict=True):
+            sums = units.counts(inside)
+            sums[answered] = answers[x].to_numpy()  # all others occur in this block only
+            counts = np.empty(len(sums), np.int64)
+            counts[units.order] = sums
+            others = [counts[at] - inside * own_counts(at, text) for at in (units.pair, units.first, units.word)]
+            each = losses(*others, n - inside * lengths[text], vocabulary, scale)
             means.append(np.bincount(text, each, len(lengths)) / np.maximum(lengths, 1))
         found = [pa.array(x, mask=lengths == 0) for x in (*means, means[0] - means[1])]
         docs = block["doc"].combine_chunks()
         docs = (docs.chunk(0) if isinstance(docs, pa.ChunkedArray) else docs).flatten()
         return pa.Table.from_arrays([*docs.flatten(), pa.array(lengths), *found], names=schema.names)
 
-    others = T.StructType([x for x in docs.schema if x.name != "text"])
-    schema = T.StructType([*others, *T.StructType.fromDDL(SCORES)])
-    kinds = "block long, bucket long, {}target binary, background binary"
-    asking = blocks.select("block", "lengths", "vocabulary", "places", "target", "background")
-    counts = asking.mapInPandas(asked, kinds.format("hashes binary, ")).groupBy("bucket").applyInPandas(answered, kinds.format(""))
-    own = blocks.select("block", "doc", "lengths", "vocabulary", "places")
-    return own.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(scored, schema)
+    schema = T.StructType([*blocks.schema["doc"].dataType.elementType, *T.StructType.fromDDL(SCORES)])
+    whole = blocks.join(chosen.select("block", "chosen"), "block", "left")
+    parts = ["block", "lengths", "vocabulary", "places", "background", "chosen"]
+    counts = whole.select(parts).mapInArrow(asked, COUNTS)
+    everywhere = Window.partitionBy("hash")
+    sums = counts.withColumns({"t": F.sum("target").over(everywhere), "b": F.sum("background").over(everywhere)})
+    answers = sums.where("t <> target OR b <> background").select("block", "hash", F.col("t").alias("target"), F.col("b").alias("background"))
+    return whole.select(*parts, "doc").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, schema)

@@ -67,34 +67,55 @@ def test_severity_of_held_out_texts(docs):
 
 
 def test_loss_difference_prefers_the_target(docs):
-    found = lm_scoring.score(docs, F.col("lang") == "aa")
+    found = lm_scoring.score(docs.withColumn("n_words", F.lit("clash")), docs.where("lang = 'aa'"))
     assert found.count() == docs.count() and found.where("(loss_difference < 0) <> (lang = 'aa')").count() == 0
     assert {(r.n_words, r.loss_difference) for r in found.where("lang IS NULL").collect()} == {(0, None)}
+    assert lm_scoring.score(docs.where("false"), docs).count() == 0
+    assert lm_scoring.score(docs, docs.where("false")).where("abs(loss_difference) > 1e-9").count() == 0
     pair = np.array([3, 0, 1])  # a first word's pairs with each word of the vocabulary: a distribution
     assert np.exp(-lm_scoring.losses(pair, pair.sum(), np.array([5, 2, 4]), 11, 3)).sum() == pytest.approx(1)
 
 
-def test_losses_count_every_word_and_pair(spark, monkeypatch):
+def test_losses_count_every_word_and_pair_of_other_texts(spark, monkeypatch):
     """Thousands of rare words (made up) keep their own counts, in both models and over all blocks."""
     monkeypatch.setattr(lm_scoring, "BLOCK", 3000)
     rng = np.random.default_rng(3)
     names = ["".join(chr(97 + int(c)) for c in f"{i:04d}") for i in range(5000)]
     texts = [[names[j] for j in rng.integers(0, 2500, 50) * 2 + i % 2] for i in range(300)]
-    rows = spark.createDataFrame([(i, " ".join(t), i % 2 == 0, i < 280) for i, t in enumerate(texts)],
-                                 "doc_id long, text string, chosen boolean, counted boolean")
-    found = {r.doc_id: r for r in lm_scoring.score(rows.repartition(3), F.col("chosen"), F.col("counted")).collect()}
+    rows = spark.createDataFrame([(i, " ".join(t), i < 280) for i, t in enumerate(texts)], "doc_id long, text string, counted boolean")
+    found = {r.doc_id: r for r in lm_scoring.score(rows.repartition(3), rows.where("doc_id % 2 = 0"), F.col("counted")).collect()}
     vocabulary = len({w for t in texts for w in t})
     for loss, step in (("target_loss", 2), ("background_loss", 1)):
-        known = texts[:280:step]
-        pair = Counter(p for t in known for p in zip(["", *t], t, strict=False))
-        first, word = Counter(w for t in known for w in ["", *t[:-1]]), Counter(w for t in known for w in t)
-        for i, t in enumerate(texts):
-            single = [(word[w] + 1) / (word.total() + vocabulary) for w in t]
-            each = [(pair[v, w] + 20 * s) / (first[v] + 20) for v, w, s in zip(["", *t], t, single, strict=False)]
+        pairs = {i: Counter(zip(["", *t], t, strict=False)) for i, t in enumerate(texts[:280]) if i % step == 0}
+        whole = sum(pairs.values(), Counter())
+        scale = 0.5 * step  # all texts are equally long
+        for i in range(0, 300, 7):
+            pair = whole - pairs.get(i, Counter())
+            first, word = Counter(), Counter()
+            for (v, w), n in pair.items():
+                first[v] += n
+                word[w] += n
+            each = []
+            for v, w in zip(["", *texts[i]], texts[i], strict=False):
+                single = (scale * word[w] + 1) / (scale * word.total() + vocabulary)
+                each.append((scale * pair[v, w] + 20 * single) / (scale * first[v] + 20))
             assert found[i][loss] == pytest.approx(-np.log(each).mean())
     assert all((found[i].loss_difference < 0) == (i % 2 == 0) for i in found)
 
 
+def test_being_chosen_does_not_change_a_score(spark):
+    """Texts of one kind (made up), of which a quarter is chosen at random: chosen ones score like the others."""
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("abcdefgh"), 4)) for _ in range(2000)]
+    share = 1 / np.arange(1, 2001)
+    texts = [(i, " ".join(rng.choice(words, 60, p=share / share.sum()))) for i in range(800)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = lm_scoring.score(docs, docs.where("doc_id % 4 = 1")).toPandas()
+    chosen = found.doc_id % 4 == 1
+    apart = found.loss_difference[chosen].mean() - found.loss_difference[~chosen].mean()
+    assert abs(apart) < 0.25 * found.loss_difference.std()
+
+
 def test_components_equal_a_plain_search(spark):
     rng = np.random.default_rng(2)
     pairs = [(int(a), int(b)) for a, b in rng.integers(0, 120, (70, 2))] + [(200 + i, 201 + i) for i in range(30)] + [(5, 5), (None, 3)]
