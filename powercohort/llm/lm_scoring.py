@@ -7,9 +7,10 @@ The models are matched: they share one vocabulary, and the counts of the larger
 smaller one, so that both lean on the back-off equally.  No document is scored by its own words: its counts are taken out of
 both models first.  What is left tells whether a text is like the target, not whether it is part of it.
 
-Counts grow with the corpus, so they are never gathered in one place.  Texts are indexed in blocks, and each block
-asks for the counts of its distinct pairs and words, one row for each.  Spark adds these up by pair, and sends back only
-those that other blocks hold, too.  Words and pairs are told apart by 64-bit hashes.
+Counts grow with the corpus, so they are never gathered in one place.  Texts are indexed in blocks; each block sends its
+distinct pairs and words, with its own counts, to buckets by hash, and each bucket answers with the counts of all blocks.
+A message is a packed part of a block, so there are far fewer of them than pairs.  Words and pairs are told apart by
+64-bit hashes.
 
 A text without words, null or empty, has no tokens and null losses.  Repeated rows count each time and get the same
 scores.  Texts may be of any length; a block holds at least one.  If nothing is chosen as target, both models are uniform.
@@ -22,22 +23,24 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from powercohort.llm.tables import memory_returned, stored
 
 PRIOR = 20.0
-#: Words in a block of texts.
+#: Words in a block of texts, and words of the corpus for each bucket of counts.
 BLOCK = 2_000_000
+BUCKET = 2_000_000
+LEAST_BUCKETS = 48
 REMEMBERED = 200_000
 WORDS = regex.compile(r"\p{L}+")
 SCORES = "n_words long, target_loss double, background_loss double, loss_difference double"
-COUNTS = "block long, hash long, target long, background long"
 
 
 class WordHashes(dict):
@@ -170,6 +173,7 @@ def score(docs: DataFrame, targets: DataFrame, is_background: Column | None = No
     vocabulary = blocks.select(F.explode("vocabulary").alias("word")).agg(F.count_distinct("word")).first()[0]
     least = min(n_target, n_background)
     models = [(n, least / n if n else 0.0) for n in (n_target, n_background)]
+    buckets = LEAST_BUCKETS + n_background // BUCKET
 
     def read(r: dict) -> tuple[Units, np.ndarray, np.ndarray, list[np.ndarray]]:
         """A block's units, the lengths of its texts, each word's text, and the words that either model counts."""
@@ -186,19 +190,33 @@ def score(docs: DataFrame, targets: DataFrame, is_background: Column | None = No
                 for i in range(batch.num_rows):
                     r = batch.slice(i, 1).to_pylist()[0]
                     units, _, _, counted = read(r)
-                    columns = [np.full(len(units.hashes), r["block"]), units.hashes.view(np.int64), *map(units.counts, counted)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "hash", "target", "background"])
+                    counts = [units.counts(x) for x in counted]
+                    bucket = (units.hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                    present, starts = np.unique(bucket, return_index=True)
+                    yield pa.RecordBatch.from_pylist([
+                        {"block": r["block"], "bucket": int(b), "hashes": _pack(np.diff(units.hashes[i:j], prepend=np.uint64(0))),
+                         "target": _pack(counts[0][i:j]), "background": _pack(counts[1][i:j])}
+                        for b, i, j in zip(present, starts, [*starts[1:], len(bucket)], strict=True)
+                    ])
+
+    def answered(group: pd.DataFrame) -> pd.DataFrame:
+        hashes = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in group.hashes]
+        ends = np.cumsum([len(x) for x in hashes])[:-1]
+        distinct, at = np.unique(np.concatenate(hashes), return_inverse=True)
+        out = group[["block", "bucket"]].copy()
+        for x in ("target", "background"):
+            own = np.concatenate([_unpack(c, np.int64) for c in group[x]])
+            sums = np.bincount(at, own, len(distinct)).astype(np.int64)
+            out[x] = [_pack(c) for c in np.split(sums[at], ends)]
+        return out
 
     def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
         r = block.drop_columns(["doc"]).to_pylist()[0]
         units, lengths, text, counted = read(r)
-        answered = np.searchsorted(units.hashes, answers["hash"].to_numpy().view(np.uint64))
-        means = []
+        answers, means = answers.sort_by("bucket"), []
         for x, inside, (n, scale) in zip(("target", "background"), counted, models, strict=True):
-            sums = units.counts(inside)
-            sums[answered] = answers[x].to_numpy()  # all others occur in this block only
-            counts = np.empty(len(sums), np.int64)
-            counts[units.order] = sums
+            counts = np.empty(len(units.order), np.int64)
+            counts[units.order] = np.concatenate([_unpack(c, np.int64) for c in answers[x].to_pylist()])
             others = [counts[at] - inside * own_counts(at, text) for at in (units.pair, units.first, units.word)]
             each = losses(*others, n - inside * lengths[text], vocabulary, scale)
             means.append(np.bincount(text, each, len(lengths)) / np.maximum(lengths, 1))
@@ -210,8 +228,7 @@ def score(docs: DataFrame, targets: DataFrame, is_background: Column | None = No
     schema = T.StructType([*blocks.schema["doc"].dataType.elementType, *T.StructType.fromDDL(SCORES)])
     whole = blocks.join(chosen.select("block", "chosen"), "block", "left")
     parts = ["block", "lengths", "vocabulary", "places", "background", "chosen"]
-    counts = whole.select(parts).mapInArrow(asked, COUNTS)
-    everywhere = Window.partitionBy("hash")
-    sums = counts.withColumns({"t": F.sum("target").over(everywhere), "b": F.sum("background").over(everywhere)})
-    answers = sums.where("t <> target OR b <> background").select("block", "hash", F.col("t").alias("target"), F.col("b").alias("background"))
+    message = "block long, bucket long, {}target binary, background binary"
+    counts = whole.select(parts).mapInArrow(asked, message.format("hashes binary, "))
+    answers = counts.groupBy("bucket").applyInPandas(answered, message.format(""))
     return whole.select(*parts, "doc").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, schema)
