@@ -1,14 +1,16 @@
 """Properties: results do not depend on partitioning, row order or arrival order."""
 
-import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from datetime import timedelta
+from functools import reduce
 
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from powercohort.operators.sessions import activity, merge_activity, sessions_of
 from powercohort.operators.units import units
 from powercohort.sources.tables import Tables
-from powercohort.streaming.sessions import _empty, merge_sessions
+from tests.builders import T, events
 from tests.frames import assert_same_rows
 
 
@@ -26,21 +28,17 @@ def test_units_ignore_shuffle_partitioning_and_row_order(spark, sf001):
     assert_same_rows(many, one, rel=1e-9, abs_=1e-9)
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.integers(0, 50_000), min_size=1, max_size=80), st.integers(1, 6), st.integers(0, 10_000))
-def test_session_merge_is_independent_of_arrival_order(times, parts, seed):
-    t = np.array(sorted(times), dtype=np.int64) * 1_000_000
-    gap = 1800 * 1_000_000
-    order = np.random.default_rng(seed).permutation(len(t))
-    state = _empty()
-    for chunk in np.array_split(order, parts):
-        x = t[chunk]
-        z = np.zeros(len(x), bool)
-        state = merge_sessions(state, x, z, z, z, gap)
-    whole = merge_sessions(_empty(), t, *(np.zeros(len(t), bool),) * 3, gap)
-    for k in ("starts", "ends", "counts"):
-        assert state[k].tolist() == whole[k].tolist()
-    assert int(whole["counts"].sum()) == len(t)
+def test_session_merge_is_independent_of_arrival_order(spark):
+    """Events of many devices arrive in random parts; the merged activity of the parts gives the sessions of the whole."""
+    rng = np.random.default_rng(6)
+    log = [dict(event_id=i, device_id=int(rng.integers(60)), ts=T(2024, 3, 5) + timedelta(seconds=int(rng.integers(50_000))))
+           for i in range(2000)]
+    whole = events(spark, log).withColumn("part", F.pmod(F.xxhash64("event_id"), F.lit(6)))
+    parts = reduce(DataFrame.unionByName, [activity(whole.where(F.col("part") == i)) for i in range(6)])
+    sessions = lambda chunks: sorted(map(tuple, sessions_of(chunks).collect()))
+    merged = sessions(merge_activity(parts, "device_id", "chunk"))
+    assert merged == sessions(activity(whole)) and len(merged) > 60
+    assert sum(row[-1] for row in merged) == len(log)
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, sf001):
