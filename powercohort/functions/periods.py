@@ -48,6 +48,9 @@ class Period:
 
     @classmethod
     def of(cls, as_of=None, weeks: int = 4, outcome_weeks: int = 2) -> "Period":
+        """The period of a day; a period given in place of a day is returned as it is."""
+        if isinstance(as_of, cls):
+            return as_of
         return cls(as_date(as_of), weeks, outcome_weeks)
 
     @property
@@ -68,11 +71,6 @@ class Period:
         """E: first day of the outcome period."""
         return self.week_start - dt.timedelta(weeks=self.outcome_weeks)
 
-    @property
-    def old_device_cutoff(self) -> dt.date:
-        """Devices first seen before this day get a zero, not NULL, missing covariate."""
-        return self.exposure - dt.timedelta(weeks=self.outcome_weeks)
-
     def day_filter(self, col: str = "ds") -> Column:
         """``start <= col < end`` on a DATE column."""
         c = F.col(col)

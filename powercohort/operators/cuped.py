@@ -147,9 +147,17 @@ def cuped_segments(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
 
     ``observations`` counts distinct devices (a device on two platforms counts
     once); the other figures are over units, which hold one row per metric,
-    device and platform.  One unit of each device, and of each of its platform
-    types, is marked before the units are expanded, so counting needs no
-    shuffle of expanded rows.
+    device and platform.
+    """
+    return adjusted_statistics(counted_segments(units, reported), SEGMENT_KEYS, F.col("counts"))
+
+
+def counted_segments(units: DataFrame, reported=REPORTED_PLATFORMS, keep=()) -> DataFrame:
+    """:func:`segment_units` with ``counts``, true for one unit of each device in each segment.
+
+    One unit of each device, and of each of its platform types, is marked before
+    the units are expanded, so counting distinct devices needs no shuffle of
+    expanded rows.
     """
     of_device = Window.partitionBy("metric_name", "device_id").orderBy("platform_type", "platform")
     first = F.row_number().over(of_device) == 1
@@ -157,8 +165,8 @@ def cuped_segments(units: DataFrame, reported=REPORTED_PLATFORMS) -> DataFrame:
     marked = units.withColumns({"_new_device": first, "_new_type": first | ~same_type})
     level = F.col("level")
     counts = F.when(level == "ALL", F.col("_new_device")).when(level == "TYPE", F.col("_new_type")).otherwise(True)
-    expanded = segment_units(marked, reported, ("_new_device", "_new_type"))
-    return adjusted_statistics(expanded, SEGMENT_KEYS, counts)
+    expanded = segment_units(marked, reported, (*keep, "_new_device", "_new_type"))
+    return expanded.withColumn("counts", counts).drop("_new_device", "_new_type")
 
 
 def adjusted_statistics(units: DataFrame, keys: Sequence[str], counts: Column) -> DataFrame:

@@ -52,7 +52,7 @@ def device_days(daily: DataFrame, as_of=None, cohort: DataFrame | None = None) -
     negative corrections subtract.  Platform strings are kept as given.
     """
     p = Period.of(as_of)
-    rows = restrict_to_cohort(daily_window(daily, p.as_of), cohort).repartition("device_id", "ds")
+    rows = restrict_to_cohort(daily_window(daily, p), cohort).repartition("device_id", "ds")
     summed = rows.groupBy(*DEVICE_DAY_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
     return summed.select(*DEVICE_DAY_KEYS, F.lit(p.exposure).alias("first_exposure_ds"), *MEASURES)
 

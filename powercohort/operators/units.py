@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from powercohort.functions.periods import Period, ntz
+from powercohort.functions.periods import Period
+from powercohort.functions.timecols import day_start
 from powercohort.operators.metrics import Metric, needs_revenue, prepare, resolve
 from powercohort.operators.rollup import device_days as build_device_days
 
@@ -68,8 +69,15 @@ def _merged(m: Metric, i: int, tag: str) -> Column:
     return F.when(F.sum(col) > 1, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def unit_values(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
-    """Units of every requested metric in long form (see ``UNIT_COLUMNS``).
+def type_columns(metrics) -> list[str]:
+    """The column of :func:`wide_units` that holds each metric's platform type: metrics with the same row filter share one."""
+    filters = [m.rows for m in resolve(metrics)]
+    return [f"t{filters.index(rows)}" for rows in filters]
+
+
+def wide_units(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
+    """One row per device and platform, with the values of the metric at position ``i`` in ``r<i>`` (result), ``c<i>``
+    (covariate) and ``n<i>`` (input rows; 0 where the metric has no such unit), and its type as :func:`type_columns` says.
 
     Two levels: a hash aggregation by (device, platform, type) with fixed-width
     buffers, then a merge by (device, platform) over that much smaller table,
@@ -77,27 +85,30 @@ def unit_values(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
     over the metric's own input rows).  Each level pre-aggregates on the map side.
     """
     ms = resolve(metrics)
-    p = Period.of(as_of)
-    old = F.col("device_first_seen_ts") < ntz(p.old_device_cutoff)
+    # Devices first seen before the period that precedes the exposure get a zero, not NULL, missing covariate.
+    old = F.col("device_first_seen_ts") < day_start(F.date_sub("first_exposure_ds", 7 * Period.of(as_of).outcome_weeks))
     first = prepared.groupBy("device_id", "platform", "platform_type").agg(
         *[c for i, m in enumerate(ms) for c in _partials(m, i, old)]
     )
     merged = []
-    # Metrics sharing a row filter share the unit's type pick: one small set per filter.
-    type_of: dict = {}
+    types = type_columns(ms)
     for i, m in enumerate(ms):
         merged += [
             _merged(m, i, "r").alias(f"r{i}"),
             _merged(m, i, "c").alias(f"c{i}"),
             F.sum(f"n{i}").alias(f"n{i}"),
         ]
-        if m.rows not in type_of:
-            type_of[m.rows] = i
+        if types[i] == f"t{i}":
             # A set of at most a few types per unit; an object-hash aggregate, so no sort is needed.
             merged.append(
                 F.array_max(F.collect_set(F.when(F.col(f"n{i}") > 0, F.col("platform_type")))).alias(f"t{i}")
             )
-    wide = first.groupBy("device_id", "platform").agg(*merged)
+    return first.groupBy("device_id", "platform").agg(*merged)
+
+
+def stack_units(wide: DataFrame, metrics) -> DataFrame:
+    """The rows of :func:`wide_units` in long form (see ``UNIT_COLUMNS``)."""
+    ms = resolve(metrics)
     stacked = F.array(
         *[
             F.struct(
@@ -105,9 +116,9 @@ def unit_values(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
                 F.col(f"r{i}").alias("metric_result"),
                 F.col(f"c{i}").alias("metric_covariate"),
                 F.col(f"n{i}").alias("_rows"),
-                F.col(f"t{type_of[m.rows]}").alias("platform_type"),
+                F.col(kind).alias("platform_type"),
             )
-            for i, m in enumerate(ms)
+            for i, (m, kind) in enumerate(zip(ms, type_columns(ms)))
         ]
     )
     return (
@@ -117,6 +128,11 @@ def unit_values(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
     )
 
 
+def unit_values(prepared: DataFrame, metrics, as_of=None) -> DataFrame:
+    """Units of every requested metric in long form (see ``UNIT_COLUMNS``)."""
+    return stack_units(wide_units(prepared, metrics, as_of), metrics)
+
+
 def units(daily: DataFrame, metrics, as_of=None, cohort: DataFrame | None = None,
           revenue: DataFrame | None = None) -> DataFrame:
     """Units of the requested metrics from raw daily facts (optionally restricted to a cohort).

@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from powercohort.functions.periods import DEFAULT_AS_OF
 from powercohort.functions.predicates import Condition, EventSpec
-from powercohort.operators import cohorts, cuped, enrollment, funnels, power, rollup, sessions, sketches, windows
+from powercohort.operators import (
+    accounts, cohorts, cuped, enrollment, exposures, funnels, power, rollup, sessions, sketches, windows,
+)
 from powercohort.operators.custom_metrics import Definition, custom_units
 from powercohort.operators.metrics import REPORT_METRICS
+from powercohort.operators.rates import Rate
 from powercohort.operators.units import units as build_units
 from powercohort.plans import exploration, history, reports, sampled
 from powercohort.plans.output import publish_for_as_of
@@ -47,6 +50,10 @@ CUSTOM_METRICS = (
     Definition("search-days", EventSpec(("SearchEvent",))),
     Definition("account-activity", "signup_or_registration_activity_count"),
 )
+RATES = (
+    Rate("account-success-rate", EventSpec(("AccountEvent",), Condition("status", "=", "SUCCESS")), EventSpec(("AccountEvent",))),
+    Rate("revenue-per-second", "gross_revenue", "tvt_sec"),
+)
 UNIT_COLUMNS = ["device_id", "platform", "platform_type", "metric_name", "metric_result", "metric_covariate"]
 
 
@@ -326,6 +333,35 @@ def custom_metrics_report(spark, root):
     return _publish(spark, root, "custom_metrics_report", units)
 
 
+def rate_metrics_report(spark, root):
+    """Report for the share of account actions that succeed, and for revenue per second watched."""
+    t = _t(spark, root)
+    report = reports.rate_metrics_report(t.daily, RATES, AS_OF, revenue=t.revenue, events=t.events)
+    return publish_for_as_of(report, _out(spark, root, "rate_metrics_report"), AS_OF)
+
+
+def joint_covariates_report(spark, root):
+    """Report for all fifteen metrics, with variance reduced by the earlier values of all of them together."""
+    t = _t(spark, root)
+    report = reports.joint_covariates_report(t.daily, t.revenue, AS_OF)
+    return publish_for_as_of(report, _out(spark, root, "joint_covariates_report"), AS_OF)
+
+
+def own_exposure_report(spark, root):
+    """Report for tests that each device enters on the day of its own first exposure event."""
+    t = _t(spark, root)
+    exposed = materialize(exposures.first_exposures(t.events, as_of=AS_OF))
+    units = exposures.exposed_units(t.daily, exposed, "tvt", AS_OF)
+    return _publish(spark, root, "own_exposure_report", units, reports.EVENT_SAMPLE_MULTIPLIER)
+
+
+def shared_account_report(spark, root):
+    """Report for tests that assign all devices of an account together."""
+    t = _t(spark, root)
+    units = accounts.grouped_units(build_units(t.daily, "tvt", AS_OF), accounts.account_groups(t.hourly), "tvt")
+    return _publish(spark, root, "shared_account_report", units)
+
+
 def detectable_effect_report(spark, root):
     """Smallest change that tests of one to eight weeks can detect, for all fifteen metrics."""
     t = _t(spark, root)

@@ -15,16 +15,22 @@ from pyspark.sql import functions as F
 from powercohort.functions.periods import Period
 from powercohort.functions.predicates import as_condition
 from powercohort.operators.cohorts import attribute_cohort, metric_cohort
-from powercohort.operators.cuped import cuped_adjusted_units, cuped_segments, segment_baseline
+from powercohort.operators.cuped import (
+    SEGMENT_KEYS, counted_segments, cuped_adjusted_units, cuped_segments, segment_baseline,
+)
 from powercohort.operators.custom_metrics import Definition, custom_units
 from powercohort.operators.funnels import funnel_cohort
-from powercohort.operators.metrics import REPORT_METRICS, resolve
+from powercohort.operators.joint_covariates import joint_statistics
+from powercohort.operators.metrics import REPORT_METRICS, prepare, resolve
 from powercohort.operators.power import Design, design_grid, detectable_effect, sample_size_exact, weeks_required
+from powercohort.operators.rates import Rate, rate_segments, rate_units
+from powercohort.operators.rollup import device_days
 from powercohort.operators.sessions import DEFAULT_GAP_SECONDS
 from powercohort.operators.splits import false_positives
 from powercohort.operators.titles import WATCHED_SHARE, title_audience, title_segments
-from powercohort.operators.units import units as build_units
+from powercohort.operators.units import stack_units, units as build_units, wide_units
 from powercohort.plans.output import publish_for_as_of, write_for_as_of
+from powercohort.session import materialize
 
 REPORT_COLUMNS = (
     "metric_name", "level", "platform", "observations", "avg_cuped_result", "std_cuped_result",
@@ -165,6 +171,22 @@ def custom_metrics_report(daily: DataFrame, definitions: Sequence[Definition], a
     return report_from_units(custom_units(daily, definitions, as_of, revenue, events), design)
 
 
+def rate_metrics_report(daily: DataFrame, rates: Sequence[Rate], as_of=None, design: Design = Design(),
+                        revenue: DataFrame | None = None, events: DataFrame | None = None) -> DataFrame:
+    """The report for rates whose denominator varies between devices."""
+    return size_baseline(segment_baseline(rate_segments(rate_units(daily, rates, as_of, revenue, events))), design)
+
+
+def joint_covariates_report(daily: DataFrame, revenue: DataFrame, as_of=None, design: Design = Design(),
+                            metrics=REPORT_METRICS) -> DataFrame:
+    """The report with each metric's variance reduced by the earlier values of all ``metrics`` together."""
+    wide = materialize(wide_units(prepare(device_days(daily, as_of), metrics, revenue, as_of), metrics, as_of))
+    devices = counted_segments(stack_units(wide, metrics)).groupBy(*SEGMENT_KEYS).agg(
+        F.count_if(F.col("counts") & F.col("device_id").isNotNull()).alias("observations")
+    )
+    return size_baseline(segment_baseline(devices.join(joint_statistics(wide, metrics), list(SEGMENT_KEYS))), design)
+
+
 def publish_report(units: DataFrame, path: str, as_of, design: Design = Design(), multiplier: float = 1.0,
                    partition_by=()) -> DataFrame:
     """Size a unit table, write the report for ``as_of`` (replacing an earlier copy) and return it.
