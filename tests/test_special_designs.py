@@ -76,7 +76,7 @@ def test_joint_fit_equals_least_squares(spark, sf001):
         y = rows.metric_result.to_numpy(float)
         design = np.column_stack([np.ones(len(y)), np.where(known, x, means)])[~np.isnan(y)]
         y = y[~np.isnan(y)]
-        assert found[key].avg_cuped_result == pytest.approx(y.mean())
+        assert found[key].avg_cuped_result == (pytest.approx(y.mean()) if len(y) else None)
         if len(y) < 160:
             assert found[key].std_cuped_result is None
             continue
