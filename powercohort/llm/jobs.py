@@ -116,6 +116,13 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def document_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document, on the scale of the given labels."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    grades = read(spark, folder, "labels").select("doc_id", F.col("toxic").alias("severity"))
+    return severity_report(docs, toxicity.fit(docs, grades))
+
+
 def severity_report(docs: DataFrame, model: toxicity.SeverityModel) -> DataFrame:
     """Expected severity of every document; from half a grade on it counts as toxic."""
     return toxicity.score(docs.select("doc_id", "text"), model).select(
