@@ -1,9 +1,10 @@
-"""Near-duplicate vectors: spherical k-means cells, and cosine products in blocks within the cells.
+"""Near-duplicate vectors: spherical k-means cells, packed into blocks that are compared in pairs.
 
-Cell centres are fitted on a bounded sample, and every vector is at home in the cell of its nearest centre.  The members
-of a cell are compared with each other and with visitors: the vectors of other cells that lie near enough to the border
-to have a close one beyond it.  So every close pair is compared, exactly once.
-Large cells are cut into blocks, and every pair of blocks is a group of its own, so no group grows with the data.
+Cell centres are fitted on a bounded sample, and every vector is at home in the cell of its nearest centre.  Large cells
+are cut into blocks, and a block is stored as one row.  Pairs of blocks are read from there when they are compared, so
+that disk use grows with the vectors and not with the pairs.  Of two cells, only the vectors near enough to the border to
+have a close one beyond it are compared.  So every close pair is found, exactly once.  Where vectors have no clusters, no
+border is far: the number of comparisons then grows with the square of the vectors.
 
 Vectors of different lengths are never close; each length has cells of its own.  Vectors that are null, zero, or hold null
 or non-finite components have no direction: they link with nothing and are their own component.  Equal vectors are compared once and counted each.  A null
@@ -16,14 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powercohort.llm.tables import stored
 from powercohort.operators.components import connected_components
+from powercohort.session import materialize
 
 SAMPLE = 20_000
-BLOCK = 1_000
+BLOCK = 5_000
+TILE = 512  # vectors of a block that are compared at once with all of another
+PART_BYTES = 16 << 20  # of blocks that a task holds from either side
 ROUNDS = 12
 
 
@@ -47,115 +53,191 @@ def fit_cells(sample: np.ndarray, cells: int, seed: int = 7) -> np.ndarray:
     return centres
 
 
-def cells_of(vectors: np.ndarray, centres: np.ndarray, min_cosine: float) -> list[np.ndarray]:
-    """Each vector's home cell, then the later cells whose members can be as close to it as ``min_cosine``.
+def near_border(vectors: np.ndarray, home: np.ndarray, others: np.ndarray, min_cosine: float) -> np.ndarray:
+    """For unit vectors of the cell with centre ``home``: which can be as close as ``min_cosine`` to a member of each other cell.
 
     The border between two cells is the plane halfway between their centres.  From a vector at distance d to it, no unit
     vector beyond has a cosine above the square root of 1 - d squared.
     """
-    near = unit(np.stack(vectors).astype(float)) @ centres.T
-    home = near.argmax(1)
-    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+    apart = np.sqrt(np.maximum(2 - 2 * others @ home, 0))
     reach = np.sqrt(1 - min_cosine**2) if 0 < min_cosine <= 1 else 1.0
-    within = near.max(1, keepdims=True) - near <= reach * apart + 1e-7
-    within &= np.arange(len(centres)) > home[:, None]
-    return [np.append(h, np.nonzero(w)[0]).astype("int32") for h, w in zip(home, within, strict=True)]
+    return (vectors @ home)[:, None] - vectors @ others.T <= reach * apart + 1e-7
 
 
-def _classes(vectors: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """Distinct usable vectors with a key of their own, their count and smallest id; and how many have each length."""
-    usable = F.col("embedding").isNotNull() & F.forall(
+def _usable() -> Column:
+    """Whether a vector has a direction."""
+    return F.col("embedding").isNotNull() & F.forall(
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     ) & F.exists("embedding", lambda x: x != 0)
-    found = vectors.where(usable).groupBy("embedding").agg(F.count("*").alias("n"), F.min("vec_id").alias("first_id"))
-    found = stored(found.withColumn("node", F.monotonically_increasing_id()), "vector-classes")
-    widths = found.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("vectors"))
-    return found, {r.width: r.vectors for r in widths.collect()}
 
 
-def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, sample: int = SAMPLE) -> DataFrame:
-    """One row per vector: ``vec_id``, ``n_links`` (others linked directly) and ``component_id`` (smallest id reachable)."""
-    classes, widths = _classes(vectors)
-    if not widths:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+def _keys() -> list[Column]:
+    """128 bits that stand for a usable vector, so that results find their vectors without exchanging these again."""
+    return [F.when(_usable(), F.xxhash64("embedding")).alias("key"), F.xxhash64(F.lit(1), "embedding").alias("key_2")]
+
+
+def _centres(usable: DataFrame, widths: dict[int, int], sample: int) -> dict[int, np.ndarray]:
+    """Cell centres for each length that more than one block of vectors has."""
     centres = {}
     for width, number in widths.items():
         if number > BLOCK:  # fewer are one cell
-            compared = classes.where(F.size("embedding") == width)
-            picked = compared.orderBy(F.xxhash64("embedding"), "node").limit(sample).select("embedding").toPandas()
-            centres[width] = fit_cells(unit(np.stack(picked.embedding).astype(float)), -(-number // BLOCK))
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)  # at most `sample` centres for each length
+            # A little more than the sample is picked by hash, so that few vectors reach the task that trims it.
+            picked = F.pmod(F.xxhash64("embedding"), F.lit(number)) < int(1.2 * sample)
+            chosen = usable.where((F.col("width") == width) & picked).select("embedding").distinct()
+            rows = chosen.orderBy(F.xxhash64("embedding")).limit(sample).toPandas()
+            centres[width] = fit_cells(unit(np.stack(rows.embedding).astype(float)), -(-number // BLOCK))
+    return centres
 
-    @F.pandas_udf("array<int>")
-    def visited(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for x in batches:
-            cells = pd.Series([[0]] * len(x), x.index)
-            for width, same in x.groupby(x.map(len)):
-                if width in shared.value:
-                    for at in range(0, len(same), 1000):
-                        part = same.iloc[at : at + 1000]
-                        found = cells_of(part.to_numpy(), shared.value[width], min_cosine)
-                        cells[part.index] = pd.Series(found, part.index)
-            yield cells
 
-    members = stored(classes.select("node", "n", "embedding", visited("embedding").alias("cells")), "vector-cells")
-    found = stored(_compare(members, min_cosine), "vector-links")
+def near_duplicates(vectors: DataFrame, min_cosine: float = 0.9, sample: int = SAMPLE) -> DataFrame:
+    """One row per vector: ``vec_id``, ``n_links`` (others linked directly) and ``component_id`` (smallest id reachable)."""
+    usable = vectors.where(_usable()).select("vec_id", "embedding", F.size("embedding").alias("width"))
+    distinct = F.approx_count_distinct(F.xxhash64("embedding"))
+    widths = {r.width: r.vectors for r in usable.groupBy("width").agg(distinct.alias("vectors")).collect()}
+    if not widths:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    centres = vectors.sparkSession.sparkContext.broadcast(_centres(usable, widths, sample))
+    blocks = _blocks(usable, widths, centres, min_cosine)
+    classes = stored(blocks.select(F.inline("members")), "vector-classes")
+    found = stored(_compare(blocks, centres, min_cosine), "vector-links")
     counts = found.groupBy("node").agg(F.sum("n_near").alias("n_near"))
-    roots = connected_components(found.where("link IS NOT NULL").select("node", "link")).withColumnRenamed("root", "top")
+    roots = connected_components(found.select("node", "link")).withColumnRenamed("root", "top")
     joined = classes.join(counts, "node", "left").join(roots, "node", "left").withColumn("top", F.coalesce("top", "node"))
     ids = joined.groupBy("top").agg(F.min("first_id").alias("component_id"))
     links = F.col("n") - 1 + F.coalesce("n_near", F.lit(0))
-    known = joined.withColumn("n_links", links).join(ids, "top").select("embedding", "n_links", "component_id")
-    return vectors.select("vec_id", "embedding").join(known, "embedding", "left").select(
+    known = joined.withColumn("n_links", links).join(ids, "top").select("key", "key_2", "n_links", "component_id")
+    return vectors.select("vec_id", *_keys()).join(known, ["key", "key_2"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )
 
 
-def _compare(members: DataFrame, min_cosine: float) -> DataFrame:
-    """Per vector and pair of blocks: the number of close vectors (``n_near``) and one of the links that connect them."""
-    width = F.size("embedding").alias("width")
-    visits = members.select("node", "n", "embedding", width, F.posexplode("cells").alias("visit", "cell"))
-    in_blocks = lambda is_counted: F.ceil(F.count_if(is_counted) / BLOCK).cast("int")
-    blocks = visits.groupBy("width", "cell").agg(
-        in_blocks(F.col("visit") == 0).alias("homes"), in_blocks(F.col("visit") > 0).alias("guests")
+def _blocks(usable: DataFrame, widths: dict[int, int], centres: Broadcast, min_cosine: float) -> DataFrame:
+    """Distinct vectors in blocks of one cell: their ``members``, packed ``vectors``, and the ``later`` cells they may link to."""
+    types = dict(usable.dtypes)
+    single = types["embedding"] == "array<float>"
+
+    @F.pandas_udf("int")
+    def home(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for x in batches:
+            cells = pd.Series(0, x.index, dtype="int32")
+            for width, same in x.groupby(x.map(len)):
+                if width in centres.value:
+                    for at in range(0, len(same), 1000):
+                        part = same.iloc[at : at + 1000]
+                        near = unit(np.stack(part).astype(float)) @ centres.value[width].T
+                        cells[part.index] = near.argmax(1).astype("int32")
+            yield cells
+
+    def packed(group: pa.Table) -> pa.Table:
+        block, width, cell = (group[c][0].as_py() for c in ("block", "width", "cell"))
+        flat = np.concatenate([x.flatten().to_numpy(zero_copy_only=False) for x in group["embedding"].chunks])
+        x = flat.reshape(-1, width).astype("float32" if single else "float64")
+        others = centres.value[width][cell + 1 :] if width in centres.value else np.zeros((0, width))
+        later = np.zeros(len(others), bool)
+        for at in range(0, len(x) if len(others) else 0, 1000):
+            part = unit(x[at : at + 1000].astype(float))
+            later |= near_border(part, centres.value[width][cell], others, min_cosine).any(0)
+        nodes = pa.array((block << 32) + np.arange(len(x)))
+        kept = ["n", "first_id", "key", "key_2"]
+        members = pa.StructArray.from_arrays([nodes, *(group[c].combine_chunks() for c in kept)], ["node", *kept])
+        return pa.table({
+            "block": pa.array([block], "int64"), "width": pa.array([width], "int32"), "cell": pa.array([cell], "int32"),
+            "later": pa.array([cell + 1 + np.nonzero(later)[0]], pa.list_(pa.int32())),
+            "members": pa.ListArray.from_arrays(pa.array([0, len(x)], "int32"), members),
+            "vectors": pa.array([x.tobytes()], pa.binary()),
+        })
+
+    distinct = F.approx_count_distinct(F.xxhash64("embedding")).alias("vectors")
+    sizes = {(r.width, r.cell): r.vectors for r in usable.groupBy("width", home("embedding").alias("cell")).agg(distinct).collect()}
+    cells, first = [], 0
+    for width in widths:
+        for cell in range(len(centres.value.get(width, [0]))):  # the sample bounds their number
+            parts = max(1, -(-sizes.get((width, cell), 0) // BLOCK))
+            cells.append((width, cell, first, parts))
+            first += parts
+    cut = usable.sparkSession.createDataFrame(cells, "width int, cell int, first long, parts long")
+    classes = usable.groupBy("width", "embedding").agg(F.count("*").alias("n"), F.min("vec_id").alias("first_id"))
+    dealt = classes.withColumn("cell", home("embedding")).join(F.broadcast(cut), ["width", "cell"]).select(
+        (F.col("first") + F.pmod(F.xxhash64("embedding"), F.col("parts"))).alias("block"),
+        "width", "cell", "n", "first_id", *_keys(), "embedding",
+    )
+    schema = (
+        "block long, width int, cell int, later array<int>, vectors binary, "
+        f"members array<struct<node: long, n: long, first_id: {types['vec_id']}, key: long, key_2: long>>"
     )
-    at_home, key = F.col("visit") == 0, F.xxhash64("node")
-    own = F.when(at_home, F.pmod(key, F.col("homes"))).otherwise(F.col("homes") + F.pmod(key, F.col("guests"))).cast("int")
-    last = F.when(at_home, F.col("homes") + F.col("guests")).otherwise(F.col("homes")) - 1  # visitors don't meet each other
-    pairs = (
-        visits.join(F.broadcast(blocks), ["width", "cell"]).where("homes > 0")  # a row for each cell, of which the sample bounds the number
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    size = sum(width * number for width, number in widths.items()) * (4 if single else 8)
+    return materialize(dealt.groupBy("block").applyInArrow(packed, schema).coalesce(max(8, -(-size // PART_BYTES))))
+
+
+def _compare(blocks: DataFrame, centres: Broadcast, min_cosine: float) -> DataFrame:
+    """Per vector and part of a pair of blocks: the number of close vectors (``n_near``) and one of the links that connect them."""
+    a, b = (
+        blocks.select(
+            *(F.col(c).alias(f"{c}_{side}") for c in ("block", "width", "cell", "later", "vectors")),
+            F.col("members.node").alias(f"nodes_{side}"), F.col("members.n").alias(f"counts_{side}"),
+        )
+        for side in "ab"
     )
+    in_cell = (F.col("cell_a") == F.col("cell_b")) & (F.col("block_a") <= F.col("block_b"))
+    meet = (F.col("width_a") == F.col("width_b")) & (in_cell | F.array_contains("later_a", F.col("cell_b")))
+    # Replicated blocks are read again from where they are stored, while a shuffle would write a copy for each pair.
+    pairs = a.join(b.hint("shuffle_replicate_nl"), meet).drop("later_a", "later_b", "width_b")
+
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples():
+                yield from _close(pair, centres.value.get(pair.width_a), min_cosine)
+
+    return pairs.mapInPandas(close, "node long, n_near long, link long")
 
-    def close(group: pd.DataFrame) -> pd.DataFrame:
-        low = group.own.to_numpy() == group.low.iloc[0]
-        same = group.low.iloc[0] == group.high.iloc[0]
-        a = group if same else group[low]
-        b = group if same else group[~low]
-        if a.empty or b.empty:
-            return pd.DataFrame({"node": [], "n_near": [], "link": []}).astype({"node": "int64", "n_near": "int64"})
-        near = unit(np.stack(a.embedding).astype(float)) @ unit(np.stack(b.embedding).astype(float)).T >= min_cosine
-        if same:
-            np.fill_diagonal(near, False)
-        out = [_links(a, b, near)]
-        if not same:
-            out.append(_links(b, a, near.T))
-        return pd.concat(out)
-
-    return pairs.groupBy("width", "cell", "low", "high").applyInPandas(close, "node long, n_near long, link long")
-
-
-def _links(a: pd.DataFrame, b: pd.DataFrame, near: np.ndarray) -> pd.DataFrame:
-    """Counts for each of ``a``, and a link from each to the smallest node that its group can reach within ``near``."""
-    hit = near.any(1)
-    near, a = near[hit], a[hit]
-    label_a, label_b = a.node.to_numpy(), b.node.to_numpy()
-    while len(a):  # pass the smallest label to and fro until it has reached all that are connected
+
+def _close(pair, centres: np.ndarray | None, min_cosine: float) -> Iterator[pd.DataFrame]:
+    """The links between two blocks, or within one.
+
+    Products in single precision tell which vectors can have a close one; only these are compared in double precision.
+    """
+    sides = []
+    for vectors, nodes, counts, cell, other in (
+        (pair.vectors_a, pair.nodes_a, pair.counts_a, pair.cell_a, pair.cell_b),
+        (pair.vectors_b, pair.nodes_b, pair.counts_b, pair.cell_b, pair.cell_a),
+    ):
+        kind = f"f{len(vectors) // (len(nodes) * pair.width_a)}"
+        x = unit(np.frombuffer(vectors, kind).reshape(len(nodes), -1).astype(float))
+        if cell != other:
+            meets = near_border(x, centres[cell], centres[[other]], min_cosine)[:, 0]
+            x, nodes, counts = x[meets], nodes[meets], counts[meets]
+        sides.append((x, nodes, counts))
+    (a, nodes_a, counts_a), (b, nodes_b, counts_b) = sides
+    if not len(a) or not len(b):
+        return
+    rough_a, rough_b = a.astype("float32"), b.astype("float32")
+    least = min_cosine - (pair.width_a + 2) * 2 * np.finfo("float32").eps  # no close pair's rough product is below it
+    for at in range(0, len(a), TILE):
+        rough = rough_a[at : at + TILE] @ rough_b.T
+        rows = np.nonzero(rough.max(1) >= least)[0]
+        if len(rows):
+            columns = np.nonzero(rough[rows].max(0) >= least)[0]
+            rows += at
+            near = a[rows] @ b[columns].T >= min_cosine
+            if pair.block_a == pair.block_b:
+                near &= rows[:, None] < columns  # each pair once, and no vector with itself
+            yield _links(nodes_a[rows], counts_a[rows], nodes_b[columns], counts_b[columns], near)
+
+
+def _links(nodes_a: np.ndarray, counts_a: np.ndarray, nodes_b: np.ndarray, counts_b: np.ndarray, near: np.ndarray) -> pd.DataFrame:
+    """Counts for all that are ``near`` another, and a link from each to the smallest node that it can reach within ``near``."""
+    hit_a, hit_b = near.any(1), near.any(0)
+    near = near[hit_a][:, hit_b]
+    nodes_a, counts_a, nodes_b, counts_b = nodes_a[hit_a], counts_a[hit_a], nodes_b[hit_b], counts_b[hit_b]
+    label_a, label_b = nodes_a, nodes_b
+    while len(nodes_a):  # pass the smallest label to and fro until it has reached all that are connected
         big = np.iinfo(np.int64).max
         over_b = np.minimum(label_b, np.where(near, label_a[:, None], big).min(0))
         over_a = np.minimum(label_a, np.where(near, over_b[None, :], big).min(1))
         if (over_a == label_a).all() and (over_b == label_b).all():
             break
         label_a, label_b = over_a, over_b
-    return pd.DataFrame({"node": a.node.to_numpy(), "n_near": near @ b.n.to_numpy().astype("int64"), "link": label_a})
+    return pd.DataFrame({
+        "node": np.concatenate([nodes_a, nodes_b]), "n_near": np.concatenate([near @ counts_b, near.T @ counts_a]),
+        "link": np.concatenate([label_a, label_b]),
+    })

@@ -163,3 +163,25 @@ def test_vectors_of_a_rarer_length_link_with_each_other(spark):
     rows = [(i, [float(i), 1.0, 0.0, 0.0]) for i in range(5)] + [(10, [1.0, 2.0]), (11, [1.0, 2.0]), (12, [2.0, 4.1]), (13, [-1.0, 0.0])]
     found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("vec_id >= 10")
     assert sorted(map(tuple, found.collect())) == [(10, 2, 10), (11, 2, 10), (12, 2, 10), (13, 0, 13)]
+
+
+def test_equal_components_beside_a_null_are_no_link(spark):
+    rows = [(1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, [1.0, 2.0, None]), (4, [1.0, None, 2.0]), (5, [-0.0, 1.0]), (6, [0.0, 1.0])]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 0, 4), (5, 1, 5), (6, 1, 5)]
+
+
+def test_comparing_vectors_exchanges_no_copies_of_them(spark, monkeypatch):
+    """Disk use grows with the vectors, not with the pairs of blocks that are compared."""
+    monkeypatch.setattr(vector_dedup, "BLOCK", 50)
+    plans, stored = {}, vector_dedup.stored
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, name)
+
+    monkeypatch.setattr(vector_dedup, "stored", noted)
+    x = np.random.default_rng(6).normal(size=(300, 16)).tolist()
+    found = vector_dedup.near_duplicates(spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>"))
+    assert found.count() == 300
+    assert "Exchange" not in plans["vector-links"]
