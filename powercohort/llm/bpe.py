@@ -37,12 +37,12 @@ SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 LEXICON_WORDS = 50_000
 #: Chunks and words that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Words up to so many bytes are merged together, at most so many at once.
 SHORT = 64
 TOGETHER = 20_000
-#: Characters of text whose new words are learned together.
-PART = 1_000_000
+#: Characters of text whose new words are learned together, and whose ids are returned together.
+PART = 300_000
 
 
 @lru_cache(1)
@@ -202,25 +202,25 @@ class Encoder:
         for c, pieces in several.items():
             known[c] = b"".join([known[w] for w in pieces])
 
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Packed little-endian unsigned 32-bit ids of each whole text."""
+    def encode_parts(self, texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+        """Packed little-endian unsigned 32-bit ids of each whole text, in one list for every part of the texts."""
         part, size = [], 0
         for text in texts:
             part.append(self._chunks(text))
             size += len(text or "")
             if size >= PART:
-                yield from self._encode(part)
+                yield self._encode(part)
                 part, size = [], 0
-        yield from self._encode(part)
+        if part:
+            yield self._encode(part)
 
-    def _encode(self, texts: list[list[str]]) -> Iterator[bytes]:
+    def _encode(self, texts: list[list[str]]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.known.update((" " + s, struct.pack("<I", i)) for s, i in self.vocabulary.special.items())
         self._learn(set().union(*texts).difference(self.known))
         ids_of = self.known.__getitem__
-        for chunks in texts:
-            yield b"".join(map(ids_of, chunks))
+        return [b"".join(map(ids_of, chunks)) for chunks in texts]
 
 
 @dataclass(frozen=True)
@@ -255,7 +255,8 @@ def encode(text: Column, tokens: Tokenizer) -> Column:
         encoder = tokens.encoder
         with memory_returned(encoder.known):
             for texts in batches:
-                yield pd.Series(list(encoder.encode_all(texts)), dtype=object)
+                for ids in encoder.encode_parts(texts):  # so that a batch's ids are never held all at once
+                    yield pd.Series(ids, dtype=object)
 
     return encoded(text)
 
@@ -268,8 +269,8 @@ def round_trip(text: Column, tokens: Tokenizer) -> Column:
         encoder = tokens.encoder
         with memory_returned(encoder.known):
             for texts in batches:
-                ids = list(encoder.encode_all(texts))
-                yield pd.DataFrame({"ids": ids, "decoded": [tokens.vocabulary.decode(x) for x in ids]}, dtype=object)
+                for ids in encoder.encode_parts(texts):
+                    yield pd.DataFrame({"ids": ids, "decoded": [tokens.vocabulary.decode(x) for x in ids]}, dtype=object)
 
     return both(text)
 

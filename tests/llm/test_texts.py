@@ -43,6 +43,22 @@ def test_encoding_equals_the_public_library_and_decodes_back(spark):
         assert r.back == library.decode(ids, skip_special_tokens=False)
 
 
+def test_ids_of_large_batches_come_in_parts(spark):
+    library = Tokenizer.from_file(str(FILE))
+    texts = [f"text{i} " * (bpe.PART // 15) for i in range(7)] + ["", None, "last"]
+    expected = [np.array(library.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    encoder = bpe.Encoder(bpe.Vocabulary(FILE.read_text(encoding="utf-8")), Lexicon(compile_lexicon({})))
+    parts = list(encoder.encode_parts(texts))
+    assert [len(p) for p in parts] == [3, 3, 4]
+    assert [ids for p in parts for ids in p] == expected
+
+    rows = docs(spark, enumerate(texts)).coalesce(1)
+    tokens = bpe.tokenizer(rows, FILE)
+    for ids in (bpe.encode(F.col("text"), tokens), bpe.round_trip(F.col("text"), tokens)["ids"]):
+        found = {r.doc_id: bytes(r.ids) for r in rows.select("doc_id", ids.alias("ids")).collect()}
+        assert found == dict(enumerate(expected))
+
+
 def test_length_totals_for_every_limit(spark):
     lengths = [0, 3, 3, 10, 5000, 2048]
     made = token_counts.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long"))
